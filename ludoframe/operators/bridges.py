@@ -69,13 +69,10 @@ def bridges_long(
     row, exploded once and deduplicated by one aggregation.
     """
     denied = denied or DENIED_LABELS
-    tagged = [
-        F.transform(
-            packed_pairs(f"boardgame_{k}_id", f"boardgame_{k}", sep),
-            lambda s, k=k: F.struct(F.lit(k).alias("kind"), s["id"].alias("id"), s["label"].alias("label")),
-        )
-        for k in kinds
-    ]
+    def tag(kind: str):
+        return lambda s: F.struct(F.lit(kind).alias("kind"), s["id"].alias("id"), s["label"].alias("label"))
+
+    tagged = [F.transform(packed_pairs(f"boardgame_{k}_id", f"boardgame_{k}", sep), tag(k)) for k in kinds]
     rows = stage.select(*[F.col(c) for c in keep], F.to_date("date").alias("date"), "game_id", F.inline(F.concat(*tagged)))
     is_denied = reduce(
         lambda a, b: a | b,
