@@ -22,6 +22,7 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app: s
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
