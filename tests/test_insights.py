@@ -97,5 +97,6 @@ def test_complexity_model_beats_the_mean_on_held_out_items(spark, sf001):
     base = sum(abs(mean - r.avg_complexity_rating) for r in pred) / len(pred)
     assert mae <= 0.85 * base, (mae, base, len(pred))
     out = insights.complexity_prediction(spark, sf001)
-    assert out.count() == item_hist.where(F.col("date") == last).count()
+    small = history.item_history(spark, sf001)
+    assert out.count() == small.where(F.col("date") == small.agg(F.max("date")).first()[0]).count()
     assert out.where("predicted_complexity < 1 OR predicted_complexity > 5").count() == 0
