@@ -158,3 +158,61 @@ def complexity_prediction(spark: SparkSession, root: str, min_votes: int = 3) ->
     model = complexity_model(min_votes).fit(labelled(feats, min_votes))
     scored = model.transform(feats)
     return scored.select("game_id", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("predicted_complexity"))
+
+
+def cooccurrence_rank(
+    memberships: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500
+) -> DataFrame:
+    """Stationary scores of a random walk on the weighted co-occurrence graph of nodes.
+
+    ``w(a, b)`` is the number of groups holding both nodes. The walk follows edges in proportion
+    to weight, jumps uniformly with probability ``1 - damping``, and jumps uniformly from nodes
+    without edges. Node pairs are never built: with ``x(b) = s(b)/W(b)`` and ``T(g)`` the sum of
+    ``x`` over a group's nodes, the weighted inflow of ``a`` is the sum of ``T(g)`` over its
+    groups minus ``x(a)`` once per group. Each round is two joins and two aggregations over the
+    node-group rows. The score table (one row per node) is checkpointed every round, and the
+    loop stops once ``damping / (1 - damping)`` times the last change, a bound on the remaining
+    error, is below ``tol`` times the smallest possible score.
+    """
+    spark = memberships.sparkSession
+    checkpoint_root(spark)
+    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().persist()
+    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("k"))
+    nodes = m.join(sizes, "g").groupBy("n").agg(
+        F.sum(F.col("k") - 1).cast("double").alias("W"), F.count(F.lit(1)).cast("double").alias("c")
+    ).checkpoint(eager=True)
+    n_nodes = nodes.count()
+    if n_nodes == 0:
+        m.unpersist()
+        return nodes.select(F.col("n").alias(node), F.lit(0.0).alias("score"))
+    floor = (1 - damping) / n_nodes
+    scores = nodes.select("n", "W", "c", F.lit(1.0 / n_nodes).alias("s")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        dangling = scores.where(F.col("W") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
+        x = scores.select("n", "W", "c", "s", F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
+        totals = m.join(x.select("n", "x"), "n").groupBy("g").agg(F.sum("x").alias("T"))
+        inflow = m.join(totals, "g").groupBy("n").agg(F.sum("T").alias("tsum"))
+        new = x.join(inflow, "n", "left").select(
+            "n",
+            "W",
+            "c",
+            F.col("s").alias("_old"),
+            (
+                F.lit(floor)
+                + F.lit(damping) * (F.coalesce("tsum", F.lit(0.0)) - F.col("c") * F.col("x") + F.lit(dangling / n_nodes))
+            ).alias("s"),
+        ).checkpoint(eager=True)
+        change = new.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
+        scores = new.drop("_old")
+        if damping / (1 - damping) * change <= tol * floor:
+            break
+    m.unpersist()
+    return scores.select(F.col("n").alias(node), F.col("s").alias("score"))
+
+
+def mechanic_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Centrality of each mechanic in the graph of mechanics used together on the latest date."""
+    item_hist, bridge_hist = _histories(spark, root)
+    last = item_hist.select(F.max("date")).scalar()
+    mech = kind_rows(bridge_hist, "mechanic").where(F.col("date") == last)
+    return cooccurrence_rank(mech.select(F.col("link_id").alias("mechanic_id"), "game_id"), "mechanic_id", "game_id")

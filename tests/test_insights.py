@@ -100,3 +100,34 @@ def test_complexity_model_beats_the_mean_on_held_out_items(spark, sf001):
     small = history.item_history(spark, sf001)
     assert out.count() == small.where(F.col("date") == small.agg(F.max("date")).first()[0]).count()
     assert out.where("predicted_complexity < 1 OR predicted_complexity > 5").count() == 0
+
+
+def test_cooccurrence_rank_solves_the_walk_exactly(spark, sf001):
+    import numpy as np
+
+    hist = history.bridge_history(spark, sf001).where("kind = 'mechanic'")
+    last = history.item_history(spark, sf001).agg(F.max("date")).first()[0]
+    rows = hist.where(F.col("date") == last).select("link_id", "game_id").distinct().collect()
+    by_item = defaultdict(set)
+    for r in rows:
+        by_item[r.game_id].add(r.link_id)
+    ids = sorted({r.link_id for r in rows})
+    pos = {m: i for i, m in enumerate(ids)}
+    n = len(ids)
+    w = np.zeros((n, n))
+    for ms in by_item.values():
+        for a in ms:
+            for b in ms:
+                if a != b:
+                    w[pos[a], pos[b]] += 1
+    big_w = w.sum(axis=1)
+    p = np.zeros((n, n))
+    for b in range(n):
+        p[b] = w[b] / big_w[b] if big_w[b] > 0 else 1.0 / n
+    # s = 0.15/N + 0.85 P^T s, solved directly
+    exact = np.linalg.solve(np.eye(n) - 0.85 * p.T, np.full(n, 0.15 / n))
+    got = {r.mechanic_id: r.score for r in insights.mechanic_cooccurrence_rank(spark, sf001).collect()}
+    assert len(got) == n
+    for m, i in pos.items():
+        assert abs(got[m] - exact[i]) <= 1e-6 * exact[i]
+    assert abs(sum(got.values()) - 1.0) < 1e-9
