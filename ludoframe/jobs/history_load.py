@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe import catalog
-from ludoframe.operators.bridges import bridge
+from ludoframe.operators.bridges import bridges_long
 from ludoframe.plans import history as H
 from ludoframe.preset import LINK_KINDS
 from ludoframe.schemas import ITEM_SNAPSHOT, POLL_RECOMMENDATIONS, POLL_VOTES
-from ludoframe.session import scratch_path
+from ludoframe.session import checkpoint_root, scratch_path
 from ludoframe.storage.tables import HistoryTable
 
 LOAD = H.LOAD
@@ -49,11 +49,20 @@ def load_item_history(spark: SparkSession, item_stage: DataFrame, path: str, **o
 
 
 def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str) -> dict[str, HistoryTable]:
-    """Merge every load's bridges into six per-kind histories under ``path``."""
+    """Merge every load's bridges into six per-kind histories under ``path``.
+
+    All kinds' bridge rows come from one scan of the stage, checkpointed to the shared folder,
+    and each kind's merge reads its slice.
+    """
+    checkpoint_root(spark)
+    loads = bridges_long(item_stage, keep=[LOAD]).checkpoint(eager=True)
     tables = {}
     for kind in LINK_KINDS:
         table = bridge_history_table(spark, path, kind)
-        table.load(bridge(item_stage, kind, keep=[LOAD]), drop=[LOAD])
+        rows = loads.where(F.col("kind") == F.lit(kind)).select(
+            LOAD, "date", "game_id", F.col("link_id").alias(f"{kind}_id"), F.col("label").alias(kind)
+        )
+        table.load(rows, drop=[LOAD])
         tables[kind] = table
     return tables
 
