@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "ludoframe", **conf) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "ludoframe", **conf) -> SparkSession:
     """A session tuned for the catalogue jobs.
 
+    ``shuffle_partitions`` is left to the cluster's own setting unless given: the right number
+    follows the data and the cluster, which only the caller knows.
+
     Adaptive execution stays on so shuffle partitions coalesce at runtime, skewed joins split,
     and small join sides found at runtime switch to broadcast. The web UI stays off.
     """
@@ -23,7 +25,6 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app: s
     settings = {
         "spark.ui.enabled": "false",
         "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +32,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app: s
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update({k: str(v) for k, v in conf.items()})
     for k, v in settings.items():
         builder = builder.config(k, v)
@@ -61,19 +64,41 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path when ``path`` is on the local filesystem, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def file_system(spark: SparkSession, path: str):
+    """The file system that ``path`` belongs to, and the path as that file system takes it.
+
+    A path without a scheme belongs to the cluster's default file system, not to the driver's disk.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
+
+
+class WorkTables:
+    """Intermediate tables of one run, written under the shared checkpoint folder.
+
+    Writing a step's result cuts its lineage: an executor lost later costs only a read of the
+    table, and Spark knows the table's size when it plans the joins that follow.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.root = spark, scratch_path(spark, job)
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{len(self.written)}-{name}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.written.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables this object wrote, once nothing reads them any more."""
+        for table, path in self.written:
+            if any(table is t for t in tables):
+                fs, p = file_system(self.spark, path)
+                fs.delete(p, True)
