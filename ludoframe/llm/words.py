@@ -67,10 +67,14 @@ class Words:
         closes[tails] = inside[tails]
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, offsets)
-        power, inverse = _powers_to(len(data) + 1)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[self.data] * power[: len(data)], out=total[1:])
-        self.hashes = mixed((total[self.ends] - total[self.starts]) * inverse[self.starts])
+        power, self._inverse = _powers_to(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[self.data] * power[: len(data)], out=self._total[1:])
+        self.hashes = mixed(self.span_hashes(self.starts, self.ends))
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between each start and end; equal bytes have equal hashes anywhere."""
+        return (self._total[ends] - self._total[starts]) * self._inverse[starts]
 
     def runs(self, length: int) -> np.ndarray:
         """Hash of the ``length`` words from each word on; runs that leave the text mean nothing."""
