@@ -21,10 +21,10 @@ from ludoframe.catalog import read
 from ludoframe.session import WorkTables
 
 #: Vectors that the centres are fitted on, at most, and vectors per list aimed at.
-SAMPLE_ROWS, PER_LIST, MOST_LISTS = 20_000, 1_000, 4_096
+SAMPLE_ROWS, PER_LIST, MOST_LISTS = 20_000, 500, 4_096
 
-#: Share of the lists that a query scans, and the least number of lists.
-PROBED, LEAST_PROBED = 0.25, 8
+#: Share of the true neighbours that the scanned lists should hold, judged on this many sampled queries.
+RECALL, TRIALS = 0.96, 300
 
 #: Vectors and queries that one task scans at a time.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
@@ -51,6 +51,22 @@ def nearest_lists(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.nd
     return np.argsort(far, axis=1, kind="stable")[:, :count]
 
 
+def lists_to_scan(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
+    """How many nearest lists hold ``RECALL`` of the ``k`` nearest neighbours within the sample.
+
+    The sample is thinner than the whole table, so its neighbours are farther away and lie in more
+    lists: the number errs on the safe side. Clustered vectors need few lists, noise needs most.
+    """
+    trials = sample[:TRIALS]
+    far = (sample**2).sum(axis=1) - 2 * trials @ sample.T
+    far[np.arange(len(trials)), np.arange(len(trials))] = np.inf
+    near = np.argsort(far, axis=1)[:, :k]
+    order = nearest_lists(trials, centres, len(centres))
+    place = np.argsort(order, axis=1)
+    places = np.take_along_axis(place, nearest_lists(sample, centres, 1)[:, 0][near], axis=1)
+    return int(np.quantile(places, RECALL, method="higher")) + 1
+
+
 def rotation(dimensions: int, seed: int = 7) -> np.ndarray:
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
     return q * np.sign(np.diag(r))
@@ -142,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     sample = _usable(sampled, dimensions)[1]
     lists = int(min(max(1, total // PER_LIST), MOST_LISTS, max(1, len(sample))))
     centres = fit_centres(sample, lists) if len(sample) else np.zeros((1, dimensions))
-    probed = min(lists, max(LEAST_PROBED, round(PROBED * lists)))
+    probed = lists_to_scan(sample, centres, k) if lists > 1 else 1
 
     kind = vectors.schema[vector_col].dataType.simpleString()
     schema = f"id long, vector {kind}, lists array<long>"
