@@ -11,9 +11,11 @@ join works on the sets alone and never builds all pairs of a group:
 3. For the sets in play, shingles are ranked from rare to frequent. A set is indexed by its rare
    prefix shingles one by one, and by combinations of two or three for frequent classes, with the
    prefix extended by what a combination can miss. Linked sets share at least one index key.
-4. Sets chained by shared keys form a family. Each family is searched for links breadth first, with
-   exact set overlaps; sets already reached are not compared again. Large families are dealt out in
-   blocks, and after the first round only sets outside the family's main component meet all blocks.
+4. Sets chained by shared keys form a family. Where few sets share a key, their sizes and lowest
+   hashes first rule out pairs that cannot be linked, so that a common passage chains nothing.
+5. Each family is searched for links breadth first, with exact set overlaps; sets already reached are
+   not compared again. Large families are dealt out in blocks, and after the first round only sets
+   outside the family's main component meet all blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe.catalog import read
@@ -46,7 +48,10 @@ CLASSES = ((8, 2), (256, 3))
 CLASSED = 1 << 20
 
 #: Sets and shingles that one task compares at a time.
-BLOCK_SETS, BLOCK_SHINGLES = 4096, 2_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 16_384, 4_000_000
+
+#: Up to this many sets under one key, each pair is judged by itself before it joins a family.
+SMALL_GROUP = 16
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -173,35 +178,38 @@ def _index(classed, percent: int):
 
 
 def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of the first set of its component, by exact overlaps, breadth first."""
+    """For each set the number of the first set of its component, by exact overlaps, breadth first.
+
+    Overlaps are counted over an index from each shingle to the sets that hold it, so a set costs as
+    much as it shares with others. Sets already reached leave the index as it is rebuilt.
+    """
     sizes = np.array([len(s) for s in sets])
-    flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    _, flat, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     bounds = np.r_[0, np.cumsum(sizes)]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    by_shingle = owner[np.argsort(flat, kind="stable")]
+    heads = np.r_[0, np.cumsum(held)]
     root = np.full(len(sets), -1)
-    left = np.arange(len(sets))
-    left_flat = flat
-    marked = np.zeros(int(flat.max()) + 1, bool)
+    reached = 0
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
         root[seed] = seed
+        reached += 1
         frontier = [seed]
         while frontier:
             i = frontier.pop()
-            waiting = root[left] < 0
-            if waiting.sum() * 2 < len(left):
-                left = left[waiting]
-                left_flat = np.concatenate([flat[bounds[j] : bounds[j + 1]] for j in left]) if len(left) else flat[:0]
-                waiting = np.ones(len(left), bool)
-            if not len(left):
-                break
             own = flat[bounds[i] : bounds[i + 1]]
-            marked[own] = True
-            shared = np.add.reduceat(marked[left_flat], np.r_[0, np.cumsum(sizes[left])[:-1]], dtype=np.int64)
-            marked[own] = False
-            hit = left[waiting & (100 * shared >= percent * (sizes[i] + sizes[left] - shared))]
+            count = heads[own + 1] - heads[own]
+            at = np.arange(count.sum()) + np.repeat(heads[own] - np.cumsum(count) + count, count)
+            near, shared = np.unique(by_shingle[at], return_counts=True) if len(at) < len(sets) else (np.arange(len(sets)), np.bincount(by_shingle[at], minlength=len(sets)))
+            hit = near[(root[near] < 0) & (100 * shared >= percent * (sizes[i] + sizes[near] - shared))]
             root[hit] = seed
+            reached += len(hit)
             frontier.extend(hit.tolist())
+            if reached > 64 and len(hit) and (kept := root[by_shingle] < 0).mean() < 0.5:
+                held = np.diff(np.r_[0, np.cumsum(kept)][heads])
+                by_shingle, heads = by_shingle[kept], np.r_[0, np.cumsum(held)]
     return root
 
 
@@ -252,6 +260,25 @@ def _family_links(sets: DataFrame, families: DataFrame, percent: int, work: Work
     return links.unionByName(_link(loose.unionByName(rest), percent))
 
 
+def _family_edges(keys: DataFrame, distinct: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+    """Edges that keep any two linked sets in one family: plausible pairs of small key groups, and stars of large ones."""
+    groups = work.write(keys.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("held")).where("held > 1"), "groups")
+    small = keys.join(groups.where(F.col("held") <= SMALL_GROUP), "key").groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    small = small.select("nodes").distinct().select("nodes", F.posexplode("nodes").alias("i", "x"))
+    pairs = small.select("x", F.explode(F.slice("nodes", F.col("i") + 2, F.size("nodes"))).alias("y")).distinct()
+    for side in ("x", "y"):
+        pairs = pairs.join(distinct.select(F.col("a").alias(side), F.col("n").alias(f"n_{side}"), F.col("low").alias(f"low_{side}")), side)
+    smaller, larger = F.least("n_x", "n_y"), F.greatest("n_x", "n_y")
+    plausible = (smaller * 100 >= larger * percent) & (F.size(F.array_intersect("low_x", "low_y")) >= _needed(larger, percent))
+    stars = keys.join(groups.where(F.col("held") > SMALL_GROUP), "key").select(F.col("node").alias("x"), F.col("leader").alias("y"))
+    return pairs.where(plausible).select("x", "y").unionByName(stars.distinct())
+
+
+def _needed(n: Column, percent: int) -> Column:
+    """How many of its lowest hashes a set of ``n`` shingles shares at least with one it is linked to."""
+    return F.when(n * 100 <= SAMPLE * percent, F.ceil(n * percent / 100)).otherwise(least_shared(percent))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -275,8 +302,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = work.write(distinct, "sets")
     lows = distinct.where("n > 1").select("id", "n", F.explode("low").alias("shingle"))
     shared = work.write(lows.groupBy("shingle").count().where("count > 1").select("shingle"), "shared")
-    needed = F.when(F.col("n") * 100 <= SAMPLE * percent, F.ceil(F.col("n") * percent / 100)).otherwise(least_shared(percent))
-    in_play = lows.join(shared, "shingle", "left_semi").groupBy("id", "n").count().where(F.col("count") >= needed)
+    in_play = lows.join(shared, "shingle", "left_semi").groupBy("id", "n").count().where(F.col("count") >= _needed(F.col("n"), percent))
     in_play = work.write(in_play.select("id"), "in-play")
 
     sets = texts.join(in_play.hint("shuffle_hash"), "id", "left_semi").select("text").mapInArrow(_full_sets(width), "node long, shingles array<long>")
@@ -288,8 +314,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classed = spark.sparkContext.broadcast((known, kinds))
 
     keys = work.write(sets.mapInArrow(_index(classed, percent), "key long, node long"), "keys")
-    leaders = work.write(keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").select("key", "leader"), "leaders")
-    families = connected_components(keys.join(leaders, "key").select("node", "leader").distinct(), "node", "leader")
+    families = connected_components(_family_edges(keys, distinct, percent, work), "x", "y")
     links = _family_links(sets, families, percent, work)
 
     groups = connected_components(links, "x", "y")
