@@ -40,7 +40,7 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     passing = lambda df: df.where(~F.to_date("date").isin(blocked)) if blocked else df
     items_ok, polls_ok = passing(items_cur), passing(polls_cur)
 
-    J.item_history_table(spark, f"{history_root}/bgg").load(item_snapshot(items_ok, keep=[LOAD]), drop=[LOAD])
+    J.item_history_table(spark, f"{history_root}/items").load(item_snapshot(items_ok, keep=[LOAD]), drop=[LOAD])
     for kind in LINK_KINDS:
         J.bridge_history_table(spark, history_root, kind).load(bridge(items_ok, kind, keep=[LOAD]), drop=[LOAD])
     votes = poll_votes(polls_ok, keep=[LOAD])

@@ -72,7 +72,8 @@ def bridges_long(
     def tag(kind: str):
         return lambda s: F.struct(F.lit(kind).alias("kind"), s["id"].alias("id"), s["label"].alias("label"))
 
-    tagged = [F.transform(packed_pairs(f"boardgame_{k}_id", f"boardgame_{k}", sep), tag(k)) for k in kinds]
+    none = F.array().cast("array<struct<kind:string,id:string,label:string>>")
+    tagged = [F.coalesce(F.transform(packed_pairs(f"boardgame_{k}_id", f"boardgame_{k}", sep), tag(k)), none) for k in kinds]
     rows = stage.select(*[F.col(c) for c in keep], F.to_date("date").alias("date"), "game_id", F.inline(F.concat(*tagged)))
     is_denied = reduce(
         lambda a, b: a | b,

@@ -410,3 +410,15 @@ SELECT date, count(DISTINCT game_id) AS items_polled,
                       THEN (game_id, suggested_player_count) END) AS groups_at_quorum
 FROM v GROUP BY date
 """
+
+
+# ---- calendar ---------------------------------------------------------------------------------
+
+
+def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the calendar with its date parts and the number of items in that day's snapshot.
+
+    A missed snapshot shows as 0. The counts are one row per snapshot date.
+    """
+    items = item_history_from(catalog.item_stage(spark, root)).groupBy("date").agg(F.count(F.lit(1)).alias("items"))
+    return calendar_days(spark).join(items, "date", "left").withColumn("items", F.coalesce("items", F.lit(0)).cast("long"))

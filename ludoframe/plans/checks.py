@@ -196,7 +196,8 @@ def suite_failures(m: DailyModels) -> DataFrame:
     urk = unique_rank_report(m).groupBy("date").agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(ITEM_MODEL).alias("model"), F.lit("unique").alias("rule"), F.lit("game_rank").alias("column_name"), "date", "failures"
     )
-    keys = model_key_report(m).groupBy("model", "date").agg(F.count(F.lit(1)).alias("failures")).select(
+    item_keys = m.items.groupBy("date", "game_id").count().where("count > 1").select(F.lit(ITEM_MODEL).alias("model"), "date")
+    keys = model_key_report(m).select("model", "date").unionByName(item_keys).groupBy("model", "date").agg(F.count(F.lit(1)).alias("failures")).select(
         "model", F.lit("unique_combination_of_columns").alias("rule"), F.lit("key").alias("column_name"), "date", "failures"
     )
     nneg = not_negative_report(m).select("model", F.lit("not_negative").alias("rule"), "column_name", "date", "failures")
@@ -221,7 +222,7 @@ def declared_checks() -> list[tuple[str, str, str]]:
     out += [(f"{k}_bridge", "not_null", c) for k in LINK_KINDS for c in ("date", "game_id", f"{k}_id")]
     out += [(VOTES_MODEL, "not_null", c) for c in VOTES_NOT_NULL]
     out += [(ITEM_MODEL, "unique", "game_id"), (ITEM_MODEL, "unique", "game_rank")]
-    out += [(f"{k}_bridge", "unique_combination_of_columns", "key") for k in LINK_KINDS]
+    out += [(model, "unique_combination_of_columns", "key") for model in (ITEM_MODEL, *(f"{k}_bridge" for k in LINK_KINDS))]
     out += [(VOTES_MODEL, "unique_combination_of_columns", "key"), (RECS_MODEL, "unique_combination_of_columns", "key")]
     out += [(ITEM_MODEL, "not_negative", c) for c in ITEM_NOT_NEGATIVE]
     out += [(VOTES_MODEL, "not_negative", c) for c in VOTES_NOT_NEGATIVE]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe import catalog
+from ludoframe.operators.components import connected_components
 from ludoframe.plans.history import bridge_history_from, item_history_from, kind_rows
 from ludoframe.session import checkpoint_root
 
@@ -58,30 +59,16 @@ def approx_top_publishers(spark: SparkSession, root: str, share: float = 0.01) -
 # ---- link graphs ------------------------------------------------------------------------------
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
+def group_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes linked through shared groups, labelled by their smallest node.
 
-    Works on the bipartite node-group rows, never on node pairs: each round every group takes the
-    smallest label of its nodes and every node the smallest label of its groups. Labels only
-    decrease, and a round that changes none ends the loop. Each round cuts its lineage with a
-    checkpoint in the shared checkpoint folder.
+    A group links each of its nodes to its smallest one, so the links are as many as the
+    memberships and node pairs are never built. A node alone in its groups is its own component.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
-    edges = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().persist()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "old"), "n").select(
-            "n", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("_changed")
-        ).checkpoint(eager=True)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-    edges.unpersist()
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
+    smallest = memberships.groupBy(group).agg(F.min(node).alias("_first"))
+    found = connected_components(memberships.join(smallest, group), node, "_first")
+    nodes = memberships.select(node).distinct()
+    return nodes.join(found, F.col(node) == F.col("node"), "left").select(node, F.coalesce("component", node).alias("component_id"))
 
 
 def designer_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +76,7 @@ def designer_collaboration_components(spark: SparkSession, root: str) -> DataFra
     item_hist, bridge_hist = _histories(spark, root)
     last = item_hist.select(F.max("date")).scalar()
     credits = kind_rows(bridge_hist, "designer").where(F.col("date") == last)
-    return connected_components(credits.select(F.col("link_id").alias("designer_id"), "game_id"), "designer_id", "game_id")
+    return group_components(credits.select(F.col("link_id").alias("designer_id"), "game_id"), "designer_id", "game_id")
 
 
 # ---- complexity model -------------------------------------------------------------------------
@@ -161,7 +148,7 @@ def complexity_prediction(spark: SparkSession, root: str, min_votes: int = 3) ->
 
 
 def cooccurrence_rank(
-    memberships: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 500
+    memberships: DataFrame, node: str, group: str, damping: float = 0.85, tol: float = 1e-8
 ) -> DataFrame:
     """Stationary scores of a random walk on the weighted co-occurrence graph of nodes.
 
@@ -172,7 +159,8 @@ def cooccurrence_rank(
     groups minus ``x(a)`` once per group. Each round is two joins and two aggregations over the
     node-group rows. The score table (one row per node) is checkpointed every round, and the
     loop stops once ``damping / (1 - damping)`` times the last change, a bound on the remaining
-    error, is below ``tol`` times the smallest possible score.
+    error, is below ``tol`` times the smallest possible score, or once double precision lets the
+    change shrink no further.
     """
     spark = memberships.sparkSession
     checkpoint_root(spark)
@@ -187,7 +175,8 @@ def cooccurrence_rank(
         return nodes.select(F.col("n").alias(node), F.lit(0.0).alias("score"))
     floor = (1 - damping) / n_nodes
     scores = nodes.select("n", "W", "c", F.lit(1.0 / n_nodes).alias("s")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    change = float("inf")
+    while True:
         dangling = scores.where(F.col("W") == 0).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
         x = scores.select("n", "W", "c", "s", F.when(F.col("W") > 0, F.col("s") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
         totals = m.join(x.select("n", "x"), "n").groupBy("g").agg(F.sum("x").alias("T"))
@@ -202,9 +191,9 @@ def cooccurrence_rank(
                 + F.lit(damping) * (F.coalesce("tsum", F.lit(0.0)) - F.col("c") * F.col("x") + F.lit(dangling / n_nodes))
             ).alias("s"),
         ).checkpoint(eager=True)
-        change = new.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
+        before, change = change, new.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
         scores = new.drop("_old")
-        if damping / (1 - damping) * change <= tol * floor:
+        if damping / (1 - damping) * change <= tol * floor or (change >= before and change < 1e-12):
             break
     m.unpersist()
     return scores.select(F.col("n").alias(node), F.col("s").alias("score"))

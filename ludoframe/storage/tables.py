@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ludoframe.operators.merge import accepted_rows, latest_per_key, refused_loads
 from ludoframe.schemas import same_columns
-from ludoframe.session import path_exists
+from ludoframe.session import file_system, path_exists
 
 
 class SchemaMismatch(RuntimeError):
@@ -28,15 +28,9 @@ class KeyViolation(RuntimeError):
     """A merge result holding a NULL or repeated key; it is never published."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -44,7 +38,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging copies only)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -56,11 +50,18 @@ def _partition_literal(value) -> str:
 
 
 class PartitionedTable:
-    """A Parquet table partitioned by one column."""
+    """A Parquet table partitioned by one column.
+
+    With ``declared``, rows are read back with exactly these columns and types. A timestamp
+    partition column is stored by its day, because folder names hold dates and not times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str = "date", columns: Sequence[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_col: str = "date", columns: Sequence[str] | None = None, declared: T.StructType | None = None
+    ):
         self.spark, self.path, self.partition_col = spark, path.rstrip("/"), partition_col
         self.columns = list(columns) if columns else None
+        self.declared = declared
 
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_SUCCESS") or bool(
@@ -69,6 +70,8 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         df = self.spark.read.parquet(self.path)
+        if self.declared:
+            return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.declared))
         return df.select(*self.columns) if self.columns else df
 
     def schema(self) -> T.StructType | None:
@@ -81,7 +84,10 @@ class PartitionedTable:
         its date empty instead of keeping the previous load.
         """
         part = self.partition_col
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path)
+        if isinstance(df.schema[part].dataType, (T.TimestampType, T.TimestampNTZType)):
+            df = df.withColumn(part, F.to_date(part))
+        grouped = df.hint("rebalance", part)
+        grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path)
         if values is None:
             return
         # compare as partition path text: a partition column read back is typed by inference
@@ -193,7 +199,7 @@ class HistoryTable(PartitionedTable):
             merged = winners
         staging, pending = f"{self.path}/_staging/{txn}", f"{self.path}/_pending/{txn}"
         self.hook("before_staging")
-        merged.write.mode("errorifexists").partitionBy(part).parquet(staging)
+        merged.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(staging)
         self.hook("after_staging")
         staged = spark.read.parquet(staging).select(*data_cols)
         null_key = F.lit(False)

@@ -25,19 +25,20 @@ from ludoframe.session import path_exists, scratch_path
 
 def _stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A file stream over a table that is a folder of Parquet files or a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
 
 
-def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str, checkpoint: str):
+def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str, checkpoint: str, finished: bool = False):
     """Merge item stage loads into the history as they land; returns the history table.
 
     Arriving rows are kept in an inbox under the history (one folder per micro-batch). A load is
-    merged once a row of a later load has arrived, since loads land in load-time order; the last
-    load is merged when the input is exhausted. The history's load log makes every merge happen
+    merged once a row of a later load has arrived, since loads land in load-time order. The newest
+    load waits for the next run, as more of its rows may come, unless the caller says that the input
+    is ``finished``. The history's load log makes every merge happen
     once, whatever the replays.
     """
     table = item_history_table(spark, history_path)
@@ -64,7 +65,8 @@ def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str,
         .start()
     )
     query.awaitTermination()
-    merge_complete(final=True)
+    if finished:
+        merge_complete(final=True)
     return table
 
 
@@ -102,7 +104,7 @@ def document_ingest_stream(spark: SparkSession, batches_path: str, stage_root: s
 def streaming_stage_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The item history built by the continuous stage upsert over the whole item stage."""
     base = scratch_path(spark, "stream-history")
-    table = stage_upsert_stream(spark, catalog.table_path(root, "item_stage"), f"{base}/history", f"{base}/_checkpoint")
+    table = stage_upsert_stream(spark, catalog.table_path(root, "item_stage"), f"{base}/history", f"{base}/_checkpoint", finished=True)
     return table.read()
 
 

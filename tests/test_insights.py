@@ -48,7 +48,7 @@ def test_components_match_union_find(spark):
     # made-up credits: designers 1-2-3 chained through items, 4 alone, 5-6 share one item
     rows = [(1, 10), (2, 10), (2, 11), (3, 11), (4, 12), (5, 13), (6, 13), (6, 13)]
     df = spark.createDataFrame(rows, "designer_id long, game_id long")
-    got = {r.designer_id: r.component_id for r in insights.connected_components(df, "designer_id", "game_id").collect()}
+    got = {r.designer_id: r.component_id for r in insights.group_components(df, "designer_id", "game_id").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
 
 

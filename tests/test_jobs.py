@@ -25,6 +25,6 @@ def test_gate_holds_back_failing_dates_and_loads_passing_ones(spark, sf0001):
     report = {r.date: r for r in D.transform(spark, stage, polls, base).collect()}
     assert report and all(r.failed_checks > 0 for r in report.values() if not r.loaded)
     loaded = {d for d, r in report.items() if r.loaded}
-    table = J.item_history_table(spark, f"{base}/bgg")
+    table = J.item_history_table(spark, f"{base}/items")
     got = {r[0] for r in table.read().select("date").distinct().collect()} if table.exists() else set()
     assert got == loaded

@@ -25,7 +25,7 @@ def test_stream_over_load_files_and_restart(spark, sf0001):
     S.stage_upsert_stream(spark, src, f"{base}/h", f"{base}/c")
     for i, at in enumerate(loads[8:], start=8):
         stage.where(stage.staged_at == at).coalesce(1).write.parquet(f"{landing}/part{i:03d}")
-    table = S.stage_upsert_stream(spark, src, f"{base}/h", f"{base}/c")
+    table = S.stage_upsert_stream(spark, src, f"{base}/h", f"{base}/c", finished=True)
     assert _sorted(table.read()) == _sorted(history.item_history(spark, sf0001))
 
 
