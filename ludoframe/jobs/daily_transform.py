@@ -1,22 +1,26 @@
 """The daily transform job and the end-to-end run.
 
-Daily transform: build the ten daily models from each date's current stage load, run every
-declared check, and merge the nine history models of the dates whose checks all pass. A failing
-date is held back whole and reported; history keeps its earlier rows for it.
+Daily transform: store the ten daily models of each date's current stage load, run every declared
+check on them, hold back the items that fail, and merge all other rows into nine histories.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe import catalog
+from ludoframe.functions.dates import calendar_days
 from ludoframe.jobs import history_load as J
 from ludoframe.jobs.ingest_job import ingest
-from ludoframe.operators.bridges import bridge
+from ludoframe.operators.bridges import bridges_long
 from ludoframe.operators.polls import poll_recommendations, poll_votes
+from ludoframe.operators.quality import union_all
 from ludoframe.operators.snapshot import item_snapshot
-from ludoframe.plans.checks import DailyModels, suite_failures
+from ludoframe.plans.checks import DailyModels, failing_items, suite_failures
 from ludoframe.preset import LINK_KINDS
 from ludoframe.session import scratch_path
 from ludoframe.sources.stage import current_rows
@@ -24,45 +28,67 @@ from ludoframe.sources.stage import current_rows
 LOAD = "staged_at"
 
 
-def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, history_root: str) -> DataFrame:
-    """Run the daily transform over every date of the stages; returns the per-date gate report.
+def _stored(spark: SparkSession, df: DataFrame, path: str, *parts: str) -> DataFrame:
+    """Replace the partitions that ``df`` has rows for, and read the stored rows of the same dates."""
+    df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    return spark.read.parquet(path).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema))
+
+
+def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, base: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """Run the daily transform under the folder ``base``, for ``run_dates`` or every staged date.
+
+    The models are stored in ``daily/<model>``, held-back items with the checks they failed in
+    ``daily/held``, and the histories in ``history``. An item is held back for a date when any of its
+    rows that date fails a check, alone or as part of a failing group. Loads already merged are not
+    merged again, so a rerun changes nothing.
 
-    The report has one row per date: failing checks, failing rows and whether the date loaded.
-    Only dates and failing-check counts reach the driver (one row per date).
+    Returns one row per date and history table: ``built_rows``, ``held_rows`` and ``merged_rows``.
     """
-    models = DailyModels.from_stage(item_stage, poll_stage)
-    failures = suite_failures(models)
-    per_date = failures.groupBy("date").agg(
-        F.count(F.lit(1)).alias("failed_checks"), F.sum("failures").cast("long").alias("failed_rows")
+    chosen = None if run_dates is None else F.to_date("date").isin(list(run_dates))
+    items, polls = (current_rows(s if chosen is None else s.where(chosen)) for s in (item_stage, poll_stage))
+    votes = _stored(spark, poll_votes(polls, keep=[LOAD]), f"{base}/daily/poll_votes", "date")
+    models = DailyModels(
+        _stored(spark, item_snapshot(items, keep=[LOAD]), f"{base}/daily/item_snapshot", "date"),
+        _stored(spark, bridges_long(items, keep=[LOAD]), f"{base}/daily/bridges", "kind", "date"),
+        votes,
+        _stored(spark, poll_recommendations(votes, keep=[LOAD]), f"{base}/daily/poll_recommendations", "date"),
     )
-    blocked = [r[0] for r in per_date.select("date").collect()]
-    items_cur, polls_cur = current_rows(item_stage), current_rows(poll_stage)
-    passing = lambda df: df.where(~F.to_date("date").isin(blocked)) if blocked else df
-    items_ok, polls_ok = passing(items_cur), passing(polls_cur)
-
-    J.item_history_table(spark, f"{history_root}/items").load(item_snapshot(items_ok, keep=[LOAD]), drop=[LOAD])
+    calendar_days(spark).write.mode("overwrite").parquet(f"{base}/daily/calendar")
+    if chosen is not None:
+        models = DailyModels(*(df.where(chosen) for df in (models.items, models.bridges, models.votes, models.recommendations)))
+    failed = _stored(spark, failing_items(models), f"{base}/daily/held", "date")
+    held = (failed if chosen is None else failed.where(chosen)).select(F.col("date").alias("_date"), F.col("game_id").alias("_game")).distinct()
+
+    def marked(df: DataFrame) -> DataFrame:
+        same = (F.col("date") == F.col("_date")) & F.col("game_id").eqNullSafe(F.col("_game"))
+        return df.join(held, same, "left").withColumn("_held", F.col("_date").isNotNull()).drop("_date", "_game")
+
+    def counted(df: DataFrame, name: F.Column) -> DataFrame:
+        return df.groupBy("date", name.alias("table_name")).agg(F.count(F.lit(1)).alias("built_rows"), F.count_if("_held").alias("held_rows"))
+
+    history = f"{base}/history"
+    snapshot, bridges, scored, best = map(marked, (models.items, models.bridges, models.votes, models.recommendations))
+    free = [df.where("NOT _held").drop("_held") for df in (snapshot, bridges, scored, best)]
+    J.item_history_table(spark, f"{history}/items").load(free[0], drop=[LOAD])
     for kind in LINK_KINDS:
-        J.bridge_history_table(spark, history_root, kind).load(bridge(items_ok, kind, keep=[LOAD]), drop=[LOAD])
-    votes = poll_votes(polls_ok, keep=[LOAD])
-    J.poll_vote_history_table(spark, f"{history_root}/suggested_players_full").load(votes, drop=[LOAD])
-    J.recommendation_history_table(spark, f"{history_root}/suggested_players").load(
-        poll_recommendations(votes, keep=[LOAD]), drop=[LOAD]
-    )
-
-    dates = items_cur.select(F.to_date("date").alias("date")).union(polls_cur.select(F.to_date("date").alias("date"))).distinct()
-    report = dates.join(per_date, "date", "left").select(
-        "date",
-        F.coalesce("failed_checks", F.lit(0).cast("long")).alias("failed_checks"),
-        F.coalesce("failed_rows", F.lit(0).cast("long")).alias("failed_rows"),
-        F.col("failed_checks").isNull().alias("loaded"),
+        rows = free[1].where(F.col("kind") == kind).select(LOAD, "date", "game_id", F.col("link_id").alias(f"{kind}_id"), F.col("label").alias(kind))
+        J.bridge_history_table(spark, history, kind).load(rows, drop=[LOAD])
+    J.poll_vote_history_table(spark, f"{history}/suggested_players_full").load(free[2], drop=[LOAD])
+    J.recommendation_history_table(spark, f"{history}/suggested_players").load(free[3], drop=[LOAD])
+
+    names = ["items", *LINK_KINDS, "suggested_players_full", "suggested_players"]
+    dates = items.select(F.to_date("date").alias("date")).union(polls.select(F.to_date("date").alias("date"))).distinct()
+    tables = dates.select("date", F.explode(F.array(*map(F.lit, names))).alias("table_name"))
+    counts = union_all([counted(snapshot, F.lit(names[0])), counted(bridges, F.col("kind")), counted(scored, F.lit(names[-2])), counted(best, F.lit(names[-1]))])
+    built, kept_back = (F.coalesce(c, F.lit(0)).cast("long") for c in ("built_rows", "held_rows"))
+    return tables.join(counts, ["date", "table_name"], "left").select(
+        "date", "table_name", built.alias("built_rows"), kept_back.alias("held_rows"), (built - kept_back).alias("merged_rows")
     )
-    return report
 
 
 def daily_transform_job(spark: SparkSession, root: str) -> DataFrame:
-    """Daily models, the check gate and the nine history merges; returns the gate report."""
-    report = transform(spark, catalog.item_stage(spark, root), catalog.poll_stage(spark, root), scratch_path(spark, "daily"))
-    return report
+    """The daily transform over every staged date; returns built, held-back and merged rows per table."""
+    return transform(spark, catalog.item_stage(spark, root), catalog.poll_stage(spark, root), scratch_path(spark, "daily"))
 
 
 def end_to_end(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, batches: DataFrame, base: str) -> DataFrame:

@@ -184,6 +184,47 @@ def label_consistency_report(m: DailyModels) -> DataFrame:
     return out.select(_bridge_model().alias("model"), "date", "link_id", "label_count")
 
 
+# ---- failing items ----------------------------------------------------------------------------
+
+
+def _failing_rows(df: DataFrame, model: str, tests: dict[str, F.Column]) -> DataFrame:
+    """One row per row and test that fails, with the test's name; a NULL outcome is no failure."""
+    names = F.array(*(F.when(test, F.lit(f"{model} {name}")) for name, test in tests.items()))
+    return df.select("date", "game_id", F.explode(F.array_compact(names)).alias("failed_check"))
+
+
+def failing_items(m: DailyModels) -> DataFrame:
+    """Every item that fails a declared check on a date: ``date``, ``game_id`` and ``failed_check``.
+
+    An item fails by a row of its own or as part of a failing group: items that share a rank, and
+    items that carry a link id with two labels on that date.
+    """
+    accepted = {(model, c): ~F.col(c).isin(list(values)) for model, c, values in ACCEPTED_VALUES}
+    item_tests = {f"{c} is null": F.col(c).isNull() for c in ITEM_NOT_NULL} | {f"{c} is negative": F.col(c) < 0 for c in ITEM_NOT_NEGATIVE}
+    item_tests |= {f"{c} is out of range": ~F.col(c).between(lo, hi) for c, (lo, hi) in ACCEPTED_RANGES}
+    item_tests |= {f"{c} is not accepted": test for (model, c), test in accepted.items() if model == ITEM_MODEL}
+    vote_tests = {f"{c} is null": F.col(c).isNull() for c in VOTES_NOT_NULL} | {f"{c} is negative": F.col(c) < 0 for c in VOTES_NOT_NEGATIVE}
+    vote_tests |= {f"{c} is not accepted": test for (model, c), test in accepted.items() if model == VOTES_MODEL}
+
+    def named(df: DataFrame, check: F.Column) -> DataFrame:
+        return df.select("date", "game_id", check.alias("failed_check"))
+
+    labels = label_consistency_report(m).select("model", "date", "link_id")
+    carriers = m.bridges.withColumn("model", _bridge_model()).join(labels, ["model", "date", "link_id"])
+    ranks = m.items.join(unique_rank_report(m).select("date", "game_rank"), ["date", "game_rank"])
+    parts = [
+        _failing_rows(m.items, ITEM_MODEL, item_tests),
+        _failing_rows(m.votes, VOTES_MODEL, vote_tests),
+        _failing_rows(m.bridges, "bridge", {"link id is null": F.col("link_id").isNull()}),
+        named(unique_id_report(m), F.lit(f"{ITEM_MODEL} game_id is repeated")),
+        named(ranks, F.lit(f"{ITEM_MODEL} game_rank is shared")),
+        named(model_key_report(m), F.concat("model", F.lit(" key is repeated"))),
+        named(orphan_report(m), F.concat("model", F.lit(" has no item"))),
+        named(carriers, F.concat("model", F.lit(" id has two labels"))),
+    ]
+    return union_all(parts).distinct()
+
+
 # ---- the suite ------------------------------------------------------------------------------
 
 

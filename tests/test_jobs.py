@@ -4,6 +4,7 @@ from ludoframe import catalog
 from ludoframe.jobs import daily_transform as D
 from ludoframe.jobs import history_load as J
 from ludoframe.plans import history, ingest
+from ludoframe.plans.checks import DailyModels, failing_items
 from ludoframe.session import scratch_path
 from tests.compare import rows_of
 
@@ -19,12 +20,23 @@ def test_end_to_end_history_equals_merge_of_staged_and_ingested_loads(spark, sf0
     assert _sorted(got) == _sorted(history.item_history_from(loads))
 
 
-def test_gate_holds_back_failing_dates_and_loads_passing_ones(spark, sf0001):
+def test_failing_items_are_held_back_and_all_others_merged(spark, sf0001):
     stage, polls = catalog.item_stage(spark, sf0001), catalog.poll_stage(spark, sf0001)
+    days = [r[0] for r in stage.select(F.to_date("date").alias("d")).distinct().orderBy("d").limit(2).collect()]
+    failing = failing_items(DailyModels.from_stage(stage, polls)).select("game_id")
+    one = stage.where(F.to_date("date").isin(days)).join(failing, "game_id", "left_anti").groupBy("game_id").agg(F.count_distinct("date").alias("n")).where("n = 2").first()[0]
+    # Planted fault: one item of the first day has a negative number of owners.
+    bad = (F.to_date("date") == days[0]) & (F.col("game_id") == one)
+    faulty = stage.withColumn("num_own", F.when(bad, F.lit(-5)).otherwise(F.col("num_own")).cast("long"))
     base = scratch_path(spark, "t-daily")
-    report = {r.date: r for r in D.transform(spark, stage, polls, base).collect()}
-    assert report and all(r.failed_checks > 0 for r in report.values() if not r.loaded)
-    loaded = {d for d, r in report.items() if r.loaded}
-    table = J.item_history_table(spark, f"{base}/items")
-    got = {r[0] for r in table.read().select("date").distinct().collect()} if table.exists() else set()
-    assert got == loaded
+    report = D.transform(spark, faulty, polls, base, run_dates=days).collect()
+    assert len(report) == 18 and all(r.built_rows == r.held_rows + r.merged_rows for r in report)
+    merged = {(r.date, r.table_name): r.merged_rows for r in report}
+    table = J.item_history_table(spark, f"{base}/history/items").read()
+    stored = {r.date: r["count"] for r in table.groupBy("date").count().collect()}
+    assert {d: merged[d, "items"] for d in days} == {d: stored.get(d, 0) for d in days} and all(stored.values())
+    on_first_day = table.where((F.col("date") == days[0]) & (F.col("game_id") == one))
+    assert on_first_day.isEmpty() and not table.where(F.col("game_id") == one).isEmpty()
+    again = D.transform(spark, faulty, polls, base, run_dates=days).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, report))
+    assert _sorted(J.item_history_table(spark, f"{base}/history/items").read()) == _sorted(table)
