@@ -70,9 +70,7 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     snapshot, bridges, scored, best = map(marked, (models.items, models.bridges, models.votes, models.recommendations))
     free = [df.where("NOT _held").drop("_held") for df in (snapshot, bridges, scored, best)]
     J.item_history_table(spark, f"{history}/items").load(free[0], drop=[LOAD])
-    for kind in LINK_KINDS:
-        rows = free[1].where(F.col("kind") == kind).select(LOAD, "date", "game_id", F.col("link_id").alias(f"{kind}_id"), F.col("label").alias(kind))
-        J.bridge_history_table(spark, history, kind).load(rows, drop=[LOAD])
+    J.bridge_history_table(spark, f"{history}/bridges").load(free[1], drop=[LOAD])
     J.poll_vote_history_table(spark, f"{history}/suggested_players_full").load(free[2], drop=[LOAD])
     J.recommendation_history_table(spark, f"{history}/suggested_players").load(free[3], drop=[LOAD])
 

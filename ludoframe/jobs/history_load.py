@@ -7,17 +7,13 @@ session's checkpoint area and return what was written, read back.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludoframe import catalog
-from ludoframe.operators.bridges import bridges_long
 from ludoframe.plans import history as H
-from ludoframe.preset import LINK_KINDS
-from ludoframe.schemas import ITEM_SNAPSHOT, POLL_RECOMMENDATIONS, POLL_VOTES
-from ludoframe.session import checkpoint_root, scratch_path
+from ludoframe.schemas import BRIDGE_HISTORY, ITEM_SNAPSHOT, POLL_RECOMMENDATIONS, POLL_VOTES
+from ludoframe.session import scratch_path
 from ludoframe.storage.tables import HistoryTable
 
 LOAD = H.LOAD
@@ -27,9 +23,9 @@ def item_history_table(spark: SparkSession, path: str, hook: Callable[[str], Non
     return HistoryTable(spark, path, H.ITEM_KEY, ("date", LOAD), LOAD, ITEM_SNAPSHOT.names, hook=hook)
 
 
-def bridge_history_table(spark: SparkSession, path: str, kind: str) -> HistoryTable:
-    cols = ["date", "game_id", f"{kind}_id", kind]
-    return HistoryTable(spark, f"{path}/{kind}", ("date", "game_id", f"{kind}_id"), ("date", LOAD), LOAD, cols)
+def bridge_history_table(spark: SparkSession, path: str) -> HistoryTable:
+    """The six bridge histories: one folder per kind under ``path``, each partitioned by date."""
+    return HistoryTable(spark, path, H.BRIDGE_KEY, ("kind", "date", LOAD), LOAD, BRIDGE_HISTORY.names, ("kind", "date"))
 
 
 def poll_vote_history_table(spark: SparkSession, path: str) -> HistoryTable:
@@ -48,23 +44,11 @@ def load_item_history(spark: SparkSession, item_stage: DataFrame, path: str, **o
     return table
 
 
-def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str) -> dict[str, HistoryTable]:
-    """Merge every load's bridges into six per-kind histories under ``path``.
-
-    All kinds' bridge rows come from one scan of the stage, checkpointed to the shared folder,
-    and each kind's merge reads its slice.
-    """
-    checkpoint_root(spark)
-    loads = bridges_long(item_stage, keep=[LOAD]).checkpoint(eager=True)
-    tables = {}
-    for kind in LINK_KINDS:
-        table = bridge_history_table(spark, path, kind)
-        rows = loads.where(F.col("kind") == F.lit(kind)).select(
-            LOAD, "date", "game_id", F.col("link_id").alias(f"{kind}_id"), F.col("label").alias(kind)
-        )
-        table.load(rows, drop=[LOAD])
-        tables[kind] = table
-    return tables
+def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str) -> HistoryTable:
+    """Merge every load's bridges into six histories under ``path``, in one pass over the stage."""
+    table = bridge_history_table(spark, path)
+    table.load(H.bridge_loads(item_stage), drop=[LOAD])
+    return table
 
 
 def load_poll_vote_history(spark: SparkSession, poll_stage: DataFrame, path: str) -> HistoryTable:
@@ -79,15 +63,6 @@ def load_recommendation_history(spark: SparkSession, poll_stage: DataFrame, path
     return table
 
 
-def bridges_as_one(tables: dict[str, HistoryTable]) -> DataFrame:
-    """Six per-kind histories as ``(kind, date, game_id, link_id, label)``."""
-    parts = [
-        t.read().select(F.lit(k).alias("kind"), "date", "game_id", F.col(f"{k}_id").alias("link_id"), F.col(k).alias("label"))
-        for k, t in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 # ---- registered jobs --------------------------------------------------------------------------
 
 
@@ -99,8 +74,7 @@ def upsert_item_history(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_bridge_histories(spark: SparkSession, root: str) -> DataFrame:
     """Merge every load's six bridges into their histories; returned as one frame with a kind column."""
-    tables = load_bridge_histories(spark, catalog.item_stage(spark, root), scratch_path(spark, "bridge-history"))
-    return bridges_as_one(tables)
+    return load_bridge_histories(spark, catalog.item_stage(spark, root), scratch_path(spark, "bridge-history")).read()
 
 
 def upsert_poll_vote_history(spark: SparkSession, root: str) -> DataFrame:

@@ -15,27 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def refused_loads(loads: DataFrame, key: Sequence[str], load_cols: Sequence[str]) -> DataFrame:
-    """Loads holding a NULL key column or two different rows for one key.
+def judged_loads(rows: DataFrame, key: Sequence[str], load_cols: Sequence[str]) -> DataFrame:
+    """One row per load with ``refused``: whether it holds a NULL key column or two different rows for one key.
 
-    ``loads`` must already be deduplicated. The result has one row per refused load, so it is
-    bounded by the number of loads.
+    ``rows`` must already be deduplicated.
     """
-    per_key = loads.groupBy(*load_cols, *[k for k in key if k not in load_cols]).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = rows.groupBy(*load_cols, *[k for k in key if k not in load_cols]).agg(F.count(F.lit(1)).alias("_rows"))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    return per_key.where(null_key | (F.col("_rows") > 1)).select(*load_cols).distinct()
+    return per_key.groupBy(*load_cols).agg(F.bool_or(null_key | (F.col("_rows") > 1)).alias("refused"))
+
+
+def without_refused(rows: DataFrame, judged: DataFrame, load_cols: Sequence[str]) -> DataFrame:
+    """Rows of the loads that are not refused. The refused loads are broadcast: at most one row per load."""
+    bad = judged.where("refused").select(*[F.col(c).alias(f"_bad_{c}") for c in load_cols])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_bad_{c}")) for c in load_cols])
+    return rows.join(F.broadcast(bad), same, "left_anti")
 
 
 def accepted_rows(loads: DataFrame, key: Sequence[str], load_cols: Sequence[str]) -> DataFrame:
     """Distinct rows of the loads that are not refused.
 
     Identical repeated rows count once; the distinct runs map-side first, so a key repeated in
-    a large share of the rows is collapsed before it reaches a shuffle. The refused-load list is
-    broadcast: it has at most one row per load.
+    a large share of the rows is collapsed before it reaches a shuffle.
     """
     distinct = loads.distinct()
-    bad = refused_loads(distinct, key, load_cols)
-    return distinct.join(F.broadcast(bad), list(load_cols), "left_anti").select(*loads.columns)
+    return without_refused(distinct, judged_loads(distinct, key, load_cols), load_cols)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_col: str, drop: Sequence[str] = ()) -> DataFrame:

@@ -120,7 +120,7 @@ bad AS (
   SELECT DISTINCT date, staged_at FROM (
     SELECT date, staged_at, game_id, count(*) AS n FROM s GROUP BY ALL)
   WHERE n > 1 OR game_id IS NULL OR date IS NULL),
-acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.date = bad.date AND s.staged_at = bad.staged_at)
+acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.date IS NOT DISTINCT FROM bad.date AND s.staged_at = bad.staged_at)
 SELECT {ITEM_COLUMNS} FROM acc
 QUALIFY row_number() OVER (PARTITION BY date, game_id ORDER BY staged_at DESC) = 1
 """
@@ -151,7 +151,7 @@ bad AS (
   SELECT DISTINCT kind, date, staged_at FROM (
     SELECT kind, date, staged_at, game_id, link_id, count(*) AS n FROM s GROUP BY ALL)
   WHERE n > 1 OR game_id IS NULL OR link_id IS NULL OR date IS NULL),
-acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.kind = bad.kind AND s.date = bad.date AND s.staged_at = bad.staged_at)
+acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.kind = bad.kind AND s.date IS NOT DISTINCT FROM bad.date AND s.staged_at = bad.staged_at)
 SELECT kind, date, game_id, link_id, label FROM acc
 QUALIFY row_number() OVER (PARTITION BY kind, date, game_id, link_id ORDER BY staged_at DESC) = 1
 """
@@ -191,7 +191,7 @@ bad AS (
   SELECT DISTINCT date, staged_at FROM (
     SELECT date, staged_at, game_id, suggested_player_count, player_count_rating, count(*) AS n FROM s GROUP BY ALL)
   WHERE n > 1 OR game_id IS NULL OR date IS NULL OR suggested_player_count IS NULL OR player_count_rating IS NULL),
-acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.date = bad.date AND s.staged_at = bad.staged_at)
+acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.date IS NOT DISTINCT FROM bad.date AND s.staged_at = bad.staged_at)
 SELECT date, game_id, suggested_player_count, player_count_rating, player_count_votes,
   total_votes_by_player_count, total_votes, perc_by_player_count, perc_total_votes,
   rank_by_player_count, player_count_recommendation

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludoframe.operators.merge import accepted_rows, latest_per_key, refused_loads
+from ludoframe.operators.merge import judged_loads, latest_per_key, without_refused
 from ludoframe.schemas import same_columns
 from ludoframe.session import file_system, path_exists
 
@@ -100,14 +102,14 @@ class PartitionedTable:
 
 
 class HistoryTable(PartitionedTable):
-    """A keyed, date-partitioned history that ordered loads are merged into.
-
-    Layout under ``path``: the data partitions, ``_loads`` (log of applied loads),
-    ``_pending/<txn>`` (the load ids a merge is about to publish) and ``_staging/<txn>`` (the
-    merged copy of the touched dates). A merge is published only after its staging copy is
-    complete and key-checked, and recorded in the log only after publishing; a restart republishes
-    a complete staging copy whose loads are not yet logged, so an interrupted merge never leaves a
-    half-written date behind.
+    """A keyed history, partitioned by date (or by more columns), that ordered loads are merged into.
+
+    The key holds every partition column. Layout under ``path``: the data partitions, ``_loads``
+    (log of applied loads), ``_rows/<txn>`` (the rows of the loads being merged), ``_staging/<txn>``
+    (the merged copy of the touched partitions) and ``_pending/<txn>`` (the load ids a merge is about
+    to publish). A merge is published only after its staging copy is complete and key-checked, and
+    recorded in the log only after publishing; a restart republishes a checked staging copy whose
+    loads are not yet logged, so an interrupted merge never leaves a half-written date behind.
     """
 
     def __init__(
@@ -118,10 +120,11 @@ class HistoryTable(PartitionedTable):
         load_cols: Sequence[str],
         order_col: str,
         columns: Sequence[str] | None = None,
-        partition_col: str = "date",
+        partition_cols: Sequence[str] = ("date",),
         hook: Callable[[str], None] | None = None,
     ):
-        super().__init__(spark, path, partition_col, columns)
+        super().__init__(spark, path, partition_cols[0], columns)
+        self.partition_cols = list(partition_cols)
         self.key, self.load_cols, self.order_col = list(key), list(load_cols), order_col
         self.hook = hook or (lambda step: None)
 
@@ -154,71 +157,83 @@ class HistoryTable(PartitionedTable):
         if stored is not None and not same_columns(stored, data.schema):
             raise SchemaMismatch(f"{self.path}: stored {stored.simpleString()} but got {data.schema.simpleString()}")
 
+    def _publish(self, txn: str) -> None:
+        """Replace the partitions of the staging copy, whose files are already grouped by partition."""
+        staged = self.spark.read.parquet(f"{self.path}/_staging/{txn}")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_cols).parquet(self.path)
+        self.hook("after_publish")
+        self._record(txn, self.spark.read.parquet(f"{self.path}/_pending/{txn}"))
+        self.hook("after_record")
+
     def recover(self) -> int:
-        """Republish complete staging copies whose loads are not logged; returns how many."""
+        """Republish checked staging copies whose loads are not logged; returns how many."""
         logged = set()
         if path_exists(self.spark, self.log_path):
             logged = {r[0] for r in self.spark.read.parquet(self.log_path).select("txn").distinct().collect()}
-        count = 0
-        for txn in list_dirs(self.spark, f"{self.path}/_pending"):
-            staging, pending = f"{self.path}/_staging/{txn}", f"{self.path}/_pending/{txn}"
-            if txn in logged or not path_exists(self.spark, f"{pending}/touched/_SUCCESS"):
-                continue
-            touched = [r[0] for r in self.spark.read.parquet(f"{pending}/touched").collect()]
-            self.replace_partitions(self.spark.read.parquet(staging), touched)
-            self._record(txn, self.spark.read.parquet(f"{pending}/loads"))
-            count += 1
-        return count
+        cut = [t for t in list_dirs(self.spark, f"{self.path}/_pending") if t not in logged and path_exists(self.spark, f"{self.path}/_pending/{t}/_SUCCESS")]
+        for txn in cut:
+            self._publish(txn)
+        return len(cut)
 
     def merge(self, loads: DataFrame, drop: Sequence[str] = ()) -> dict:
         """Merge ``loads`` (rows tagged with load ids) into the history.
 
         Refused loads (a NULL key or two different rows for one key) change nothing. Returns
-        the touched partition values and the refused load ids; raises before publishing when
-        the schema differs from the stored one or the merged dates would repeat a key.
+        the touched partitions and the refused load ids; raises before publishing when the schema
+        differs from the stored one or the merged partitions would repeat a key.
+
+        The loads are evaluated once, into a copy of their distinct rows. What follows reads that
+        copy: keys only to judge the loads, whole rows once to write the merged partitions.
         """
-        spark, part = self.spark, self.partition_col
+        spark, parts = self.spark, self.partition_cols
         data_cols = [c for c in loads.columns if c not in drop]
         self._guard_schema(loads.select(*data_cols))
-        refused = [tuple(r) for r in refused_loads(loads.distinct(), self.key, self.load_cols).collect()]
-        winners = latest_per_key(accepted_rows(loads, self.key, self.load_cols), self.key, self.order_col, drop)
-        winners = winners.select(*data_cols)
-        # control data: one value per touched date
-        touched = [r[0] for r in winners.select(part).distinct().collect()]
         txn = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        load_ids = loads.select(*self.load_cols).distinct()
-        if not touched:
-            self._record(txn, load_ids)
-            return {"txn": txn, "touched": [], "refused": refused}
+        copy, staging = f"{self.path}/_rows/{txn}", f"{self.path}/_staging/{txn}"
+        loads.distinct().write.parquet(f"{copy}/rows")
+        rows = spark.read.schema(loads.schema).parquet(f"{copy}/rows")
+        judged_loads(rows, self.key, self.load_cols).coalesce(1).write.parquet(f"{copy}/loads")
+        judged = spark.read.parquet(f"{copy}/loads")
+        # control data: one row per load
+        verdicts = judged.select(*self.load_cols, "refused", F.struct(*parts).alias("_part")).collect()
+        refused = [tuple(r)[: len(self.load_cols)] for r in verdicts if r.refused]
+        merged_loads = Counter(tuple(r["_part"]) for r in verdicts if not r.refused)
+        touched = sorted(merged_loads)
+        if touched:
+            self._stage(rows, judged, merged_loads, data_cols, drop, staging)
+            judged.select(*self.load_cols).write.parquet(f"{self.path}/_pending/{txn}")
+            self.hook("before_publish")
+            self._publish(txn)
+            remove_own(spark, staging)
+        elif verdicts:
+            self._record(txn, judged.select(*self.load_cols))
+        remove_own(spark, copy)
+        return {"txn": txn, "touched": touched, "refused": refused}
 
+    def _stage(self, rows: DataFrame, judged: DataFrame, merged_loads: Counter, data_cols: list[str], drop: Sequence[str], staging: str) -> None:
+        """Write the touched partitions as they are after the merge, and check their keys."""
+        parts = self.partition_cols
+        accepted = without_refused(rows, judged, self.load_cols)
+        winners = accepted.select(*data_cols)
+        if max(merged_loads.values()) > 1:
+            # Only partitions that several loads hold need the latest row per key.
+            several = F.broadcast(judged.where("NOT refused").groupBy(*parts).count().where("count > 1").select(*parts))
+            latest = latest_per_key(accepted.join(several, parts, "left_semi"), self.key, self.order_col, drop)
+            winners = accepted.join(several, parts, "left_anti").select(*data_cols).unionByName(latest.select(*data_cols))
         if self.exists():
-            old = self.read().where(F.col(part).isin(touched))
+            old = self.read()
+            # May take in a partition that no load touches, which is then written as it was.
+            for i, part in enumerate(parts):
+                old = old.where(F.col(part).isin(sorted({t[i] for t in merged_loads})))
             kept = old.join(winners.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(winners.select(*old.columns))
-        else:
-            merged = winners
-        staging, pending = f"{self.path}/_staging/{txn}", f"{self.path}/_pending/{txn}"
+            winners = kept.select(*data_cols).unionByName(winners)
         self.hook("before_staging")
-        merged.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(staging)
+        winners.hint("rebalance", *parts).write.partitionBy(*parts).parquet(staging)
         self.hook("after_staging")
-        staged = spark.read.parquet(staging).select(*data_cols)
-        null_key = F.lit(False)
-        for k in self.key:
-            null_key = null_key | F.col(k).isNull()
-        bad = staged.groupBy(*self.key).count().where((F.col("count") > 1) | null_key).limit(1).collect()
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.key])
+        bad = self.spark.read.parquet(staging).groupBy(*self.key).count().where((F.col("count") > 1) | null_key).first()
         if bad:
-            raise KeyViolation(f"{self.path}: merge would hold key {tuple(bad[0])[:-1]} {bad[0]['count']} times")
-        load_ids.write.mode("overwrite").parquet(f"{pending}/loads")
-        spark.createDataFrame([(v,) for v in touched], T.StructType([winners.schema[part]])).write.mode(
-            "overwrite"
-        ).parquet(f"{pending}/touched")
-        self.hook("before_publish")
-        self.replace_partitions(staged, touched)
-        self.hook("after_publish")
-        self._record(txn, load_ids)
-        self.hook("after_record")
-        remove_own(spark, staging)
-        return {"txn": txn, "touched": touched, "refused": refused}
+            raise KeyViolation(f"{self.path}: merge would hold key {tuple(bad)[:-1]} {bad['count']} times")
 
     def load(self, loads: DataFrame, drop: Sequence[str] = (), one_at_a_time: bool = False, stop_after: int | None = None) -> list[dict]:
         """Merge every load not yet applied, oldest first; resumable.
@@ -231,7 +246,7 @@ class HistoryTable(PartitionedTable):
         todo = self.pending(loads)
         if not one_at_a_time:
             return [self.merge(todo, drop)]
-        ids = todo.select(*self.load_cols, self.order_col).distinct().orderBy(self.order_col).collect()
+        ids = todo.select(*dict.fromkeys([*self.load_cols, self.order_col])).distinct().orderBy(self.order_col).collect()
         results = []
         for i, row in enumerate(ids):
             if stop_after is not None and i >= stop_after:
