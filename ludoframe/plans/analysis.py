@@ -1,45 +1,20 @@
-"""Analyses over the snapshot and bridge histories, and over the daily poll models.
+"""Analyses over the snapshot, bridge and poll histories, and over the daily poll models.
 
-"Latest date", "first date" and similar reference points are one-row scalar subqueries
-(``DataFrame.scalar``): Spark evaluates them once and filters with the value, so no row-level
-join and no driver round trip is needed, and on a date-partitioned history the filter prunes
-partitions.
+An analysis of the histories runs on a catalogue folder, or through its ``of`` on stored history
+tables, of which it reads only the columns and dates it needs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludoframe import catalog
 from ludoframe.functions.dates import calendar_days
 from ludoframe.plans import daily
-from ludoframe.plans.history import (
-    BRIDGE_HISTORY_SQL,
-    ITEM_COLUMNS,
-    ITEM_HISTORY_SQL,
-    bridge_history_from,
-    item_history_from,
-    kind_rows,
-)
-from ludoframe.preset import CROWDFUNDING_PREFIX, OPEN_ENDED_SUFFIX, POLL_QUORUM
-
-
-def _histories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    stage = catalog.item_stage(spark, root)
-    return item_history_from(stage), bridge_history_from(stage)
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    return df.where(F.col("date") == df.select(F.max("date")).scalar())
-
-
-# ---- operators over history frames ------------------------------------------------------------
-
-
-def latest_snapshot(item_hist: DataFrame) -> DataFrame:
-    """History rows at the single greatest date of the history (not a latest row per item)."""
-    return _latest(item_hist)
+from ludoframe.plans.history import BRIDGE_HISTORY_SQL, ITEM_COLUMNS, ITEM_HISTORY_SQL, POLL_VOTE_HISTORY_SQL, Histories, kind_rows, over_histories
+from ludoframe.preset import CROWDFUNDING_PREFIX, LINK_KINDS, OPEN_ENDED_SUFFIX, POLL_QUORUM
 
 
 def membership_flag(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -51,34 +26,28 @@ def membership_flag(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
     return rows.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(0).cast("long")))
 
 
-def crowdfunding_cohort_from(item_hist: DataFrame, bridge_hist: DataFrame, prefix: str = CROWDFUNDING_PREFIX) -> DataFrame:
-    latest = latest_snapshot(item_hist).select(
-        "date", "year_published", "game_id", "avg_complexity_rating", "avg_rating", "type"
-    )
-    crowdfunded = kind_rows(bridge_hist, "family").where(F.col("label").startswith(prefix))
-    flagged = membership_flag(latest, crowdfunded, "game_id", "crowdfunding_flag")
-    return flagged.select(
-        "date", "year_published", "game_id", "avg_complexity_rating", "avg_rating", "type", "crowdfunding_flag"
-    )
-
-
 # ---- registered analyses ----------------------------------------------------------------------
 
 
-def latest_item_snapshot(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def latest_item_snapshot(h: Histories) -> DataFrame:
     """Item history rows at the most recent snapshot date."""
-    item_hist, _ = _histories(spark, root)
-    return latest_snapshot(item_hist)
+    return h.items.where(F.col("date") == F.lit(h.last_date))
 
 
-def crowdfunding_cohort(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def crowdfunding_cohort(h: Histories, prefix: str = CROWDFUNDING_PREFIX) -> DataFrame:
     """Latest snapshot with a flag for items ever credited with a crowdfunding family."""
-    return crowdfunding_cohort_from(*_histories(spark, root))
+    columns = ["date", "year_published", "game_id", "avg_complexity_rating", "avg_rating", "type"]
+    crowdfunded = kind_rows(h.bridges, "family").where(F.col("label").startswith(prefix))
+    flagged = membership_flag(latest_item_snapshot.of(h).select(columns), crowdfunded, "game_id", "crowdfunding_flag")
+    return flagged.select(*columns, "crowdfunding_flag")
 
 
-def crowdfunding_comparison(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def crowdfunding_comparison(h: Histories) -> DataFrame:
     """Crowdfunded items against the rest on the latest date: counts and mean ratings by type."""
-    cohort = crowdfunding_cohort(spark, root)
+    cohort = crowdfunding_cohort.of(h)
     return cohort.groupBy("crowdfunding_flag", "type").agg(
         F.count(F.lit(1)).alias("items"),
         F.count("avg_rating").alias("rated_items"),
@@ -87,15 +56,15 @@ def crowdfunding_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def mechanic_popularity(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def mechanic_popularity(h: Histories) -> DataFrame:
     """Per date and mechanic: items using it and their mean rating.
 
     Both histories are keyed so that a (date, mechanic, item) occurs once after the join,
     which makes plain counts and means equal to their per-distinct-item forms.
     """
-    item_hist, bridge_hist = _histories(spark, root)
-    mech = kind_rows(bridge_hist, "mechanic").select("date", "game_id", F.col("link_id").alias("mechanic_id"))
-    joined = mech.join(item_hist.select("date", "game_id", "avg_rating"), ["date", "game_id"])
+    mech = kind_rows(h.bridges, "mechanic").select("date", "game_id", F.col("link_id").alias("mechanic_id"))
+    joined = mech.join(h.items.select("date", "game_id", "avg_rating"), ["date", "game_id"])
     return joined.groupBy("date", "mechanic_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.count("avg_rating").alias("rated_items"),
@@ -103,14 +72,14 @@ def mechanic_popularity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def weekly_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def weekly_calendar_rollup(h: Histories) -> DataFrame:
     """Snapshot coverage per calendar week; dates outside the calendar form one NULL week.
 
     The calendar has one row per day of a fixed range, so it is broadcast.
     """
-    item_hist, _ = _histories(spark, root)
-    cal = calendar_days(spark).select("date", "year", "week_of_year")
-    joined = item_hist.select("date", "game_id").join(F.broadcast(cal), "date", "left")
+    cal = calendar_days(h.items.sparkSession).select("date", "year", "week_of_year")
+    joined = h.items.select("date", "game_id").join(F.broadcast(cal), "date", "left")
     return joined.groupBy("year", "week_of_year").agg(
         F.count_distinct("date").alias("snapshot_days"),
         F.count_distinct("game_id").alias("items"),
@@ -118,12 +87,12 @@ def weekly_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def designer_portfolio(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def designer_portfolio(h: Histories) -> DataFrame:
     """Per designer on the latest date: items, mean ratings and best rank."""
-    item_hist, bridge_hist = _histories(spark, root)
-    last = item_hist.select(F.max("date")).scalar()
-    items = item_hist.where(F.col("date") == last).select("game_id", "avg_rating", "geek_rating", "game_rank")
-    designers = kind_rows(bridge_hist, "designer").where(F.col("date") == last)
+    last = F.lit(h.last_date)
+    items = h.items.where(F.col("date") == last).select("game_id", "avg_rating", "geek_rating", "game_rank")
+    designers = kind_rows(h.bridges, "designer").where(F.col("date") == last)
     joined = designers.select(F.col("link_id").alias("designer_id"), "label", "game_id").join(items, "game_id")
     # one row per (designer, item) after the keyed join, so plain means are per-item means
     per_item = joined.groupBy("designer_id", "game_id").agg(
@@ -141,12 +110,11 @@ def designer_portfolio(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def publisher_catalogue_growth(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def publisher_catalogue_growth(h: Histories) -> DataFrame:
     """Items credited per publisher on the first and last snapshot dates, and the change."""
-    item_hist, bridge_hist = _histories(spark, root)
-    bounds = item_hist.select(F.min("date").alias("first"), F.max("date").alias("last"))
-    first, last = bounds.select("first").scalar(), bounds.select("last").scalar()
-    pubs = kind_rows(bridge_hist, "publisher").where((F.col("date") == first) | (F.col("date") == last))
+    first, last = F.lit(h.first_date), F.lit(h.last_date)
+    pubs = kind_rows(h.bridges, "publisher").where((F.col("date") == first) | (F.col("date") == last))
     counts = pubs.groupBy(F.col("link_id").alias("publisher_id")).agg(
         F.count_distinct(F.when(F.col("date") == first, F.col("game_id"))).alias("items_first"),
         F.count_distinct(F.when(F.col("date") == last, F.col("game_id"))).alias("items_last"),
@@ -154,12 +122,11 @@ def publisher_catalogue_growth(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("change", F.col("items_last") - F.col("items_first"))
 
 
-def rank_movers(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+@over_histories
+def rank_movers(h: Histories, top: int = 20) -> DataFrame:
     """The items whose overall rank improved most between the first and last snapshot dates."""
-    item_hist, _ = _histories(spark, root)
-    bounds = item_hist.select(F.min("date").alias("first"), F.max("date").alias("last"))
-    first, last = bounds.select("first").scalar(), bounds.select("last").scalar()
-    ranked = item_hist.where(F.col("game_rank").isNotNull())
+    first, last = F.lit(h.first_date), F.lit(h.last_date)
+    ranked = h.items.where(F.col("game_rank").isNotNull())
     a = ranked.where(F.col("date") == first).select("game_id", F.col("game_rank").alias("first_rank"))
     b = ranked.where(F.col("date") == last).select("game_id", F.col("game_rank").alias("last_rank"))
     gains = a.join(b, "game_id").withColumn("rank_gain", F.col("first_rank") - F.col("last_rank"))
@@ -169,11 +136,11 @@ def rank_movers(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     return best.select(pos.alias("position"), "game_id", "first_rank", "last_rank", "rank_gain")
 
 
-def new_items(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def new_items(h: Histories) -> DataFrame:
     """Items first seen after the first snapshot date, with that day's name and type."""
-    item_hist, _ = _histories(spark, root)
-    first_all = item_hist.select(F.min("date")).scalar()
-    per_item = item_hist.groupBy("game_id").agg(
+    first_all = F.lit(h.first_date)
+    per_item = h.items.groupBy("game_id").agg(
         F.min("date").alias("first_date"), F.min_by(F.struct("name", "type"), F.col("date")).alias("_r")
     )
     return per_item.where(F.col("first_date") > first_all).select(
@@ -181,34 +148,34 @@ def new_items(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def vanished_items(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def vanished_items(h: Histories) -> DataFrame:
     """Items absent from the latest snapshot, with their last date and that day's name."""
-    item_hist, _ = _histories(spark, root)
-    last_all = item_hist.select(F.max("date")).scalar()
-    per_item = item_hist.groupBy("game_id").agg(
+    last_all = F.lit(h.last_date)
+    per_item = h.items.groupBy("game_id").agg(
         F.max("date").alias("last_date"), F.max_by(F.col("name"), F.col("date")).alias("name")
     )
     return per_item.where(F.col("last_date") < last_all).select("game_id", "last_date", "name")
 
 
-def label_renames(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def label_renames(h: Histories) -> DataFrame:
     """Link ids that carried more than one label, with the date span of each label.
 
     Spans are aggregated per (kind, id, label) first; the window then sees one row per label.
     """
-    _, bridge_hist = _histories(spark, root)
-    spans = bridge_hist.groupBy("kind", "link_id", "label").agg(
+    spans = h.bridges.groupBy("kind", "link_id", "label").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
     labels = F.count(F.lit(1)).over(Window.partitionBy("kind", "link_id"))
     return spans.withColumn("_labels", labels).where(F.col("_labels") > 1).drop("_labels")
 
 
-def rank_change_log(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def rank_change_log(h: Histories) -> DataFrame:
     """Each item and date whose overall rank differs (NULL-safe) from the item's previous date."""
-    item_hist, _ = _histories(spark, root)
     w = Window.partitionBy("game_id").orderBy("date")
-    prev = item_hist.select(
+    prev = h.items.select(
         "game_id",
         "date",
         F.lag("date").over(w).alias("prev_date"),
@@ -218,19 +185,20 @@ def rank_change_log(spark: SparkSession, root: str) -> DataFrame:
     return prev.where(F.col("prev_date").isNotNull() & ~F.col("rank").eqNullSafe(F.col("prev_rank")))
 
 
-def daily_rating_totals(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def daily_rating_totals(h: Histories) -> DataFrame:
     """Per date and type: items, total ratings and ratings added since the type's previous date."""
-    item_hist, _ = _histories(spark, root)
-    totals = item_hist.groupBy("date", "type").agg(
+    totals = h.items.groupBy("date", "type").agg(
         F.count(F.lit(1)).alias("items"), F.sum("num_ratings").cast("long").alias("total_ratings")
     )
     prev = F.lag("total_ratings").over(Window.partitionBy("type").orderBy("date"))
     return totals.withColumn("new_ratings", (F.col("total_ratings") - prev).cast("long"))
 
 
-def expansion_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def expansion_share_by_year(h: Histories) -> DataFrame:
     """Per publication year on the latest snapshot: base games, expansions and expansion share."""
-    latest = latest_item_snapshot(spark, root)
+    latest = latest_item_snapshot.of(h)
     counts = latest.groupBy("year_published").agg(
         F.count_if(F.col("type") == F.lit("boardgame")).cast("long").alias("boardgames"),
         F.count_if(F.col("type") == F.lit("expansion")).cast("long").alias("expansions"),
@@ -241,10 +209,65 @@ def expansion_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@over_histories
+def calendar_coverage(h: Histories) -> DataFrame:
+    """Every day of the calendar with its date parts and the number of items in that day's snapshot.
+
+    A missed snapshot shows as 0. The counts are one row per snapshot date.
+    """
+    items = h.items.groupBy("date").agg(F.count(F.lit(1)).alias("items"))
+    return calendar_days(h.items.sparkSession).join(items, "date", "left").withColumn("items", F.coalesce("items", F.lit(0)).cast("long"))
+
+
+@over_histories
+def item_profiles(h: Histories) -> DataFrame:
+    """One wide row per item of the latest snapshot: its figures, its links of each kind and its best player counts.
+
+    Lists are ordered (links by id, player counts by length, then text) and empty rather than NULL.
+    """
+    last = F.col("date") == F.lit(h.last_date)
+    plural = {kind: f"{kind[:-1]}ies" if kind.endswith("y") else f"{kind}s" for kind in LINK_KINDS}
+
+    def labels(kind: str) -> F.Column:
+        links = F.collect_list(F.when(F.col("kind") == kind, F.struct("link_id", "label")))
+        return F.transform(F.array_sort(links), lambda link: link["label"]).alias(plural[kind])
+
+    links = h.bridges.where(last).groupBy("game_id").agg(*map(labels, LINK_KINDS))
+    count = F.col("suggested_player_count")
+    counts = F.array_sort(F.collect_set(F.struct(F.length(count).alias("length"), count.alias("text"))))
+    best = h.votes.where(last & (F.col("player_count_recommendation") == "Best")).groupBy("game_id").agg(
+        F.transform(counts, lambda c: c["text"]).alias("best_player_counts")
+    )
+    lists = [*(plural[k] for k in ("category", "mechanic", "family", "designer", "artist", "publisher")), "best_player_counts"]
+    return latest_item_snapshot.of(h).join(links, "game_id", "left").join(best, "game_id", "left").select(
+        "date", "game_id", "name", "type", "year_published", "avg_rating", "geek_rating", "game_rank", "avg_complexity",
+        *(F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in lists),
+    )
+
+
+@over_histories
+def item_validity_history(h: Histories) -> DataFrame:
+    """The item history as validity periods: one row per unbroken stretch of equal snapshots of an item.
+
+    A snapshot date without the item ends its stretch; a day without any snapshot does not. The
+    snapshot dates, one row each, are numbered and broadcast; all else works within one item's rows.
+    """
+    dates = h.items.select("date").distinct().withColumn("_n", F.row_number().over(Window.orderBy("date")))
+    values = [c for c in h.items.columns if c not in ("date", "game_id")]
+    by_date = Window.partitionBy("game_id").orderBy("date")
+    row = F.struct("_n", *values)
+    before = F.lag(row).over(by_date)
+    same = (before["_n"] == F.col("_n") - 1) & reduce(lambda a, b: a & b, [before[c].eqNullSafe(F.col(c)) for c in values])
+    marked = h.items.join(F.broadcast(dates), "date").withColumn("_opens", ~F.coalesce(same, F.lit(False)))
+    edges = marked.withColumn("_closes", F.coalesce(F.lead("_opens").over(by_date), F.lit(True))).where("_opens OR _closes")
+    ends = edges.withColumn("valid_to", F.when(F.col("_closes"), F.col("date")).otherwise(F.lead("date").over(by_date)))
+    return ends.where("_opens").select("game_id", F.col("date").alias("valid_from"), "valid_to", *values)
+
+
 def best_player_count_distribution(spark: SparkSession, root: str) -> DataFrame:
     """On the latest poll date: items recommended at each player count, per recommendation."""
     recs = daily.poll_recommendations(spark, root)
-    latest = _latest(recs)
+    latest = recs.where(F.col("date") == recs.select(F.max("date")).scalar())
     return latest.groupBy("suggested_player_count", "player_count_recommendation").agg(
         F.count_distinct("game_id").alias("items")
     )
@@ -411,14 +434,24 @@ SELECT date, count(DISTINCT game_id) AS items_polled,
 FROM v GROUP BY date
 """
 
+_VALUES = ITEM_COLUMNS.replace("date, game_id, ", "")
 
-# ---- calendar ---------------------------------------------------------------------------------
+ITEM_VALIDITY_HISTORY_SQL = f"""{_H},
+d AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM ih)),
+r AS (SELECT ih.*, n - row_number() OVER (PARTITION BY game_id, {_VALUES} ORDER BY date) AS stretch FROM ih JOIN d USING (date))
+SELECT game_id, min(date) AS valid_from, max(date) AS valid_to, {_VALUES} FROM r GROUP BY game_id, {_VALUES}, stretch
+"""
 
 
-def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Every day of the calendar with its date parts and the number of items in that day's snapshot.
+def _labels_sql(kind: str) -> str:
+    return f"""coalesce((SELECT list(label ORDER BY link_id) FROM bh WHERE kind = '{kind}' AND bh.date = i.date AND bh.game_id = i.game_id), [])"""
 
-    A missed snapshot shows as 0. The counts are one row per snapshot date.
-    """
-    items = item_history_from(catalog.item_stage(spark, root)).groupBy("date").agg(F.count(F.lit(1)).alias("items"))
-    return calendar_days(spark).join(items, "date", "left").withColumn("items", F.coalesce("items", F.lit(0)).cast("long"))
+
+ITEM_PROFILES_SQL = f"""{_H}, vh AS ({POLL_VOTE_HISTORY_SQL}),
+best AS (SELECT DISTINCT date, game_id, suggested_player_count AS c FROM vh WHERE player_count_recommendation = 'Best')
+SELECT date, game_id, name, type, year_published, avg_rating, geek_rating, game_rank, avg_complexity,
+  {_labels_sql("category")} AS categories, {_labels_sql("mechanic")} AS mechanics, {_labels_sql("family")} AS families,
+  {_labels_sql("designer")} AS designers, {_labels_sql("artist")} AS artists, {_labels_sql("publisher")} AS publishers,
+  coalesce((SELECT list(c ORDER BY length(c), c) FROM best b WHERE b.date = i.date AND b.game_id = i.game_id), []) AS best_player_counts
+FROM ih i WHERE date = (SELECT max(date) FROM ih)
+"""

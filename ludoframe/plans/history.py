@@ -7,6 +7,11 @@ tables; the two agree by construction and the tests hold them to it.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +88,68 @@ def kind_rows(bridge_hist: DataFrame, kind: str) -> DataFrame:
     return bridge_hist.where(F.col("kind") == F.lit(kind))
 
 
+# ---- histories as the input of analyses --------------------------------------------------------
+
+
+def _boundary_date(item_stage: DataFrame, pick: Callable, beyond: Callable) -> dt.date | None:
+    """The first or last date with history rows, found by merging single dates only.
+
+    Starts at the stage's own boundary and moves on only past dates whose loads are all refused.
+    """
+    day, rest = F.col("date").cast("date"), item_stage
+    while (date := rest.agg(pick(day)).first()[0]) is not None:
+        if not item_history_from(rest.where(day == F.lit(date))).isEmpty():
+            return date
+        rest = rest.where(beyond(day, F.lit(date)))
+    return None
+
+
+@dataclass(frozen=True)
+class Histories:
+    """The histories that analyses read: stored tables, or merged on the fly from stage loads.
+
+    ``first_date`` and ``last_date`` are plain dates, so that filters on them prune partitions of
+    stored tables and reach the stage before its loads are merged.
+    """
+
+    items: DataFrame
+    bridges: DataFrame
+    votes: DataFrame
+    item_stage: DataFrame | None = None
+
+    @classmethod
+    def from_catalogue(cls, spark: SparkSession, root: str) -> "Histories":
+        stage = catalog.item_stage(spark, root)
+        return cls(item_history_from(stage), bridge_history_from(stage), poll_vote_history(spark, root), stage)
+
+    @cached_property
+    def first_date(self) -> dt.date | None:
+        if self.item_stage is None:
+            return self.items.agg(F.min("date")).first()[0]
+        return _boundary_date(self.item_stage, F.min, lambda day, date: day > date)
+
+    @cached_property
+    def last_date(self) -> dt.date | None:
+        if self.item_stage is None:
+            return self.items.agg(F.max("date")).first()[0]
+        return _boundary_date(self.item_stage, F.max, lambda day, date: day < date)
+
+
+def over_histories(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an analysis of ``Histories`` callable with a session and a catalogue folder.
+
+    ``analysis(spark, root)`` merges the folder's stage loads; ``analysis.of(histories)`` reads
+    given histories, such as stored tables.
+    """
+
+    @wraps(analysis)
+    def query(spark: SparkSession, root: str, **options) -> DataFrame:
+        return analysis(Histories.from_catalogue(spark, root), **options)
+
+    query.of = analysis
+    return query
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements.
 

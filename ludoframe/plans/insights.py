@@ -2,54 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludoframe import catalog
 from ludoframe.operators.components import connected_components
-from ludoframe.plans.history import bridge_history_from, item_history_from, kind_rows
+from ludoframe.plans.history import Histories, kind_rows, over_histories
 from ludoframe.session import checkpoint_root
 
 
-def _histories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    stage = catalog.item_stage(spark, root)
-    return item_history_from(stage), bridge_history_from(stage)
-
-
 # ---- approximate summaries --------------------------------------------------------------------
 
 
-def approx_distinct_links(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+@over_histories
+def approx_distinct_links(h: Histories, lg_k: int = 14) -> DataFrame:
     """Estimated distinct link ids per date and kind from mergeable HLL sketches.
 
     A sketch of ``2**lg_k`` buckets has a relative standard error near ``1.04 / 2**(lg_k/2)``
     (0.8 % at 14); small sets stay in the sketch's exact list mode. Partial sketches are built
     map-side and merged, so no link id list is shuffled.
     """
-    _, bridge_hist = _histories(spark, root)
-    sketches = bridge_hist.groupBy("date", "kind").agg(F.hll_sketch_agg("link_id", lg_k).alias("_sk"))
+    sketches = h.bridges.groupBy("date", "kind").agg(F.hll_sketch_agg("link_id", lg_k).alias("_sk"))
     return sketches.select("date", "kind", F.hll_sketch_estimate("_sk").alias("approx_links"))
 
 
-def approx_rating_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+@over_histories
+def approx_rating_quantiles(h: Histories, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of average rating per date and type.
 
     ``percentile_approx`` returns a value of the group whose rank error is at most ``n/accuracy``.
     """
-    item_hist, _ = _histories(spark, root)
     q = F.percentile_approx("avg_rating", [0.5, 0.9], accuracy)
-    out = item_hist.where(F.col("avg_rating").isNotNull()).groupBy("date", "type").agg(q.alias("_q"))
+    out = h.items.where(F.col("avg_rating").isNotNull()).groupBy("date", "type").agg(q.alias("_q"))
     return out.select("date", "type", F.col("_q")[0].alias("median_rating"), F.col("_q")[1].alias("p90_rating"))
 
 
-def approx_top_publishers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+@over_histories
+def approx_top_publishers(h: Histories, share: float = 0.01) -> DataFrame:
     """Publishers credited on at least ``share`` of a date's items, with their item counts.
 
     Counts are exact: one aggregation of (date, publisher) rows with map-side partial counts;
     the per-date item totals are one row per date and broadcast.
     """
-    _, bridge_hist = _histories(spark, root)
-    pubs = kind_rows(bridge_hist, "publisher")
+    pubs = kind_rows(h.bridges, "publisher")
     totals = pubs.groupBy("date").agg(F.count_distinct("game_id").alias("_n"))
     counts = pubs.groupBy("date", F.col("link_id").alias("publisher_id")).agg(F.count_distinct("game_id").alias("est_items"))
     heavy = counts.join(F.broadcast(totals), "date").where(F.col("est_items") >= F.lit(share) * F.col("_n"))
@@ -71,11 +65,11 @@ def group_components(memberships: DataFrame, node: str, group: str) -> DataFrame
     return nodes.join(found, F.col(node) == F.col("node"), "left").select(node, F.coalesce("component", node).alias("component_id"))
 
 
-def designer_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def designer_collaboration_components(h: Histories) -> DataFrame:
     """Clusters of designers connected through co-credited items on the latest date."""
-    item_hist, bridge_hist = _histories(spark, root)
-    last = item_hist.select(F.max("date")).scalar()
-    credits = kind_rows(bridge_hist, "designer").where(F.col("date") == last)
+    last = F.lit(h.last_date)
+    credits = kind_rows(h.bridges, "designer").where(F.col("date") == last)
     return group_components(credits.select(F.col("link_id").alias("designer_id"), "game_id"), "designer_id", "game_id")
 
 
@@ -132,16 +126,16 @@ def labelled(features: DataFrame, min_votes: int = 3) -> DataFrame:
     return features.where((F.col("num_complexity_ratings") >= min_votes) & F.col("avg_complexity_rating").isNotNull())
 
 
-def complexity_prediction(spark: SparkSession, root: str, min_votes: int = 3) -> DataFrame:
+@over_histories
+def complexity_prediction(h: Histories, min_votes: int = 3) -> DataFrame:
     """Predicted complexity in [1, 5] for every item on the latest date.
 
     Trained on that date's items with at least ``min_votes`` complexity votes; MLlib trains the
     trees from distributed histograms, so no item data is collected.
     """
-    item_hist, bridge_hist = _histories(spark, root)
-    last = item_hist.select(F.max("date")).first()[0]
+    last = h.last_date
     checkpoint_root(spark)
-    feats = complexity_features(item_hist, bridge_hist, last).checkpoint(eager=True)
+    feats = complexity_features(h.items, h.bridges, last).checkpoint(eager=True)
     model = complexity_model(min_votes).fit(labelled(feats, min_votes))
     scored = model.transform(feats)
     return scored.select("game_id", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("predicted_complexity"))
@@ -199,9 +193,9 @@ def cooccurrence_rank(
     return scores.select(F.col("n").alias(node), F.col("s").alias("score"))
 
 
-def mechanic_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
+@over_histories
+def mechanic_cooccurrence_rank(h: Histories) -> DataFrame:
     """Centrality of each mechanic in the graph of mechanics used together on the latest date."""
-    item_hist, bridge_hist = _histories(spark, root)
-    last = item_hist.select(F.max("date")).scalar()
-    mech = kind_rows(bridge_hist, "mechanic").where(F.col("date") == last)
+    last = F.lit(h.last_date)
+    mech = kind_rows(h.bridges, "mechanic").where(F.col("date") == last)
     return cooccurrence_rank(mech.select(F.col("link_id").alias("mechanic_id"), "game_id"), "mechanic_id", "game_id")

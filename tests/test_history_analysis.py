@@ -22,6 +22,8 @@ CASES = [
     (analysis.rank_change_log, analysis.RANK_CHANGE_LOG_SQL),
     (analysis.daily_rating_totals, analysis.DAILY_RATING_TOTALS_SQL),
     (analysis.expansion_share_by_year, analysis.EXPANSION_SHARE_BY_YEAR_SQL),
+    (analysis.item_profiles, analysis.ITEM_PROFILES_SQL),
+    (analysis.item_validity_history, analysis.ITEM_VALIDITY_HISTORY_SQL),
     (analysis.best_player_count_distribution, analysis.BEST_PLAYER_COUNT_DISTRIBUTION_SQL),
     (analysis.poll_quorum_coverage, analysis.POLL_QUORUM_COVERAGE_SQL),
 ]
