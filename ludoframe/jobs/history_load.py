@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludoframe import catalog
 from ludoframe.plans import history as H
+from ludoframe.plans.audits import history_key_report
 from ludoframe.schemas import BRIDGE_HISTORY, ITEM_SNAPSHOT, POLL_RECOMMENDATIONS, POLL_VOTES
 from ludoframe.session import scratch_path
 from ludoframe.storage.tables import HistoryTable
@@ -87,6 +88,18 @@ def upsert_recommendation_history(spark: SparkSession, root: str) -> DataFrame:
     return load_recommendation_history(spark, catalog.poll_stage(spark, root), scratch_path(spark, "rec-history")).read()
 
 
+def history_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Key check of all nine history tables as they are stored: rows, distinct keys and repeated keys."""
+    base = scratch_path(spark, "checked-histories")
+    stage, polls = catalog.item_stage(spark, root), catalog.poll_stage(spark, root)
+    return history_key_report(
+        load_item_history(spark, stage, f"{base}/items").read(),
+        load_bridge_histories(spark, stage, f"{base}/bridges").read(),
+        load_poll_vote_history(spark, polls, f"{base}/poll_votes").read(),
+        load_recommendation_history(spark, polls, f"{base}/recommendations").read(),
+    )
+
+
 class Interrupted(RuntimeError):
     """A planned stop used to exercise restarts."""
 

@@ -107,10 +107,6 @@ def schema_differences(found: T.StructType, declared: T.StructType = ITEM_STAGE)
     return out
 
 
-class SchemaMismatch(RuntimeError):
-    """Raised when a table's columns differ from the declared or stored schema."""
-
-
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Differences between the item stage as read and its declared schema; none gives no rows."""
     found = catalog.item_stage(spark, root).schema
@@ -141,17 +137,6 @@ def history_key_report(items: DataFrame, bridges: DataFrame, votes: DataFrame, r
     )
 
 
-def history_key_check(spark: SparkSession, root: str) -> DataFrame:
-    """Key check of all nine history tables: rows, distinct keys and repeated keys."""
-    stage, polls = catalog.item_stage(spark, root), catalog.poll_stage(spark, root)
-    return history_key_report(
-        history.item_history_from(stage),
-        history.bridge_history_from(stage),
-        history.poll_vote_history_from(polls),
-        history.recommendation_history_from(polls),
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements.
 

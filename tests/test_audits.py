@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import types as T
 
+from ludoframe.jobs import history_load
 from ludoframe.plans import audits
 from ludoframe.schemas import ITEM_STAGE
 from tests.compare import assert_same
@@ -8,7 +9,7 @@ from tests.compare import assert_same
 CASES = [
     (audits.late_stage_loads, audits.LATE_STAGE_LOADS_SQL),
     (audits.stage_load_audit, audits.STAGE_LOAD_AUDIT_SQL),
-    (audits.history_key_check, audits.HISTORY_KEY_CHECK_SQL),
+    (history_load.history_key_check, audits.HISTORY_KEY_CHECK_SQL),
     (audits.poll_winner_changes, audits.POLL_WINNER_CHANGES_SQL),
 ]
 
@@ -44,3 +45,10 @@ def test_schema_drift_finds_each_kind_of_difference():
 
 def test_schema_drift_is_empty_on_the_stage(spark, sf001):
     assert audits.schema_drift_report(spark, sf001).count() == 0
+
+
+def test_repeated_key_of_a_stored_history_is_reported(spark):
+    # made-up rows: item 2 is stored twice for one date
+    items = spark.createDataFrame([("2024-03-01", 1), ("2024-03-01", 2), ("2024-03-01", 2)], "date string, game_id long")
+    report = audits.key_counts("items", items, ["date", "game_id"]).collect()
+    assert [tuple(r) for r in report] == [("items", 3, 2, 1)]
