@@ -1,4 +1,4 @@
-"""Data-quality checks. A check returns its violating rows or keys and passes when it has none."""
+"""Building blocks of the data-quality reports: many row rules in one aggregation, and labels per id."""
 
 from __future__ import annotations
 
@@ -9,50 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
-def not_negative(df: DataFrame, column: str) -> DataFrame:
-    """Rows below zero; zero and NULL pass."""
-    return df.where(F.col(column) < F.lit(0))
-
-
-def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose value is outside ``values`` (exact); NULL passes."""
-    return df.where(~F.col(column).isin(list(values)))
-
-
-def accepted_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
-    """Rows outside ``[lo, hi]``; NULL passes."""
-    return df.where(~F.col(column).between(lo, hi))
-
-
-def unique(df: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Values held by more than one row (NULL ignored), with ``row_count``."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*within, column)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-    )
-
-
-def unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row; NULLs group together."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-
-
-def relationships(child: DataFrame, parent: DataFrame, key: Sequence[str], not_null_col: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row.
-
-    The parent keys are made distinct map-side before the anti join, so repeated parent rows
-    never reach the shuffle.
-    """
-    parents = parent.select(*key).distinct()
-    return child.where(F.col(not_null_col).isNotNull()).join(parents, list(key), "left_anti")
-
-
 def one_label_per_id(df: DataFrame, id_col: str, label_col: str, within: Sequence[str] = ()) -> DataFrame:
     """Ids carrying more than one distinct label, NULL counting as a label, with ``label_count``."""
     pairs = df.select(*within, id_col, label_col).distinct()

@@ -119,17 +119,6 @@ POLL_RECOMMENDATIONS = T.StructType(
 )
 
 
-def bridge_schema(kind: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("date", T.DateType()),
-            T.StructField("game_id", _L),
-            T.StructField(f"{kind}_id", _L),
-            T.StructField(kind, _S),
-        ]
-    )
-
-
 BRIDGE_HISTORY = T.StructType(
     [
         T.StructField("kind", _S),

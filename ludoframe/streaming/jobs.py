@@ -43,18 +43,23 @@ def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str,
     """
     table = item_history_table(spark, history_path)
     inbox = f"{history_path}/_inbox"
+    stored = T.StructType([*ITEM_STAGE.fields, T.StructField("load", T.LongType())])
 
     def merge_complete(final: bool) -> None:
         if not path_exists(spark, inbox):
             return
-        rows = spark.read.schema(ITEM_STAGE).parquet(inbox)
-        if not final:
-            newest = rows.select(F.max("staged_at")).scalar()
-            rows = rows.where(F.col("staged_at") < newest)
-        table.load(H.item_loads(rows), drop=[H.LOAD])
+        rows = spark.read.schema(stored).parquet(inbox)
+        # One value per load, read from folder names; merged loads are not read again.
+        arrived = {r[0] for r in rows.select("load").distinct().collect()}
+        applied = table.applied_loads()
+        merged = set() if applied is None else {r[0] for r in applied.select(F.unix_micros(H.LOAD)).collect()}
+        due = sorted(arrived - merged - (set() if final else {max(arrived, default=None)}))
+        if due:
+            table.load(H.item_loads(rows.where(F.col("load").isin(due)).drop("load")), drop=[H.LOAD])
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{inbox}/batch={epoch}")
+        by_load = batch.withColumn("load", F.unix_micros("staged_at"))
+        by_load.write.mode("overwrite").partitionBy("load").parquet(f"{inbox}/batch={epoch}")
         merge_complete(final=False)
 
     query = (
@@ -82,7 +87,7 @@ def document_ingest_stream(spark: SparkSession, batches_path: str, stage_root: s
     archive = f"{stage_root}/_raw"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{archive}/batch={epoch}")
+        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{archive}/batch={epoch}")
         dates = sorted(r[0] for r in batch.select("run_date").distinct().collect())
         if not dates:
             return
