@@ -134,7 +134,7 @@ def complexity_prediction(h: Histories, min_votes: int = 3) -> DataFrame:
     trees from distributed histograms, so no item data is collected.
     """
     last = h.last_date
-    checkpoint_root(spark)
+    checkpoint_root(h.items.sparkSession)
     feats = complexity_features(h.items, h.bridges, last).checkpoint(eager=True)
     model = complexity_model(min_votes).fit(labelled(feats, min_votes))
     scored = model.transform(feats)
