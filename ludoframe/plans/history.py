@@ -104,35 +104,54 @@ def _boundary_date(item_stage: DataFrame, pick: Callable, beyond: Callable) -> d
     return None
 
 
-@dataclass(frozen=True)
+@dataclass
 class Histories:
-    """The histories that analyses read: stored tables, or merged on the fly from stage loads.
+    """Stored histories as analyses read them.
 
-    ``first_date`` and ``last_date`` are plain dates, so that filters on them prune partitions of
-    stored tables and reach the stage before its loads are merged.
+    ``first_date`` and ``last_date`` are plain dates, so that filters on them prune partitions.
     """
 
     items: DataFrame
     bridges: DataFrame
     votes: DataFrame
-    item_stage: DataFrame | None = None
 
-    @classmethod
-    def from_catalogue(cls, spark: SparkSession, root: str) -> "Histories":
-        stage = catalog.item_stage(spark, root)
-        return cls(item_history_from(stage), bridge_history_from(stage), poll_vote_history(spark, root), stage)
+    @cached_property
+    def first_date(self) -> dt.date | None:
+        return self.items.agg(F.min("date")).first()[0]
+
+    @cached_property
+    def last_date(self) -> dt.date | None:
+        return self.items.agg(F.max("date")).first()[0]
+
+
+class StageHistories(Histories):
+    """Histories merged on the fly from a catalogue folder's stage loads, each planned when first used.
+
+    Filters on the boundary dates reach the stage before its loads are merged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return item_history(self.spark, self.root)
+
+    @cached_property
+    def bridges(self) -> DataFrame:
+        return bridge_history(self.spark, self.root)
+
+    @cached_property
+    def votes(self) -> DataFrame:
+        return poll_vote_history(self.spark, self.root)
 
     @cached_property
     def first_date(self) -> dt.date | None:
-        if self.item_stage is None:
-            return self.items.agg(F.min("date")).first()[0]
-        return _boundary_date(self.item_stage, F.min, lambda day, date: day > date)
+        return _boundary_date(catalog.item_stage(self.spark, self.root), F.min, lambda day, date: day > date)
 
     @cached_property
     def last_date(self) -> dt.date | None:
-        if self.item_stage is None:
-            return self.items.agg(F.max("date")).first()[0]
-        return _boundary_date(self.item_stage, F.max, lambda day, date: day < date)
+        return _boundary_date(catalog.item_stage(self.spark, self.root), F.max, lambda day, date: day < date)
 
 
 def over_histories(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -144,7 +163,7 @@ def over_histories(analysis: Callable[..., DataFrame]) -> Callable[..., DataFram
 
     @wraps(analysis)
     def query(spark: SparkSession, root: str, **options) -> DataFrame:
-        return analysis(Histories.from_catalogue(spark, root), **options)
+        return analysis(StageHistories(spark, root), **options)
 
     query.of = analysis
     return query

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from ludoframe import catalog
 from ludoframe.jobs import analysis_tables, backfill, daily_models
 from ludoframe.plans import analysis, daily, history, ingest
-from ludoframe.plans.history import Histories
+from ludoframe.plans.history import Histories, StageHistories
 from ludoframe.session import scratch_path
 from tests.compare import rows_of
 
@@ -20,7 +20,7 @@ def test_analyses_of_stored_histories_equal_those_of_the_stage(spark, sf0001):
 
 
 def test_refresh_replaces_tables_even_with_nothing(spark, sf0001):
-    full = Histories.from_catalogue(spark, sf0001)
+    full = StageHistories(spark, sf0001)
     path = scratch_path(spark, "t-analyses")
     analysis_tables.refresh(spark, full, path)
     empty = Histories(full.items.limit(0), full.bridges.limit(0), full.votes.limit(0))
