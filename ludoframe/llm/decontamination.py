@@ -121,8 +121,12 @@ class BenchmarkMatcher:
         runs = words.runs(self.run)
         at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
         flags = (self.known[at] == runs) & _whole_runs(words, self.run)
-        edges = np.flatnonzero(np.diff(np.r_[False, flags, False]))
-        for start, end in zip(edges[::2].tolist(), (edges[1::2] + self.run - 1).tolist()):
+        # A stretch also ends where a new text begins: runs of a single word never leave their text.
+        parted = np.zeros(len(flags) + 1, bool)
+        parted[words.first[words.first <= len(flags)]] = True
+        starts = flags & (parted[:-1] | ~np.r_[False, flags[:-1]])
+        ends = flags & (parted[1:] | ~np.r_[flags[1:], False])
+        for start, end in zip(np.flatnonzero(starts).tolist(), (np.flatnonzero(ends) + self.run).tolist()):
             if end - start >= self.automaton.sizes[0]:
                 yield start, end
 

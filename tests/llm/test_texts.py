@@ -61,11 +61,12 @@ def test_near_duplicates_of_no_rows_and_rows_without_id(spark):
     assert {tuple(r) for r in rows} == {(None, 2, None), (3, 2, 3)}
 
 
-def test_benchmark_words_equal_window_search(spark, odd_docs):
-    items = [(1, " ".join(WORDS[5:30])), (2, "W7 w8!"), (3, None), (None, "w1 w2"), (4, "..."), (10, " ".join(WORDS[10:25]))]
+@pytest.mark.parametrize("single", [[], [(11, "One"), (12, "w399"), (13, "w0")]])
+def test_benchmark_words_equal_window_search(spark, single):
+    items = [(1, " ".join(WORDS[5:30])), (2, "W7 w8!"), (3, None), (None, "w1 w2"), (4, "..."), (10, " ".join(WORDS[10:25])), *single]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    texts = [*ODD_TEXTS, "so " + " ".join(WORDS[12:24]).upper() + ", and w7 w8 again", " ".join(WORDS[12:20])]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = [*ODD_TEXTS, "so " + " ".join(WORDS[12:24]).upper() + ", and w7 w8 again", " ".join(WORDS[12:20]), "w7", "w8 one", "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)  # neighbours share a block
     match = F.col("benchmark_match")
     got = {r[0]: tuple(r)[1:] for r in match_benchmark(docs, benchmark).select("doc_id", match["n_words"], n_hit(match), match["items"]).collect()}
     split = lambda t: re.findall("[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
