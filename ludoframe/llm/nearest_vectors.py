@@ -1,6 +1,7 @@
 """Approximate nearest neighbours: inverted lists, scanned dimension by dimension with early abandoning.
 
-Vectors are dealt into lists by their nearest centre. A query scans the lists nearest to it. There,
+Vectors are dealt into lists by their nearest centre. A query scans the lists nearest to it, and more
+of them where they are short, so that it never runs out of candidates. There,
 vectors are rotated at random, so that the first columns of a difference estimate its whole length:
 after each block of columns a hypothesis test drops the candidates whose partial distance is already
 too large for the ten nearest so far. Survivors are ranked by their exact distance.
@@ -26,6 +27,9 @@ SAMPLE_ROWS, PER_LIST, MOST_LISTS = 20_000, 500, 4_096
 #: Share of the true neighbours that the scanned lists should hold, judged on this many sampled queries.
 RECALL, TRIALS = 0.96, 300
 
+#: Candidates that the lists scanned for a query hold for each neighbour wanted, at least.
+ENOUGH = 20
+
 #: Vectors and queries that one task scans at a time.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
@@ -77,10 +81,11 @@ def scan(query: np.ndarray, own: int, turned_query: np.ndarray, ids: np.ndarray,
 
     The ``k``-th distance among the first vectors starts as the limit. With ``d`` of ``D`` columns
     seen, a candidate goes when its partial square, scaled to all columns, exceeds the limit's by more
-    than chance explains. ``own`` is the query's id, which is no candidate.
+    than chance explains. ``own`` is the query's id, which is no candidate. Where differences share a
+    direction, chance explains little and the test may leave fewer than ``k``; then all are ranked.
     """
     columns = vectors.shape[1]
-    left = np.flatnonzero(ids != own)
+    left = candidates = np.flatnonzero(ids != own)
     head = ((vectors[left[: 8 * k]] - query) ** 2).sum(axis=1)
     limit = np.partition(head, k - 1)[k - 1] if len(head) >= k else np.inf
     partial, seen = np.zeros(len(left)), 0
@@ -91,6 +96,8 @@ def scan(query: np.ndarray, own: int, turned_query: np.ndarray, ids: np.ndarray,
         slack = (1 + SLACK / np.sqrt(seen)) ** 2 if seen < columns else 1 + 1e-9
         kept = partial * (columns / seen) <= limit * slack + 1e-12
         left, partial = left[kept], partial[kept]
+    if len(left) < k:
+        left = candidates
     exact = np.sqrt(((vectors[left] - query) ** 2).sum(axis=1))
     order = np.lexsort((ids[left], exact))[:k]
     return ids[left][order], exact[order]
@@ -106,13 +113,29 @@ def _usable(batch_vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.nd
     return rows[good], vectors[good]
 
 
-def _dealt(centres: np.ndarray, probed: int):
+def _dealt(centres: np.ndarray, probed: int, held: np.ndarray | None = None, enough: int = 0):
+    """Adds the ``probed`` nearest lists to each vector, and the next ones until they hold ``enough``.
+
+    ``held`` is the number of candidates in each list.
+    """
+
+    def nearest(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of all vectors one after another, and how many each vector has."""
+        if held is None:
+            order = nearest_lists(vectors, centres, probed)
+            return order.ravel(), np.full(len(vectors), order.shape[1])
+        order = nearest_lists(vectors, centres, len(centres))
+        short = (np.cumsum(held[order], axis=1) < enough).sum(axis=1)
+        counts = np.clip(short + 1, probed, len(centres))
+        return order[np.arange(len(centres)) < counts[:, None]], counts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, vectors = _usable(batch.column(1), centres.shape[1])
-            lists = np.concatenate([nearest_lists(vectors[i : i + 1024], centres, probed) for i in range(0, len(vectors), 1024)] or [np.zeros((0, probed), int)])
-            offsets = pa.array(np.arange(len(rows) + 1) * lists.shape[1], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.ListArray.from_arrays(offsets, pa.array(lists.ravel()))], ["id", "vector", "lists"])
+            parts = [nearest(vectors[i : i + 1024]) for i in range(0, len(vectors), 1024)] or [(np.zeros(0, int), np.zeros(0, int))]
+            lists, counts = (np.concatenate(x) for x in zip(*parts))
+            offsets = pa.array(np.r_[0, np.cumsum(counts)], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.ListArray.from_arrays(offsets, pa.array(lists))], ["id", "vector", "lists"])
 
     return run
 
@@ -121,6 +144,8 @@ def _scan_block(k: int, turn: np.ndarray):
     def run(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(block):
+            if block["id"].duplicated().any():  # a repeated row must not take the place of another neighbour
+                block = block[~block.assign(vector=[np.asarray(v).tobytes() for v in block["vector"]]).duplicated(["id", "vector"])]
             ids, vectors = block["id"].to_numpy(np.int64), np.stack(block["vector"].to_list()).astype(float)
             turned = vectors @ turn
             turned = [np.ascontiguousarray(turned[:, i : i + COLUMNS]) for i in range(0, turned.shape[1], COLUMNS)]
@@ -143,7 +168,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     id and a vector one counts.
 
     The centres are fitted on up to ``SAMPLE_ROWS`` vectors, chosen by a hash of the id; every vector
-    is indexed. Long lists and many queries are dealt into blocks of bounded size.
+    is indexed. A query gets fewer than ``k`` rows only if there are fewer candidates. Long lists and
+    many queries are dealt into blocks of bounded size.
     """
     spark = vectors.sparkSession
     work = WorkTables(spark, "nearest")
@@ -164,7 +190,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     schema = f"id long, vector {kind}, lists array<long>"
     indexed = rows.select("id", "vector").mapInArrow(_dealt(centres, 1), schema).select("id", "vector", F.get("lists", F.lit(0)).alias("list"))
     indexed = work.write(indexed, "lists")
-    asked = rows.where("query").select("id", "vector").mapInArrow(_dealt(centres, probed), schema).select("id", "vector", F.explode("lists").alias("list"))
+    held = np.zeros(len(centres), int)
+    for row in indexed.groupBy("list").agg(F.count_distinct("id").alias("n")).collect():  # one row per list
+        held[row["list"]] = row["n"]
+    # One more than wanted, because a query's own row is no candidate.
+    asked = rows.where("query").select("id", "vector").mapInArrow(_dealt(centres, probed, held, ENOUGH * k + 1), schema).select("id", "vector", F.explode("lists").alias("list"))
     asked = work.write(asked.dropDuplicates(["id", "list"]), "queries")
 
     blocks = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))

@@ -64,3 +64,20 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
     assert hits >= 0.9 * 150 and [r.vec_id for r in found if r.query_id == 0] == list(range(10, 20))
     few = frame.where("vec_id < 4")
     assert nearest_vectors(few, F.col("vec_id") == 0).count() == 3 and nearest_vectors(few.where("false"), F.lit(True)).count() == 0
+
+
+def test_queries_in_small_clusters_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    x = 0.1 * rng.normal(size=(2000, 16)) + 20 * rng.normal(size=(2, 16))[np.arange(2000) % 2]
+    x[:3] += 1e5  # three vectors far from the rest
+    x[3] -= 1e5  # and one alone
+    x[6] = x[4] + 0.001
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(4, x[4].tolist())] * 12
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("vec_id") < 8).collect()
+    for q in range(8):
+        own = sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])
+        assert [r["rank"] for r in own] == list(range(1, 11)) and len({r.vec_id for r in own} - {q}) == 10
+        assert all(r.score == pytest.approx(np.linalg.norm(x[r.vec_id] - x[q])) for r in own)
+        if q < 3:
+            assert {r.vec_id for r in own[:2]} == {0, 1, 2} - {q}
