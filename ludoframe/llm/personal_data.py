@@ -3,8 +3,8 @@
 Four patterns with checks (address ranges, Luhn digits, digit counts) find what is certain. High-recall
 generators propose further, overlapping spans: addresses with spelled-out signs, and digit groups in
 other layouts. Trees judge these by format and context. They are fitted on the corpus itself: certain
-spans rewritten into such layouts are the examples to find, candidates of the original text that are
-no certain span are those to leave.
+spans rewritten into such layouts are the examples to find, candidates with evidence against them, such
+as dates and order numbers, are those to leave. All others may be either and teach the trees nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +31,12 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 SPELLED = r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}){1,8}"
 GROUPS = r"(?<![0-9A-Za-z.])[(]?[0-9]{1,19}(?:[ ()./-]{1,3}[0-9]{1,19}){0,8}(?![0-9A-Za-z])"
 
+#: Evidence that digits are no personal data: a date, the layout of an IP whose parts are too large, and
+#: words before them that announce another kind of number.
+DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-/.])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])|(?:0?[1-9]|[12][0-9]|3[01])([-/.])(?:0?[1-9]|1[0-2])\2(?:19|20)[0-9]{2})(?![0-9])"
+QUAD = r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
+OTHER_NUMBER = r"\b(?:order|invoice|ticket|tracking|serial|reference|ref|isbn|issn|ean|sku|version|build|batch|part|item|article|case|patent)s?(?:[ .:#-]*(?:no|nr|number|id|code|is))?[^0-9a-z]*$"
+
 #: Candidates that the trees are fitted on, at most, of either label.
 SAMPLE_ROWS = 10_000
 CONTEXT = 24
@@ -85,9 +91,25 @@ def _candidates(text: Column) -> Column:
     return F.concat(spelled, F.when(text.rlike("[0-9](?:[ ()./-]{0,3}[0-9]){8}"), groups).otherwise(none))
 
 
+def _before(text: Column, span: Column) -> Column:
+    return F.lower(F.substr(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT))))
+
+
+def _refuted(text: Column, span: Column) -> Column:
+    """Whether there is evidence that a candidate is no personal data.
+
+    An address must end in a name of letters. Digits are refuted by what ``DATE``, ``QUAD`` and
+    ``OTHER_NUMBER`` describe, and when they are too many for a phone and fail a card's check.
+    """
+    match, digits = span["match"], _digits(span["match"])
+    neither = (F.length(digits) > 15) & ~F.call_function("luhn_check", digits)
+    number = neither | match.rlike(DATE) | match.rlike(QUAD) | _before(text, span).rlike(OTHER_NUMBER)
+    return F.when(span["kind"] == "email", ~match.rlike("[A-Za-z]{2}-*$")).otherwise(number)
+
+
 def _features(text: Column, span: Column) -> list[Column]:
     match, digits = span["match"], _digits(span["match"])
-    before = F.lower(F.substr(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT))))
+    before = _before(text, span)
     after = F.substr(text, span["end"] + 1, F.lit(1))
     groups = F.split(match, "[^0-9]+")
     tests = [
@@ -108,7 +130,7 @@ def _features(text: Column, span: Column) -> list[Column]:
 
 
 def _judged(text: Column) -> Column:
-    """Candidates with their features as an array ``x``, leaving out those that overlap a certain span."""
+    """Candidates with ``refuted`` and their features ``x``, leaving out those that overlap a certain span."""
 
     def apart(found: Column) -> Column:
         return F.filter(found["candidates"], lambda s: ~F.exists(found["certain"], lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
@@ -116,7 +138,7 @@ def _judged(text: Column) -> Column:
     # Both lists are evaluated once, as the only element of an array, and not for every candidate.
     found = F.array(F.struct(certain_spans(text).alias("certain"), _candidates(text).alias("candidates")))
     kept = F.flatten(F.transform(found, apart))
-    return F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), F.array(*_features(text, s)).alias("x")))
+    return F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), _refuted(text, s).alias("refuted"), F.array(*_features(text, s)).alias("x")))
 
 
 def _rewritten(text: Column) -> Column:
@@ -129,14 +151,14 @@ def fit_candidate_trees(docs: DataFrame, text_col: str = "text", rows: int = SAM
     """An SQL expression for the log-odds over features ``x``, and the least log-odds to accept.
 
     The threshold is the smallest, from even odds on, at which 99 % of the accepted half of the sample that did not train
-    the trees are right; without such a threshold nothing is accepted.
+    the trees are right; without such a threshold, or without examples of both kinds, nothing is accepted.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     personal = docs.select(text.alias("t")).where(r"t RLIKE '@|[0-9]'")
-    left = personal.select(F.explode(_judged(F.col("t"))["x"]).alias("x"), F.lit(0).alias("y"))
+    left = personal.select(F.explode(_judged(F.col("t"))).alias("s")).where("s.refuted").select("s.x", F.lit(0).alias("y"))
     texts = personal.where(F.exists(certain_spans(F.col("t")), lambda s: s["kind"].isin("email", "phone"))).select("t", _rewritten(F.col("t")).alias("r"))
     both = texts.select(_judged(F.col("r")).alias("new"), _judged(F.col("t"))["match"].alias("old"))
-    found = both.select(F.explode("new").alias("s"), "old").where(~F.array_contains("old", F.col("s.match"))).select("s.x", F.lit(1).alias("y"))
+    found = both.select(F.explode("new").alias("s"), "old").where(~F.array_contains("old", F.col("s.match")) & ~F.col("s.refuted")).select("s.x", F.lit(1).alias("y"))
     parts = [df.orderBy(F.xxhash64(F.to_json(F.struct("x")))).limit(rows).collect() for df in (left, found)]
     sample = [row for part in parts for row in part]
     x = np.array([row["x"] for row in sample]) if sample else np.zeros((0, 1))
@@ -147,14 +169,14 @@ def fit_candidate_trees(docs: DataFrame, text_col: str = "text", rows: int = SAM
     order = np.argsort(-odds)
     right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
     good = np.flatnonzero(right >= 0.99)
-    return trees.sql([f"c.x[{j}]" for j in range(x.shape[1])]), max(0.0, float(odds[order][good[-1]])) if len(good) and truth.any() else float("inf")
+    return trees.sql([f"c.x[{j}]" for j in range(x.shape[1])]), max(0.0, float(odds[order][good[-1]])) if len(good) and 0 < y.mean() < 1 else float("inf")
 
 
 def with_personal_spans(docs: DataFrame, text_col: str = "text", spans_col: str = "personal_spans", model: tuple[str, float] | None = None) -> DataFrame:
     """``docs`` with an array of ``kind``, ``start``, ``end`` and ``certain``, ordered by start, then kind.
 
     Offsets are code points with an exclusive end. Certain spans always stay; candidates join them
-    when the trees accept them. ``model`` comes from ``fit_candidate_trees`` and is fitted on ``docs``
+    when nothing refutes them and the trees accept them. ``model`` comes from ``fit_candidate_trees`` and is fitted on ``docs``
     when not given. NULL and empty texts have no spans. No row moves.
     """
     trees, threshold = model or fit_candidate_trees(docs, text_col)
@@ -168,7 +190,7 @@ def with_personal_spans(docs: DataFrame, text_col: str = "text", spans_col: str
     spans = F.transform(certain_spans(text), lambda s: placed(s, True))
     if threshold < float("inf"):
         docs = docs.withColumn("_candidates", F.when(text.rlike("@|at[)\\]]|[0-9]"), _judged(text)))
-        accepted = F.coalesce(F.expr(f"filter(_candidates, c -> {trees} >= {threshold}D)"), F.array().cast("array<struct<kind:string,start:int,end:int,match:string,x:array<double>>>"))
+        accepted = F.coalesce(F.expr(f"filter(_candidates, c -> NOT c.refuted AND {trees} >= {threshold}D)"), F.array().cast("array<struct<kind:string,start:int,end:int,match:string,refuted:boolean,x:array<double>>>"))
         spans = F.concat(spans, F.transform(accepted, lambda s: placed(s, False)))
     found = docs.withColumn(spans_col, F.sort_array(spans)).drop("_candidates")
     return found.withColumn(spans_col, F.transform(spans_col, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["certain"].alias("certain"))))

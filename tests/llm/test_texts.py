@@ -105,6 +105,24 @@ def test_certain_spans_equal_plain_patterns(spark):
     assert clean[len(ODD_TEXTS)].startswith("<EMAIL>") and clean[0] is None and clean[3] == "one"
 
 
+def test_unmarked_phones_and_spelled_addresses_are_found_where_they_are_common(spark):
+    # Made-up contact data; a third of the texts has it in marked form, a third unmarked, and a third other numbers.
+    texts, secrets = [], {}
+    for i in range(600):
+        phone, name = f"1 ({200 + i}) 555-{1000 + 7 * i}", f"ann{i}"
+        if i % 3 == 0:
+            texts.append(f"Ask us +{phone} or {name}@mail.org today")
+        elif i % 3 == 1:
+            secrets[i] = "Ask us <PHONE> or <EMAIL> today"
+            texts.append(f"Ask us {phone} or {name} (at) mail (dot) org today")
+        else:
+            texts.append(f"Order no. {10**9 + 7919 * i} of 2024-03-{10 + i % 20} 10 for 5 @ 3.{10 + i % 80} or 300.1.2.{100 + i}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r[0]: r[1] for r in with_personal_spans(docs).select("doc_id", redact(F.col("text"), F.col("personal_spans"))).collect()}
+    assert {i: clean[i] for i in secrets} == secrets
+    assert all(clean[i] == texts[i] for i in range(2, 600, 3))
+
+
 def test_url_rules_choose_the_longest_fit(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/", "block"), ("b.net", "/x", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://WWW.A.net/en/1?q", "http://a.net/de", "ftp://b.net/xyz#t", "http://xb.net", "http://org/", None, "net/", "http://a.net/en/", "http://a.net/en/"]
