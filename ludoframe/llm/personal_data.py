@@ -19,9 +19,9 @@ from ludoframe.llm.boosting import fit_boosted_trees
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = "A-Za-z0-9._%+-"
-#: Written so that a failed attempt is not repeated inside the same run of characters. A domain may
-#: have up to 1000 labels, which bounds the depth of the pattern's recursion.
-EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){{1,1000}}"
+#: Written so that a failed attempt is not repeated inside the same run of characters, and without
+#: recursion, so that a domain may have any number of labels.
+EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 #: Applied to text in which every space or hyphen without a digit after it is blanked out.
 CARD = r"[0-9][0-9 -]*+"

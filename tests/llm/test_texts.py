@@ -87,7 +87,7 @@ def test_benchmark_words_equal_window_search(spark, single):
 
 def test_certain_spans_equal_plain_patterns(spark):
     # Made-up contact data, valid and broken.
-    texts = [*ODD_TEXTS, "a.b@c.de_x@y.com, +1 (980) 555-6268 and 1.2.3.4.5.6.7.300", "4111 1111 1111 1111 4111-1111-1111-1112", "é 10.0.0.1 é x@y x@y.z.", "9" * 5000, "1 2 " * 3000]
+    texts = [*ODD_TEXTS, "a.b@c.de_x@y.com, +1 (980) 555-6268 and 1.2.3.4.5.6.7.300", "4111 1111 1111 1111 4111-1111-1111-1112", "é 10.0.0.1 é x@y x@y.z.", "9" * 5000, "1 2 " * 3000, "a@b" + ".c" * 20_000]
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
 
     def valid(kind, match):
