@@ -2,7 +2,8 @@
 
 Each word and each tag has a weight, learnt from the pages that mark their article themselves; words
 count for a stretch and tags against it. One linear scan finds the best stretch. Elements that are
-never part of an article, such as menus and forms, are left out of it by name, role or class.
+never part of an article, such as menus and forms, are left out of it by name, role or class; they
+neither end nor extend a stretch.
 """
 
 from __future__ import annotations
@@ -82,10 +83,10 @@ class Page:
         if name == "br":
             self.blocks[-1].append(" ")
         if close:
+            self._add((f"/{name}", 0, 0))
             names = [n for n, _ in self.stack]
             if name in names:
                 del self.stack[len(names) - 1 - names[::-1].index(name) :]
-            self._add((f"/{name}", 0, 0))
             return
         if name not in INLINE:  # a new block ends an open paragraph
             names = [n for n, _ in self.stack]
@@ -107,7 +108,7 @@ class Page:
             if kind.lstrip("/") in ARTICLE and not words:
                 continue
             weight = weights.get((kind, words > 0), 0.5 if words else -0.5)
-            total += -abs(weight) * words if self.outside[i] and words else weight * max(words, 1)
+            total += 0 if self.outside[i] else weight * max(words, 1)
             if total <= 0:
                 total, first = 0.0, i + 1
             elif total > best:

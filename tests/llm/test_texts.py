@@ -177,3 +177,12 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     text = "A & B\n\nFirst long paragraph of many words here.\n\nSecond paragraph é with more words."
     assert got == {1: text, 2: text, 3: "", 4: "", 5: "<p", 6: ""}
     assert hashlib.sha256(got[1].encode()).hexdigest() == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_main_text_goes_on_after_a_long_link_list(spark):
+    links = "".join(f"<li><a href=/{i}>Another story number {i}</a></li>" for i in range(60))
+    body = "<p>A short lead.</p>{}<p>" + "The body has many more words. " * 20 + "</p>"
+    pages = [(i, f"<body><nav>Home</nav><{tag}>{body.format(box)}</{tag}><footer>me</footer>") for i, (tag, box) in enumerate([("article", f"<div class=related><ul>{links}</ul></div>"), ("div", f"<aside>{links}</aside>"), ("article", "")])]
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    got = {r.text for r in extract_main_text(frame, learn_weights(frame)).collect()}
+    assert got == {"A short lead.\n\n" + " ".join(["The body has many more words."] * 20)}
