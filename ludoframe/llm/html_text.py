@@ -41,6 +41,9 @@ OUTSIDE_MARKS = set(
 )
 ARTICLE = {"article", "main"}
 
+#: Marks of readers' own texts, which may well be longer than the article.
+READERS = {"comment", "comments", "reply", "replies"}
+
 
 class Page:
     """A page as blocks of text and the tags between them.
@@ -51,10 +54,13 @@ class Page:
 
     def __init__(self, source: str):
         self.tokens: list[tuple[str, int, int]] = []
-        self.outside: list[bool] = []
         self.article: list[bool] = []
         self.blocks: list[list[str]] = [[]]
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[tuple[str, int]] = []
+        # Elements by number, the page itself first: parent, name, whether it is marked as no article
+        # text, and whether that mark may be wrong because the element wraps the whole content.
+        self.elements: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
+        self.places: list[int] = []
         at = 0
         for m in _TOKEN.finditer(source):
             self._text(source[at : m.start()])
@@ -62,10 +68,45 @@ class Page:
             if m["name"]:
                 self._tag(m["name"].lower(), bool(m["close"]), m["rest"])
         self._text(source[at:])
+        outside = self._excluded()
+        self.outside = [outside[n] for n in self.places]
+
+    def _excluded(self) -> list[bool]:
+        """Which elements stand outside of any article.
+
+        An element is excluded with all it holds. But a wrapper's mark is ignored when the wrapper holds
+        more than two thirds of the page's words, and an article or main element that holds more words
+        than all that is not excluded is not excluded with its wrappers. Words of links, and of elements
+        that are never wrappers, do not count.
+        """
+        own = [0] * len(self.elements)
+        for (kind, words, _), n in zip(self.tokens, self.places):
+            if not kind.endswith("/a"):
+                own[n] += words
+        marked = [out for _, _, out, _ in self.elements]
+        if not any(marked):
+            return marked
+        all_words, held = own.copy(), own
+        for n in range(len(own) - 1, 0, -1):
+            parent, _, _, wraps = self.elements[n]
+            if wraps or not marked[n]:
+                all_words[parent] += all_words[n]
+        for n in range(len(own) - 1, 0, -1):
+            parent, _, _, wraps = self.elements[n]
+            if wraps and 3 * held[n] > 2 * all_words[0]:
+                marked[n] = False
+            if not marked[n]:
+                held[parent] += held[n]
+        articles = {n: held[n] for n, (_, name, _, _) in enumerate(self.elements) if name in ARTICLE}
+        least = max(held[0] + 1, max(articles.values(), default=0) / 2)
+        excluded = [False]
+        for n in range(1, len(own)):
+            excluded.append(articles.get(n, 0) < least and (marked[n] or excluded[self.elements[n][0]]))
+        return excluded
 
     def _add(self, token: tuple[str, int, int]) -> None:
         self.tokens.append(token)
-        self.outside.append(any(out for _, out in self.stack))
+        self.places.append(self.stack[-1][1] if self.stack else 0)
         self.article.append(any(name in ARTICLE for name, _ in self.stack))
 
     def _text(self, raw: str) -> None:
@@ -96,7 +137,10 @@ class Page:
         if name not in EMPTY and not rest.endswith("/"):
             marks = {w for groups in _MARKS.findall(rest) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
             page_head = name == "header" and not any(n in ARTICLE for n, _ in self.stack)
-            self.stack.append((name, name not in ARTICLE | {"html", "body"} and (name in OUTSIDE or page_head or bool(marks & OUTSIDE_MARKS))))
+            out = name not in ARTICLE | {"html", "body"} and (name in OUTSIDE or page_head or bool(marks & OUTSIDE_MARKS))
+            wraps = out and name not in OUTSIDE - {"form"} and not page_head and not marks & READERS
+            self.elements.append((self.stack[-1][1] if self.stack else 0, name, out, wraps))
+            self.stack.append((name, len(self.elements) - 1))
         self._add((name, 0, 0))
 
     def main_text(self, weights: dict[tuple[str, bool], float]) -> str:

@@ -186,3 +186,19 @@ def test_main_text_goes_on_after_a_long_link_list(spark):
     frame = spark.createDataFrame(pages, "page_id long, html string")
     got = {r.text for r in extract_main_text(frame, learn_weights(frame)).collect()}
     assert got == {"A short lead.\n\n" + " ".join(["The body has many more words."] * 20)}
+
+
+def test_main_text_is_found_inside_marked_wrappers(spark):
+    body = "<p>" + "The body has many words. " * 20 + "</p>"
+    comments = "<div id=comments>" + "<article class=comment><p>Nice post!</p></article>" * 5 + "</div>"
+    wrapped = [
+        f"<div class='content with-sidebar'><article>{body}</article>{comments}</div>",
+        f"<div class='content with-sidebar'><div>{body}</div><div class=sidebar>More</div></div>",
+        f"<form action=/><div>{body}</div><select><option>{'One ' * 300}</select></form>",
+        f"<div class='post comments-open'><article>{body}</article></div>",
+        f"<div>{body}</div><div id=comments>{'<p>I wrote far more than that.</p>' * 90}</div>",
+    ]
+    pages = [(i, f"<body><nav>{'<a href=/>Home</a>' * 200}</nav>{page}<footer>me</footer>") for i, page in enumerate(wrapped)]
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    got = {r.page_id: r.text for r in extract_main_text(frame, learn_weights(frame)).collect()}
+    assert got == dict.fromkeys(range(len(pages)), " ".join(["The body has many words."] * 20))
