@@ -22,16 +22,31 @@ from ludoframe.operators.quality import union_all
 from ludoframe.operators.snapshot import item_snapshot
 from ludoframe.plans.checks import DailyModels, failing_items, suite_failures
 from ludoframe.preset import LINK_KINDS
-from ludoframe.session import scratch_path
+from ludoframe.session import path_exists, scratch_path
 from ludoframe.sources.stage import current_rows
+from ludoframe.storage.tables import list_dirs
 
 LOAD = "staged_at"
 
 
-def _stored(spark: SparkSession, df: DataFrame, path: str, *parts: str) -> DataFrame:
-    """Replace the partitions that ``df`` has rows for, and read the stored rows of the same dates."""
+def _empty(df: DataFrame, path: str, days: set[str], parts: Sequence[str]) -> None:
+    """Leave no rows of ``days`` in the table of ``df`` at ``path``, whose last partition column is the date."""
+    for folder in list_dirs(df.sparkSession, path):
+        column, _, value = folder.partition("=")
+        if column == parts[0] and len(parts) > 1:
+            _empty(df.drop(column), f"{path}/{folder}", days, parts[1:])
+        elif column == parts[0] and value[:10] in days:
+            df.sparkSession.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _stored(spark: SparkSession, df: DataFrame, path: str, days: set[str], *parts: str) -> DataFrame:
+    """Make the partitions of ``days`` hold exactly the rows of ``df``, and read the table.
+
+    A date without rows in ``df`` ends up empty, so nothing of an earlier run of that date remains.
+    """
+    _empty(df, path, days, parts)
     df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-    return spark.read.parquet(path).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, base: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
@@ -46,17 +61,21 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     """
     chosen = None if run_dates is None else F.to_date("date").isin(list(run_dates))
     items, polls = (current_rows(s if chosen is None else s.where(chosen)) for s in (item_stage, poll_stage))
-    votes = _stored(spark, poll_votes(polls, keep=[LOAD]), f"{base}/daily/poll_votes", "date")
+    days = {day.isoformat()[:10] for day in run_dates or ()}
+    if run_dates is None and path_exists(spark, f"{base}/daily"):
+        staged = items.select(F.to_date("date").alias("day")).union(polls.select(F.to_date("date").alias("day")))
+        days = {str(row["day"]) for row in staged.distinct().collect()}
+    votes = _stored(spark, poll_votes(polls, keep=[LOAD]), f"{base}/daily/poll_votes", days, "date")
     models = DailyModels(
-        _stored(spark, item_snapshot(items, keep=[LOAD]), f"{base}/daily/item_snapshot", "date"),
-        _stored(spark, bridges_long(items, keep=[LOAD]), f"{base}/daily/bridges", "kind", "date"),
+        _stored(spark, item_snapshot(items, keep=[LOAD]), f"{base}/daily/item_snapshot", days, "date"),
+        _stored(spark, bridges_long(items, keep=[LOAD]), f"{base}/daily/bridges", days, "kind", "date"),
         votes,
-        _stored(spark, poll_recommendations(votes, keep=[LOAD]), f"{base}/daily/poll_recommendations", "date"),
+        _stored(spark, poll_recommendations(votes, keep=[LOAD]), f"{base}/daily/poll_recommendations", days, "date"),
     )
     calendar_days(spark).write.mode("overwrite").parquet(f"{base}/daily/calendar")
     if chosen is not None:
         models = DailyModels(*(df.where(chosen) for df in (models.items, models.bridges, models.votes, models.recommendations)))
-    failed = _stored(spark, failing_items(models), f"{base}/daily/held", "date")
+    failed = _stored(spark, failing_items(models), f"{base}/daily/held", days, "date")
     held = (failed if chosen is None else failed.where(chosen)).select(F.col("date").alias("_date"), F.col("game_id").alias("_game")).distinct()
 
     def marked(df: DataFrame) -> DataFrame:

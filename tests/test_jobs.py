@@ -40,3 +40,20 @@ def test_failing_items_are_held_back_and_all_others_merged(spark, sf0001):
     again = D.transform(spark, faulty, polls, base, run_dates=days).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report))
     assert _sorted(J.item_history_table(spark, f"{base}/history/items").read()) == _sorted(table)
+
+
+def test_corrected_load_releases_items_held_back_before(spark, sf0001):
+    stage, polls = catalog.item_stage(spark, sf0001), catalog.poll_stage(spark, sf0001)
+    day = stage.agg(F.min(F.to_date("date"))).first()[0]
+    failing = failing_items(DailyModels.from_stage(stage, polls)).select("game_id").distinct()
+    clean, clean_polls = (s.where(F.to_date("date") == day).join(failing, "game_id", "left_anti").select(s.columns) for s in (stage, polls))
+    one = clean.agg(F.min("game_id")).first()[0]
+    # Planted fault: one item has a negative number of owners until the date is loaded again.
+    faulty = clean.withColumn("num_own", F.when(F.col("game_id") == one, F.lit(-5)).otherwise(F.col("num_own")).cast("long"))
+    later = F.col("staged_at") + F.expr("INTERVAL 1 HOUR")
+    base = scratch_path(spark, "t-daily")
+    held = [sum(r.held_rows for r in D.transform(spark, s, clean_polls, base, run_dates=dates).collect()) for s, dates in ((faulty, [day]), (clean.withColumn("staged_at", later), None))]
+    assert held[0] > 0 and held[1] == 0
+    assert J.item_history_table(spark, f"{base}/history/items").read().where(F.col("game_id") == one).count() == 1
+    fresh = D.transform(spark, clean, clean_polls, scratch_path(spark, "t-daily"), run_dates=[day]).collect()
+    assert sum(r.held_rows for r in fresh) == 0 < sum(r.merged_rows for r in fresh)
