@@ -1,0 +1,28 @@
+"""Places of rows within their groups, for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ludoframe.session import WorkTables
+
+
+def numbered(work: WorkTables, rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``place``, from 0 on, in their group and ``of``, the group's size.
+
+    ``order`` starts with the columns of ``group``; NULL comes first, and NULLs form a group. One sort
+    by ranges spreads a large group over many tasks. Where each task's share of a group begins
+    follows from one count per task and group, so no task has to see a whole group.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    table = work.write(ranged.withColumn("row", F.monotonically_increasing_id()), "ordered")
+    task, key = F.shiftright("row", 33), F.struct(F.lit(0), *group)
+    shares = table.groupBy(key.alias("in_group"), task.alias("task")).agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy("in_group")
+    before = F.sum("rows").over(whole.orderBy("task")) - F.col("rows")
+    shares = shares.select("in_group", "task", (before - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("of"))
+    placed = table.join(shares, (key == F.col("in_group")) & (task == F.col("task")))
+    return placed.select(*rows.columns, (F.col("row") + F.col("shift")).alias("place"), "of")
