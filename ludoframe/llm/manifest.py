@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe.llm.numbering import numbered
+from ludoframe.operators.quality import union_all
 from ludoframe.session import WorkTables
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -25,22 +26,23 @@ DIGITS = 64
 #: Level at which the tree over all sources starts, above any level a source can reach.
 TOP = 64
 
+#: Runs of leaves that look for an upper node in the same copy of it; larger subtrees get several copies.
+SHARE = 4096
+
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 #: The climb from every leaf to the root. The leaves of one run have all further siblings in common, so they
 #: climb in one row: each folds its own digest, and the siblings are appended once.
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT n.parent, n.place, n.digest, IF(n.is_top, n.digest, NULL) AS subroot, '' AS siblings,
-         transform(r.leaves, (x, i) -> struct(x.id, x.leaf, IF(n.is_leaf, x.found, sha2(overlay(n.children, x.found, i * {DIGITS} + 1), 256)) AS folded)) AS leaves
-  FROM {{runs}} r JOIN {{nodes}} n ON r.node = n.node
+  SELECT run, parent, copies, place, digest, IF(is_top, digest, NULL) AS subroot, '' AS siblings, leaves FROM {{runs}}
   UNION ALL
-  SELECT n.parent, n.place, n.digest, IF(n.is_top, n.digest, c.subroot),
+  SELECT c.run, n.parent, n.copies, n.place, n.digest, IF(n.is_top, n.digest, c.subroot),
          concat(c.siblings, overlay(n.children, '', c.place * {DIGITS} + 1, {DIGITS})),
          transform(c.leaves, x -> struct(x.id, x.leaf, sha2(overlay(n.children, x.folded, c.place * {DIGITS} + 1), 256) AS folded))
-  FROM climb c JOIN {{nodes}} n ON c.parent = n.node
+  FROM climb c JOIN {{nodes}} n ON c.parent = n.node AND c.run % c.copies = n.copy
 )
-SELECT subroot, digest AS root, siblings, leaves, array_join(leaves.leaf, '') AS run FROM climb WHERE parent IS NULL
+SELECT subroot, digest AS root, siblings, leaves FROM climb WHERE parent IS NULL
 """
 
 
@@ -55,51 +57,60 @@ def row_digest(fields: Sequence[Column]) -> Column:
 
 
 def _levels(work: WorkTables, nodes: DataFrame, level: int, largest: int) -> list[DataFrame]:
-    """``nodes`` and all levels above them, up to one node per source; ``largest`` is the most a source has."""
-    levels = [nodes]
+    """The levels above ``nodes``, up to one node per source; ``largest`` is the most that a source has."""
+    levels = []
     while largest > 1:
         level, largest = level + 1, -(-largest // FAN)
-        run = levels[-1].where("of > 1").groupBy("source", F.floor(F.col("place") / FAN).alias("place"))
-        above = run.agg(F.sort_array(F.collect_list(F.struct("place", "digest")))["digest"].alias("children"), F.ceil(F.max("of") / FAN).alias("of"))
-        above = above.withColumn("children", F.array_join("children", "")).withColumn("digest", F.sha2("children", 256))
-        levels.append(work.write(above.withColumn("level", F.lit(level)), f"level-{level}"))
+        family = nodes.where("of > 1").groupBy("source", F.floor(F.col("place") / FAN).alias("place"))
+        children = F.array_join(F.sort_array(F.collect_list(F.struct("place", "digest")))["digest"], "").alias("children")
+        above = family.agg(children, F.ceil(F.max("of") / FAN).alias("of"), F.sum("runs").alias("runs"))
+        nodes = work.write(above.withColumns({"digest": F.sha2("children", 256), "level": F.lit(level)}), f"level-{level}")
+        levels.append(nodes)
     return levels
 
 
-def build_nodes(work: WorkTables, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs of neighbouring leaves and the tree's nodes, each linked to its parent.
+def build_tree(work: WorkTables, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of neighbouring leaves, and the nodes above them; both are linked to their parents.
 
-    ``leaves`` has ``source``, ``id``, ``leaf`` and ``found``. A node has ``children``, their digests in
-    one string, its own ``digest``, and its ``place`` among the children of ``parent``.
+    ``leaves`` has ``source``, ``id``, ``leaf`` and ``found``. A node has ``children``, their digests in one
+    string, its own ``digest``, and its ``place`` among the children of ``parent``. There is a ``copy`` of it for every
+    ``SHARE`` runs below it, because all runs meet at the root; ``copies`` counts those of the parent.
     """
     placed = numbered(work, leaves, ["source", "id", "leaf", "found"], ["source"])
-    run = F.floor(F.col("place") / FAN)
-    runs = placed.groupBy("source", run.alias("place")).agg(F.sort_array(F.collect_list(F.struct("place", "id", "leaf", "found"))).alias("leaves"), F.max("of").alias("rows"))
-    runs = work.write(runs, "runs")
-
+    run = placed.groupBy("source", F.floor(F.col("place") / FAN).alias("place"))
+    runs = run.agg(F.sort_array(F.collect_list(F.struct("place", "id", "leaf", "found"))).alias("leaves"), F.max("of").alias("size"))
     children = F.array_join("leaves.leaf", "")
-    first = runs.select("source", "place", F.ceil(F.col("rows") / FAN).alias("of"), children.alias("children"), (F.col("rows") == 1).alias("is_leaf"))
-    first = first.withColumn("digest", F.when(F.col("is_leaf"), F.col("children")).otherwise(F.sha2("children", 256))).withColumn("level", F.lit(1))
-    largest = first.agg(F.max("of")).first()[0] or 0
-    own = [n if "is_leaf" in n.columns else n.withColumn("is_leaf", F.lit(False)) for n in _levels(work, first, 1, largest)]
-    inner = own[0]
-    for level in own[1:]:
-        inner = inner.unionByName(level)
-
-    node = F.struct("source", "level", "place")
-    parent = F.struct("source", (F.col("level") + 1).alias("level"), F.floor(F.col("place") / FAN).alias("place"))
-    shared = ["digest", "children", "is_leaf"]
-    below = inner.where("of > 1").select(node.alias("node"), parent.alias("parent"), (F.col("place") % FAN).alias("place"), F.lit(False).alias("is_top"), *shared)
-
-    tops = inner.where("of = 1").select("source", node.alias("node"), *shared)
-    tops = work.write(numbered(work, tops, ["source"]).withColumn("level", F.lit(TOP)).withColumn("source", F.lit(None).cast("string")), "tops")
-    sources = tops.agg(F.max("of")).first()[0] or 0
-    linked = F.when(F.col("of") > 1, parent)
-    nodes = below.unionByName(tops.select("node", linked.alias("parent"), (F.col("place") % FAN).alias("place"), F.lit(True).alias("is_top"), *shared))
-    for level in _levels(work, tops.select("source", "place", "of", "digest", "level"), TOP, sources)[1:]:
-        above = level.select(node.alias("node"), linked.alias("parent"), (F.col("place") % FAN).alias("place"), F.lit(False).alias("is_top"), "digest", "children", F.lit(False).alias("is_leaf"))
-        nodes = nodes.unionByName(above)
-    return runs.select(F.struct("source", F.lit(1).alias("level"), "place").alias("node"), "leaves"), work.write(nodes, "nodes")
+    digest = F.when(F.col("size") > 1, F.sha2(children, 256)).otherwise(children)
+    runs = work.write(runs.withColumns({"digest": digest, "of": F.ceil(F.col("size") / FAN), "runs": F.lit(1).cast("long"), "level": F.lit(1)}), "runs")
+    inner = _levels(work, runs, 1, runs.agg(F.max("of")).first()[0] or 0)
+
+    node = F.struct("source", "level", "place").alias("node")
+    parent = F.when(F.col("of") > 1, F.struct("source", (F.col("level") + 1).alias("level"), F.floor(F.col("place") / FAN).alias("place"))).alias("parent")
+    place = (F.col("place") % FAN).alias("place")
+    tops = union_all([level.where("of = 1").select("source", node, "digest", "runs") for level in (runs, *inner)])
+    tops = numbered(work, tops, ["source"]).withColumns({"source": F.lit(None).cast("string"), "level": F.lit(TOP)})
+    tops = work.write(tops, "tops")
+    upper = _levels(work, tops, TOP, tops.agg(F.max("of")).first()[0] or 0)
+
+    links = tops.select("node", parent.alias("top_parent"), place.alias("top_place"), F.lit(True).alias("is_top"))
+
+    def linked(level: DataFrame, *columns: str) -> DataFrame:
+        """Nodes of a source with their parents; the parent of its top is in the tree over all sources."""
+        found = level.select(node, parent, place, *columns).join(links, "node", "left")
+        return found.select(
+            "node", F.coalesce("parent", "top_parent").alias("parent"), F.coalesce("top_place", "place").alias("place"), F.coalesce("is_top", F.lit(False)).alias("is_top"), *columns
+        )
+
+    columns = ("digest", "children", "runs")
+    none = runs.where(F.lit(False)).withColumn("children", F.lit(""))
+    nodes = union_all([linked(level, *columns) for level in (none, *inner)] + [level.select(node, parent, place, F.lit(False).alias("is_top"), *columns) for level in upper])
+    own_copies = F.ceil(F.col("runs") / SHARE)
+    copies = work.write(nodes.select(F.col("node").alias("parent"), own_copies.alias("copies")), "copies")
+    counted = nodes.join(copies, "parent", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    nodes = work.write(counted.withColumn("copy", F.explode(F.sequence(F.lit(0), own_copies - 1))).drop("runs"), "nodes")
+
+    first = linked(runs, "digest", "leaves", F.col("place").alias("run"))
+    return first.join(copies, "parent", "left").withColumn("copies", F.coalesce("copies", F.lit(1))), nodes
 
 
 def verify_rows(rows: DataFrame, found: Mapping[str, str], fields: Sequence[str] = FIELDS, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
@@ -112,22 +123,23 @@ def verify_rows(rows: DataFrame, found: Mapping[str, str], fields: Sequence[str]
 
     Leaves are ordered by id within a source, NULL first, then by digest; repeated rows are leaves of
     their own, and rows without a source form one. An empty table gives no rows. Other columns of ``rows``
-    play no part. Every step joins, at most, one row for each 16 leaves with the nodes above them; as
-    all of these meet at the root, Spark splits the join there or sends the few upper nodes to every task.
+    play no part. A step of the climb joins one row for each 16 leaves with the nodes above them.
     """
     spark: SparkSession = rows.sparkSession
     work = WorkTables(spark, "manifest")
     leaf, now = row_digest([F.col(c) for c in fields]), row_digest([F.col(found.get(c, c)) for c in fields])
     leaves = work.write(rows.select(F.col(source_col).alias("source"), F.col(id_col).alias("id"), leaf.alias("leaf"), now.alias("found")), "leaves")
-    runs, nodes = build_nodes(work, leaves)
+    runs, nodes = build_tree(work, leaves)
+    whole = F.array_join("leaves.leaf", "")
+    folded = F.transform("leaves", lambda x, i: F.struct(x["id"].alias("id"), x["leaf"].alias("leaf"), F.when(F.col("digest") == x["leaf"], x["found"]).otherwise(F.sha2(F.overlay(whole, x["found"], i * DIGITS + 1), 256)).alias("folded")))
 
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        climbed = work.write(spark.sql(CLIMB, runs=runs, nodes=nodes), "climbed")
+        climbed = work.write(spark.sql(CLIMB, runs=runs.withColumn("leaves", folded), nodes=nodes), "climbed")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
-    each = climbed.select("subroot", "root", "siblings", "run", F.posexplode("leaves").alias("at", "x"))
+    each = climbed.select("subroot", "root", "siblings", whole.alias("run"), F.posexplode("leaves").alias("at", "x"))
     proof = F.concat(F.overlay("run", F.lit(""), F.col("at") * DIGITS + 1, F.lit(DIGITS)), F.col("siblings"))
     return each.select(
         F.col("x.id").alias(id_col), F.col("x.leaf").alias("leaf"), "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), F.col("x.folded").alias("folded_root"), (F.col("x.folded") == F.col("root")).alias("verified")

@@ -81,3 +81,10 @@ def test_unchanged_rows_are_verified(spark):
     df = spark.createDataFrame(rows_of("a", 40), SCHEMA)
     out = verify_rows(df, {}).agg(F.min("verified").alias("all"), F.count_distinct("root").alias("roots")).first()
     assert (out["all"], out["roots"]) == (True, 1)
+
+
+def test_upper_nodes_come_in_copies(spark, monkeypatch):
+    monkeypatch.setattr("ludoframe.llm.manifest.SHARE", 3)
+    rows = rows_of("a", 700, {5}) + [r for i in range(20) for r in rows_of(f"s{i}", 1 + i, {i % 3})]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, verify_rows(df, {"text": "found"}).collect()), key=str) == expected(rows)
