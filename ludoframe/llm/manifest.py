@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludoframe.llm.numbering import numbered
+from ludoframe.llm.rows import numbered
 from ludoframe.operators.quality import union_all
 from ludoframe.session import WorkTables
 

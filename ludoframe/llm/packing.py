@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe.catalog import read
-from ludoframe.llm.numbering import numbered
+from ludoframe.llm.rows import numbered
 from ludoframe.session import WorkTables
 
 #: Tokens of a training sequence, and the id that ends each document.

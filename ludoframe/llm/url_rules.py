@@ -42,14 +42,17 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     ``default``. Rows repeat as given; columns of ``urls`` with these four names are replaced.
 
     Each distinct host and path is expanded into its host suffixes and path prefixes, of the lengths
-    that rules have. These meet the rules on a short piece of their digests, so the join key stays
-    small however long rule lists get, and the full digest settles the match.
+    that rules have. These meet the rules on a short piece of their digests alone, so the join key stays
+    small however long rule lists get. All rules with that piece come as one array, in which the full
+    digest settles the match.
     """
+    kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = url_host_path(F.col(url_col))
-    split = urls.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    split = urls.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
     known = rules.dropna().groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     digest = F.sha2(F.concat("host", F.lit("\0"), "path"), 256)
-    known = known.select(digest.alias("digest"), F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), "verdict")
+    rule = F.struct(F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"), F.concat("host", "path").alias("rule"), "verdict", digest.alias("digest"))
+    known = known.groupBy(F.substring(digest, 1, SHORT).alias("short")).agg(F.collect_list(rule).alias("near"))
 
     shapes = rules.dropna().agg(F.collect_set(F.size(F.split("host", r"\."))).alias("labels"), F.collect_set(F.length("path")).alias("lengths")).first()
     labels, lengths = (F.array(*map(F.lit, sorted(x))).cast("array<int>") for x in (shapes["labels"], shapes["lengths"]))
@@ -59,12 +62,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
 
     expanded = split.select("host", "path").distinct().select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
     expanded = expanded.select("host", "path", "suffix", F.explode("prefixes").alias("prefix"))
-    expanded = expanded.withColumn("own", F.sha2(F.concat("suffix", F.lit("\0"), "prefix"), 256))
-    short = F.substring("own", 1, SHORT) == F.substring("digest", 1, SHORT)
-    fitting = expanded.join(known, short & (F.col("own") == F.col("digest")))
-    best = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "host_length", "rule", "verdict")).alias("best"))
+    expanded = expanded.select("host", "path", F.sha2(F.concat("suffix", F.lit("\0"), "prefix"), 256).alias("own"))
+    near = expanded.join(known, F.substring("own", 1, SHORT) == F.col("short"))
+    fitting = near.select("host", "path", F.explode(F.filter("near", lambda r: r["digest"] == F.col("own"))).alias("fit"))
+    best = fitting.groupBy("host", "path").agg(F.max("fit").alias("best"))
     judged = split.join(best, ["host", "path"], "left")
-    return judged.select(*split.columns, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return judged.select(*(F.col("row")[c].alias(c) for c in kept), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
