@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,20 @@ from pyspark.sql import functions as F
 
 from ludoframe.catalog import read
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|iframe|svg|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+_NAME = re.compile(r"<(/?)([a-z][^\s/>]*)", re.IGNORECASE)
+_END_OR_VALUE = re.compile(r"""=\s*+(["'])|>""")
+
+#: Elements whose content is no markup.
+RAW = set("script style template noscript textarea iframe svg title".split())
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in RAW}
+
+#: Elements that get weights of their own; all others share one.
+ELEMENTS = set(
+    "a abbr address area article aside audio b base bdi bdo blockquote body br button canvas caption center cite code col colgroup data datalist dd del details dfn dialog div dl dt em embed "
+    "fieldset figcaption figure font footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html i img input ins kbd label legend li link main map mark menu meta meter nav object ol optgroup "
+    "option output p param picture pre progress q rp rt ruby s samp search section select small source span strike strong sub summary sup table tbody td tfoot th thead time tr track tt u ul var video wbr".split()
 )
+
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Elements that run on inside a line of text.
@@ -45,31 +53,94 @@ ARTICLE = {"article", "main"}
 READERS = {"comment", "comments", "reply", "replies"}
 
 
+#: Elements that group blocks. The best stretch grows to the edges of the one that holds it.
+GROUPS = {"article", "main", "section", "div", "td"}
+
+
+def tags(source: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and the rest of every tag; comments and raw content have no name.
+
+    A ``>`` in a quoted value ends no tag. On broken pages a quote without an end counts as an ordinary
+    character, and once a tag finds no end that way, quotes are no longer heeded; so no part of a page is
+    searched again and again.
+    """
+    at, size, heeded, unclosed = source.find("<"), len(source), True, set()
+    while at >= 0:
+        name, found = "", _NAME.match(source, at)
+        if found:
+            name, end = found[2].lower(), -1
+            stop = _END_OR_VALUE.search(source, found.end()) if heeded else None
+            while stop and stop[1]:
+                close = -1 if stop[1] in unclosed else source.find(stop[1], stop.end())
+                if close < 0:
+                    unclosed.add(stop[1])
+                stop = _END_OR_VALUE.search(source, max(close + 1, stop.end()))
+            if stop:
+                end = stop.end()
+            else:
+                heeded = False
+                end = source.find(">", found.end()) + 1
+            if not end:
+                return
+            rest = source[found.end() : end - 1]
+            if name in RAW and not found[1]:
+                raw_end = _RAW_END[name].search(source, end)
+                yield at, raw_end.end() if raw_end else size, "", False, ""
+                end = raw_end.end() if raw_end else size
+            else:
+                yield at, end, name, bool(found[1]), rest
+        elif source.startswith("<!--", at):
+            end = source.find("-->", at + 4) + 3
+            end = end if end > 2 else size
+            yield at, end, "", False, ""
+        elif source[at + 1 : at + 2] in ("!", "?"):
+            end = source.find(">", at) + 1
+            if not end:
+                return
+            yield at, end, "", False, ""
+        else:
+            end = at + 1
+        at = source.find("<", end)
+
+
+class Open(NamedTuple):
+    """An element that is open while a page is read, with what it passes on to all inside it."""
+
+    name: str
+    number: int
+    block: int  # how many elements are open up to the innermost one that is not inline
+    place: str
+    linked: bool
+    article: bool
+
+
 class Page:
     """A page as blocks of text and the tags between them.
 
     ``tokens`` holds, in order, tag names with no words, and the kind of place, number of words and
-    block of each piece of text. ``outside`` and ``article`` tell where each token stands.
+    block of each piece of text. ``outside`` and ``article`` tell where each token stands. A block lists
+    its pieces, each with the number of the element that it stands in.
     """
 
     def __init__(self, source: str):
         self.tokens: list[tuple[str, int, int]] = []
         self.article: list[bool] = []
-        self.blocks: list[list[str]] = [[]]
-        self.stack: list[tuple[str, int]] = []
+        self.blocks: list[list[tuple[str, int]]] = [[]]
+        self.stack = [Open("", 0, 0, "", False, False)]
+        self.open: Counter = Counter()
         # Elements by number, the page itself first: parent, name, whether it is marked as no article
         # text, and whether that mark may be wrong because the element wraps the whole content.
         self.elements: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
         self.places: list[int] = []
         at = 0
-        for m in _TOKEN.finditer(source):
-            self._text(source[at : m.start()])
-            at = m.end()
-            if m["name"]:
-                self._tag(m["name"].lower(), bool(m["close"]), m["rest"])
+        for start, end, name, closes, rest in tags(source):
+            self._text(source[at:start])
+            at = end
+            if name:
+                self._tag(name, closes, rest)
         self._text(source[at:])
-        outside = self._excluded()
-        self.outside = [outside[n] for n in self.places]
+        self.excluded = self._excluded()
+        self.outside = [self.excluded[n] for n in self.places]
 
     def _excluded(self) -> list[bool]:
         """Which elements stand outside of any article.
@@ -104,50 +175,85 @@ class Page:
             excluded.append(articles.get(n, 0) < least and (marked[n] or excluded[self.elements[n][0]]))
         return excluded
 
-    def _add(self, token: tuple[str, int, int]) -> None:
-        self.tokens.append(token)
-        self.places.append(self.stack[-1][1] if self.stack else 0)
-        self.article.append(any(name in ARTICLE for name, _ in self.stack))
+    def _add(self, kind: str, words: int = 0) -> None:
+        self.tokens.append((kind, words, len(self.blocks) - 1))
+        self.places.append(self.stack[-1].number)
+        self.article.append(self.stack[-1].article)
 
     def _text(self, raw: str) -> None:
         if raw:
-            text = html.unescape(raw)
-            self.blocks[-1].append(text)
+            text, top = html.unescape(raw), self.stack[-1]
+            self.blocks[-1].append((text, top.number))
             if words := len(text.split()):
-                names = [name for name, _ in self.stack]
-                place = next((name for name in reversed(names) if name not in INLINE), "")
-                self._add((f"{place}/a" if "a" in names else place, words, len(self.blocks) - 1))
+                self._add(f"{top.place}/a" if top.linked else top.place, words)
+
+    def _leave(self, depth: int) -> None:
+        for element in self.stack[depth:]:
+            self.open[element.name] -= 1
+        del self.stack[depth:]
 
     def _tag(self, name: str, close: bool, rest: str) -> None:
+        kind = name if name in ELEMENTS else "other"
         if name not in INLINE and self.blocks[-1]:
             self.blocks.append([])
         if name == "br":
-            self.blocks[-1].append(" ")
+            self.blocks[-1].append((" ", self.stack[-1].number))
         if close:
-            self._add((f"/{name}", 0, 0))
-            names = [n for n, _ in self.stack]
-            if name in names:
-                del self.stack[len(names) - 1 - names[::-1].index(name) :]
+            self._add(f"/{kind}")
+            if self.open[name]:
+                depth = len(self.stack) - 1
+                while self.stack[depth].name != name:
+                    depth -= 1
+                self._leave(depth)
             return
         if name not in INLINE:  # a new block ends an open paragraph
-            names = [n for n, _ in self.stack]
-            last = next((i for i in range(len(names) - 1, -1, -1) if names[i] not in INLINE), -1)
-            if last >= 0 and names[last] == "p":
-                del self.stack[last:]
+            block = self.stack[-1].block
+            if self.stack[block].name == "p":
+                self._leave(block)
         if name not in EMPTY and not rest.endswith("/"):
+            top = self.stack[-1]
             marks = {w for groups in _MARKS.findall(rest) for w in re.split(r"[^a-z]+", "".join(groups).lower())}
-            page_head = name == "header" and not any(n in ARTICLE for n, _ in self.stack)
+            page_head = name == "header" and not top.article
             out = name not in ARTICLE | {"html", "body"} and (name in OUTSIDE or page_head or bool(marks & OUTSIDE_MARKS))
             wraps = out and name not in OUTSIDE - {"form"} and not page_head and not marks & READERS
-            self.elements.append((self.stack[-1][1] if self.stack else 0, name, out, wraps))
-            self.stack.append((name, len(self.elements) - 1))
-        self._add((name, 0, 0))
+            self.elements.append((top.number, name, out, wraps))
+            inline = name in INLINE
+            self.stack.append(
+                Open(name, len(self.elements) - 1, top.block if inline else len(self.stack), top.place if inline else kind, top.linked or name == "a", top.article or name in ARTICLE)
+            )
+            self.open[name] += 1
+        self._add(kind)
+
+    def _group(self, stretch: range) -> tuple[int, int]:
+        """The numbers of the elements in the group that holds all words of ``stretch`` outside of excluded elements.
+
+        Inside an article that is the article, elsewhere the innermost group; a stretch that only the
+        page as a whole holds gives none.
+        """
+        held = [self.places[i] for i in stretch if self.tokens[i][1] and not self.outside[i]]
+        last = list(range(len(self.elements)))
+        for n in range(len(last) - 1, 0, -1):
+            parent = self.elements[n][0]
+            last[parent] = max(last[parent], last[n])
+        group, chosen = min(held), 0
+        while group:
+            if last[group] >= max(held) and self.elements[group][1] in GROUPS:
+                chosen = chosen or group
+                if self.elements[group][1] in ARTICLE:
+                    chosen = group
+                    break
+            group = self.elements[group][0]
+        return (chosen, last[chosen]) if chosen else (1, 0)
 
     def main_text(self, weights: dict[tuple[str, bool], float]) -> str:
-        """The text of the best stretch, block by block, without what stands outside of any article."""
+        """The text of the best stretch, block by block, without what stands outside of any article.
+
+        Tags outweigh words at the edges of a stretch, where headings, lists and tables may stand; so the
+        stretch takes in the rest of the group that holds it.
+        """
         best = total = 0.0
         first = 0
-        stretch = (0, 0)
+        stretch = range(0)
         for i, (kind, words, _) in enumerate(self.tokens):
             if kind.lstrip("/") in ARTICLE and not words:
                 continue
@@ -156,17 +262,21 @@ class Page:
             if total <= 0:
                 total, first = 0.0, i + 1
             elif total > best:
-                best, stretch = total, (first, i + 1)
-        kept = dict.fromkeys(t[2] for t, out in zip(self.tokens[slice(*stretch)], self.outside[slice(*stretch)]) if t[1] and not out)
-        return "\n\n".join(text for b in kept if (text := " ".join("".join(self.blocks[b]).split())))
+                best, stretch = total, range(first, i + 1)
+        if not stretch:
+            return ""
+        low, high = self._group(stretch)
+        kept = {t[2] for i, t in enumerate(self.tokens) if t[1] and not self.outside[i] and (i in stretch or low <= self.places[i] <= high)}
+        texts = ("".join(text for text, n in self.blocks[b] if not self.excluded[n]) for b in sorted(kept))
+        return "\n\n".join(" ".join(text.split()) for text in texts)
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[tuple[str, bool], float]:
     """Weights of words by place and of tags, from every page that marks its article itself.
 
     A weight is the log of how much likelier a token is inside such an article than outside. Words
-    score at least 0.1 and tags at most -0.1. Only counts per kind reach the driver, for the thousand
-    most frequent kinds; others get the default weights.
+    score at least 0.1 and tags at most -0.1. Only counts per kind reach the driver; there are a few for
+    each of ``ELEMENTS``.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,13 +286,13 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[tuple[str, b
                 page = Page(source)
                 if any(page.article):
                     for (kind, words, _), inside in zip(page.tokens, page.article):
-                        found[kind[:64], words > 0, inside] += max(words, 1)
+                        found[kind, words > 0, inside] += max(words, 1)
         yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["kind", "word", "inside", "n"])
 
     counts = pages.select(F.col(html_col).alias("html")).dropna().mapInPandas(count, "kind string, word boolean, inside boolean, n long")
     n = F.col("n")
     sides = counts.groupBy("kind", "word").agg(F.sum(F.when(F.col("inside"), n).otherwise(0)).alias("inside"), F.sum(F.when(F.col("inside"), 0).otherwise(n)).alias("outside"))
-    rows = sides.orderBy(F.desc(F.col("inside") + F.col("outside")), "kind", "word").limit(1000).collect()
+    rows = sides.collect()
     weights = {}
     for word in (True, False):
         inside, outside = (sum(r[side] for r in rows if r["word"] == word) + 1 for side in ("inside", "outside"))
