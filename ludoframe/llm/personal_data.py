@@ -2,9 +2,11 @@
 
 Four patterns with checks (address ranges, Luhn digits, digit counts) find what is certain. High-recall
 generators propose further, overlapping spans: addresses with spelled-out signs, and digit groups in
-other layouts. Trees judge these by format and context. They are fitted on the corpus itself: certain
-spans rewritten into such layouts are the examples to find, candidates with evidence against them, such
-as dates and order numbers, are those to leave. All others may be either and teach the trees nothing.
+other layouts. Trees judge these by format and context. They are fitted on a sample of the corpus
+itself: certain spans rewritten into such layouts are the examples to find. Candidates with evidence
+against them, such as dates, and those with no sign of personal data in format or context, such as plain
+counts, are those to leave. Others may be either and teach the trees nothing. What is accepted needs such a
+sign too.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ludoframe.catalog import read
 from ludoframe.llm.boosting import fit_boosted_trees
+from ludoframe.llm.rows import unused_name
+from ludoframe.session import WorkTables
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -29,7 +33,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 #: Candidates beyond the certain patterns: an address with spelled-out signs, and digit groups.
 SPELLED = r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}){1,8}"
-GROUPS = r"(?<![0-9A-Za-z.])[(]?[0-9]{1,19}(?:[ ()./-]{1,3}[0-9]{1,19}){0,8}(?![0-9A-Za-z])"
+GROUPS = r"(?<![0-9A-Za-z.])[(]?[0-9]++(?:[ ()./-]{1,3}[0-9]++)*+"
 
 #: Evidence that digits are no personal data: a date, the layout of an IP whose parts are too large, and
 #: words before them that announce another kind of number.
@@ -37,7 +41,14 @@ DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-/.])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12
 QUAD = r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
 OTHER_NUMBER = r"\b(?:order|invoice|ticket|tracking|serial|reference|ref|isbn|issn|ean|sku|version|build|batch|part|item|article|case|patent)s?(?:[ .:#-]*(?:no|nr|number|id|code|is))?[^0-9a-z]*$"
 
-#: Candidates that the trees are fitted on, at most, of either label.
+#: Signs of personal data: signs of an address spelled out, an area code in brackets or a phone's groups
+#: joined by points or hyphens, and words before the candidate that announce it.
+SPELLED_SIGN = r"[(\[](?:at|dot)[)\]]"
+PHONE_LAYOUT = r"^\(?(?:[0-9]{1,3}[ .-]*)?\([0-9]{2,5}\)|^(?:[0-9]{1,3}[ .-])?[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$"
+ANNOUNCED = r"\b(?:tel|telephone|phone|call|fax|mobile|cell|whatsapp|sms|text|dial|card|visa|mastercard|credit|iban|account|e-?mail|mail|contact|write to|reach)(?: (?:me|us|him|her|them|number|no|at|on|is))*[^a-z0-9]*$"
+
+#: Distinct texts that the trees are fitted on, about, and candidates of either label, at most.
+SAMPLE_TEXTS = 20_000
 SAMPLE_ROWS = 10_000
 CONTEXT = 24
 
@@ -87,7 +98,7 @@ def certain_spans(text: Column) -> Column:
 def _candidates(text: Column) -> Column:
     none = F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>")
     spelled = F.when(text.rlike(r"@|[\(\[]at[\)\]]"), _spans(text, SPELLED, "email")).otherwise(none)
-    groups = F.filter(_spans(text, GROUPS, None), lambda s: F.length(_digits(s["match"])).between(9, 19))
+    groups = F.filter(_spans(text, GROUPS, None), lambda s: F.length(_digits(s["match"])).between(9, 19) & ~F.substr(text, s["end"] + 1, F.lit(1)).rlike("[A-Za-z]"))
     return F.concat(spelled, F.when(text.rlike("[0-9](?:[ ()./-]{0,3}[0-9]){8}"), groups).otherwise(none))
 
 
@@ -107,6 +118,12 @@ def _refuted(text: Column, span: Column) -> Column:
     return F.when(span["kind"] == "email", ~match.rlike("[A-Za-z]{2}-*$")).otherwise(number)
 
 
+def _signed(text: Column, span: Column) -> Column:
+    """Whether a candidate's format or the words before it speak for personal data."""
+    layout = F.when(span["kind"] == "email", span["match"].rlike(SPELLED_SIGN)).otherwise(span["match"].rlike(PHONE_LAYOUT))
+    return layout | _before(text, span).rlike(ANNOUNCED)
+
+
 def _features(text: Column, span: Column) -> list[Column]:
     match, digits = span["match"], _digits(span["match"])
     before = _before(text, span)
@@ -130,7 +147,10 @@ def _features(text: Column, span: Column) -> list[Column]:
 
 
 def _judged(text: Column) -> Column:
-    """Candidates with ``refuted`` and their features ``x``, leaving out those that overlap a certain span."""
+    """Candidates with ``doubtful`` and their features ``x``, leaving out those that overlap a certain span.
+
+    Doubtful are those with evidence against them or no sign for them.
+    """
 
     def apart(found: Column) -> Column:
         return F.filter(found["candidates"], lambda s: ~F.exists(found["certain"], lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
@@ -138,27 +158,33 @@ def _judged(text: Column) -> Column:
     # Both lists are evaluated once, as the only element of an array, and not for every candidate.
     found = F.array(F.struct(certain_spans(text).alias("certain"), _candidates(text).alias("candidates")))
     kept = F.flatten(F.transform(found, apart))
-    return F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), _refuted(text, s).alias("refuted"), F.array(*_features(text, s)).alias("x")))
+    return F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), (_refuted(text, s) | ~_signed(text, s)).alias("doubtful"), F.array(*_features(text, s)).alias("x")))
 
 
 def _rewritten(text: Column) -> Column:
-    """The text with its certain emails spelled out and its phones without the plus sign."""
+    """The text in two other forms: emails spelled out and phones without the plus sign, and phones as bare groups without country code."""
     spelled = F.regexp_replace(text, r"([A-Za-z0-9_%+-])@([A-Za-z0-9-]+)\.", "$1 (at) $2 (dot) ")
-    return F.regexp_replace(spelled, r"\+(?=[0-9][ ().0-9-]{8})", "")
+    unmarked = F.regexp_replace(spelled, r"\+(?=[0-9][ ().0-9-]{8})", "")
+    return F.array(unmarked, F.regexp_replace(F.regexp_replace(text, r"\+[0-9]{1,3}[ ().-]+(?=[0-9])", ""), "[ ().-]+", " "))
 
 
 def fit_candidate_trees(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE_ROWS) -> tuple[str, float]:
     """An SQL expression for the log-odds over features ``x``, and the least log-odds to accept.
 
+    Fitted on a sample of the distinct texts, chosen by their hash.
+
     The threshold is the smallest, from even odds on, at which 99 % of the accepted half of the sample that did not train
     the trees are right; without such a threshold, or without examples of both kinds, nothing is accepted.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    personal = docs.select(text.alias("t")).where(r"t RLIKE '@|[0-9]'")
-    left = personal.select(F.explode(_judged(F.col("t"))).alias("s")).where("s.refuted").select("s.x", F.lit(0).alias("y"))
-    texts = personal.where(F.exists(certain_spans(F.col("t")), lambda s: s["kind"].isin("email", "phone"))).select("t", _rewritten(F.col("t")).alias("r"))
+    hashed = docs.select(text.alias("t"), F.xxhash64(text).alias("h"))
+    parts = max(1, docs.count() // SAMPLE_TEXTS)
+    sample = hashed.where(F.pmod("h", F.lit(parts)) == 0).where(r"t RLIKE '@|[0-9]'").groupBy("h").agg(F.first("t").alias("t"))
+    personal = WorkTables(docs.sparkSession, "personal-data").write(sample.select("t"), "sample")
+    left = personal.select(F.explode(_judged(F.col("t"))).alias("s")).where("s.doubtful").select("s.x", F.lit(0).alias("y"))
+    texts = personal.where(F.exists(certain_spans(F.col("t")), lambda s: s["kind"].isin("email", "phone"))).select("t", F.explode(_rewritten(F.col("t"))).alias("r"))
     both = texts.select(_judged(F.col("r")).alias("new"), _judged(F.col("t"))["match"].alias("old"))
-    found = both.select(F.explode("new").alias("s"), "old").where(~F.array_contains("old", F.col("s.match")) & ~F.col("s.refuted")).select("s.x", F.lit(1).alias("y"))
+    found = both.select(F.explode("new").alias("s"), "old").where(~F.array_contains("old", F.col("s.match")) & ~F.col("s.doubtful")).select("s.x", F.lit(1).alias("y"))
     parts = [df.orderBy(F.xxhash64(F.to_json(F.struct("x")))).limit(rows).collect() for df in (left, found)]
     sample = [row for part in parts for row in part]
     x = np.array([row["x"] for row in sample]) if sample else np.zeros((0, 1))
@@ -176,9 +202,10 @@ def with_personal_spans(docs: DataFrame, text_col: str = "text", spans_col: str
     """``docs`` with an array of ``kind``, ``start``, ``end`` and ``certain``, ordered by start, then kind.
 
     Offsets are code points with an exclusive end. Certain spans always stay; candidates join them
-    when nothing refutes them and the trees accept them. ``model`` comes from ``fit_candidate_trees`` and is fitted on ``docs``
+    when they are not doubtful and the trees accept them. ``model`` comes from ``fit_candidate_trees`` and is fitted on ``docs``
     when not given. NULL and empty texts have no spans. No row moves.
     """
+    kept = [c for c in docs.columns if c != spans_col]
     trees, threshold = model or fit_candidate_trees(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     order = F.create_map(*(x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))))
@@ -189,10 +216,11 @@ def with_personal_spans(docs: DataFrame, text_col: str = "text", spans_col: str
 
     spans = F.transform(certain_spans(text), lambda s: placed(s, True))
     if threshold < float("inf"):
-        docs = docs.withColumn("_candidates", F.when(text.rlike("@|at[)\\]]|[0-9]"), _judged(text)))
-        accepted = F.coalesce(F.expr(f"filter(_candidates, c -> NOT c.refuted AND {trees} >= {threshold}D)"), F.array().cast("array<struct<kind:string,start:int,end:int,match:string,refuted:boolean,x:array<double>>>"))
+        judged = unused_name(docs, "candidates")
+        docs = docs.withColumn(judged, F.when(text.rlike("@|at[)\\]]|[0-9]"), _judged(text)))
+        accepted = F.coalesce(F.expr(f"filter(`{judged}`, c -> NOT c.doubtful AND {trees} >= {threshold}D)"), F.array().cast("array<struct<kind:string,start:int,end:int,match:string,doubtful:boolean,x:array<double>>>"))
         spans = F.concat(spans, F.transform(accepted, lambda s: placed(s, False)))
-    found = docs.withColumn(spans_col, F.sort_array(spans)).drop("_candidates")
+    found = docs.select(*kept, F.sort_array(spans).alias(spans_col))
     return found.withColumn(spans_col, F.transform(spans_col, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["certain"].alias("certain"))))
 
 
