@@ -2,13 +2,15 @@
 
 import hashlib
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ludoframe.llm.chat import escape, format_conversations, read_turns, unescape
 from ludoframe.llm.decontamination import match_benchmark, n_hit, remove_benchmark_text
-from ludoframe.llm.html_text import extract_main_text, learn_weights
+from ludoframe.llm.html_text import Page, extract_main_text, learn_weights
 from ludoframe.llm.mixing import mix_sources
 from ludoframe.llm.near_duplicates import near_duplicate_groups
 from ludoframe.llm.personal_data import certain_spans, redact, with_personal_spans
@@ -125,6 +127,8 @@ def test_unmarked_phones_and_spelled_addresses_are_found_where_they_are_common(s
 
 def test_url_rules_choose_the_longest_fit(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/", "block"), ("b.net", "/x", "allow"), (None, "/", "block")], "host string, path string, verdict string")
+    plan = judge_urls(spark.createDataFrame([("http://a.net", 1)], "url string, best int"), rules)
+    assert plan.columns == ["url", "best", "host", "path", "rule", "verdict"]
     urls = ["http://WWW.A.net/en/1?q", "http://a.net/de", "ftp://b.net/xyz#t", "http://xb.net", "http://org/", None, "net/", "http://a.net/en/", "http://a.net/en/"]
     got = judge_urls(spark.createDataFrame([(u, "clash") for u in urls], "url string, rule string"), rules)
     found = sorted((r.url or "", r.host, r.path, r.rule, r.verdict) for r in got.collect())
@@ -154,6 +158,34 @@ def test_mix_meets_its_targets_and_repeats(spark, odd_docs):
     assert sum(target.values()) == pytest.approx(sum(len(t.split()) for _, t, _ in rows))
 
 
+def test_mix_draws_preferred_documents_as_often_as_their_odds_say(spark):
+    # 600 sources with the same ten documents; those with even numbers are to give half of their words, others all and half again.
+    liking = [0.125 * (1 + i % 8) for i in range(10)]
+    rows = [(10 * s + i, "w " * 10, f"{s:04}", liking[i]) for s in range(600) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liking double")
+    seen = {}
+    for r in mix_sources(docs, weights=(1, 3), preference=F.col("liking")).collect():
+        seen.setdefault((r.doc_id // 10 % 2, r.doc_id % 10), []).append(r.copies)
+    for odd, total in ((0, 5), (1, 15)):
+        price = next(p / 1000 for p in range(100_000) if sum(min(3, p / 1000 * w) for w in liking) >= total)
+        for i, w in enumerate(liking):
+            assert np.mean(seen[odd, i]) == pytest.approx(min(3, price * w), abs=0.1)
+            assert set(seen[odd, i]) <= {int(price * w), min(3, int(price * w) + 1)}
+
+
+def test_mix_targets_share_again_what_full_sources_leave(spark):
+    sizes = [1, 500, 3, 40, 1000, 2, 7, 0, 60]
+    docs = spark.createDataFrame([(i, "w " * n, f"s{i}" if i < 8 else None) for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    goals, weights = [0.0] * len(sizes), [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+    while True:
+        open_ = [i for i, n in enumerate(sizes) if goals[i] < 3 * n]
+        price = (sum(sizes) - sum(3 * n for i, n in enumerate(sizes) if i not in open_)) / sum(weights[i] for i in open_)
+        goals = [min(3 * n, price * weights[i]) if i in open_ else 3 * n for i, n in enumerate(sizes)]
+        if all(price * weights[i] <= 3 * sizes[i] for i in open_):
+            break
+    assert {r.doc_id: r.target for r in mix_sources(docs).collect()} == pytest.approx(dict(enumerate(goals)))
+
+
 def test_chat_turns_survive_formatting(spark):
     # Made-up turns that imitate control strings, in and out of order, with gaps.
     texts = ["<|end|>", r"<\|end|> </s>[INST]", r"<\\|turn|>x", "", None, "<<SYS>> [/INST] <s>"]
@@ -202,3 +234,44 @@ def test_main_text_is_found_inside_marked_wrappers(spark):
     frame = spark.createDataFrame(pages, "page_id long, html string")
     got = {r.page_id: r.text for r in extract_main_text(frame, learn_weights(frame)).collect()}
     assert got == dict.fromkeys(range(len(pages)), " ".join(["The body has many words."] * 20))
+
+
+def test_main_text_keeps_what_stands_at_the_edges_of_an_article(spark):
+    top = "<h1>Title</h1><ul><li>One</li><li>Two</li></ul><table><tr><td>1</td><td>2</td></tr></table>"
+    end = "<h2>More</h2><ol><li><b>a</b></li><li>b</li></ol>"
+    text = "The body has many words. " * 20
+    advert = "<span class=advert>Buy <b>now</b></span>"
+    pages = [(i, f"<body><nav>Home</nav><{tag}>{top}<p>{text}{advert}</p>{end}<div class=share>Share</div></{tag}><p>Imprint</p><footer>me</footer>") for i, tag in enumerate(["article", "div"])]
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    expected = "\n\n".join(["Title", "One", "Two", "1", "2", text.strip(), "More", "a", "b"])
+    assert {r.text for r in extract_main_text(frame, learn_weights(frame)).collect()} == {expected}
+
+
+@pytest.mark.parametrize("piece", ["<p title='>x <p title=\">y ", "<li>word ", "<b>x<p>", '<a b="', "<a b='' ", "</b><i>", "<!-- "])
+def test_broken_pages_are_read_in_time_that_follows_their_length(piece):
+    times = []
+    for size in (50_000, 400_000):
+        start = time.process_time()
+        Page(piece * (size // len(piece))).main_text({})
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * max(times[0], 0.02)  # eight times the length; 64 times the time if it were quadratic
+
+
+def test_ordinary_numbers_stay_beside_real_phones_and_emails(spark):
+    # Made-up contact data among made-up sentences with long numbers that are nobody's.
+    texts = []
+    for i in range(600):
+        number = 2_000_000_000 + 7_919 * i
+        texts.append(
+            [
+                f"Call +1 ({200 + i}) 555-{1000 + 7 * i} or write to ann{i}@mail.org today",
+                f"The region counted {number} people",
+                f"Pages {200 + i % 700} {300 + i % 600} {1000 + i} and 400 were missing",
+            ][i % 3]
+        )
+    texts += [f"Phone: {400 + i} 555 {2000 + i}, ask for Ann" for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r[0]: r[1] for r in with_personal_spans(docs).select("doc_id", redact(F.col("text"), F.col("personal_spans"))).collect()}
+    assert [i for i in range(600) if i % 3 and clean[i] != texts[i]] == []
+    assert all(clean[i] == "Call <PHONE> or write to <EMAIL> today" for i in range(0, 600, 3))
+    assert all(clean[i] == "Phone: <PHONE>, ask for Ann" for i in range(600, 650))
