@@ -11,20 +11,31 @@ from ludoframe.llm.mixing import mix_sources
 from ludoframe.llm.near_duplicates import near_duplicate_groups
 from ludoframe.llm.personal_data import redact, with_personal_spans
 from ludoframe.llm.quality import fit_quality, score_quality
+from ludoframe.llm.rows import unused_name, with_row_ids
 from ludoframe.session import WorkTables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the ``labels`` table, does not reject."""
     model = fit_quality(docs, read(spark, sf_dir, "labels"))
-    return score_quality(docs, model, score_col="_quality").where("_quality >= 0.5").drop("_quality")
+    score = unused_name(docs, "score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, by the smallest id; of equal rows one stays.
+
+    Rows that share an id or have none are told apart by their content.
+    """
+    row = unused_name(docs, "row")
+    numbered = with_row_ids(docs, row)
+    groups = near_duplicate_groups(numbered, id_col=row)
+    copies = groups.where(F.col("component_id") != F.col(row)).select(row).distinct()
+    kept = numbered.join(copies, row, "left_anti")
+    repeated = groups.groupBy(row).count().where("count > 1").select(row)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(docs.columns)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +46,18 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; ``n_chars`` follows the text."""
-    found = with_personal_spans(docs)
-    redacted = found.withColumn("text", redact(F.col("text"), F.col("personal_spans"))).drop("personal_spans")
+    spans = unused_name(docs, "spans")
+    redacted = with_personal_spans(docs, spans_col=spans).withColumn("text", redact(F.col("text"), F.col(spans))).drop(spans)
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as many times as its source's target asks for, numbered by ``copy``."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("copies")).distinct()
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    row = unused_name(docs, "row")
+    numbered = with_row_ids(docs, row)
+    taken = mix_sources(numbered, id_col=row).where("copies > 0").select(row, F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_taken")).distinct()
+    kept = [c for c in docs.columns if c != "copy"]
+    return numbered.join(taken, row).select(*kept, F.explode("_taken").alias("copy"))
 
 
 STAGES = [
