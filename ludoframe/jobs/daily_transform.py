@@ -7,7 +7,7 @@ check on them, hold back the items that fail, and merge all other rows into nine
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,11 @@ from ludoframe.operators.bridges import bridges_long
 from ludoframe.operators.polls import poll_recommendations, poll_votes
 from ludoframe.operators.quality import union_all
 from ludoframe.operators.snapshot import item_snapshot
+from ludoframe.plans.audits import require_declared
 from ludoframe.plans.checks import DailyModels, failing_items, suite_failures
+from ludoframe.plans.rules import Rule, require
 from ludoframe.preset import LINK_KINDS
+from ludoframe.schemas import ITEM_STAGE, POLL_STAGE
 from ludoframe.session import path_exists, scratch_path
 from ludoframe.sources.stage import current_rows
 from ludoframe.storage.tables import list_dirs
@@ -49,16 +52,19 @@ def _stored(spark: SparkSession, df: DataFrame, path: str, days: set[str], *part
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, base: str, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, base: str, run_dates: Sequence[dt.date] | None = None, rules: Sequence[Rule] = ()) -> DataFrame:
     """Run the daily transform under the folder ``base``, for ``run_dates`` or every staged date.
 
     The models are stored in ``daily/<model>``, held-back items with the checks they failed in
     ``daily/held``, and the histories in ``history``. An item is held back for a date when any of its
     rows that date fails a check, alone or as part of a failing group. Loads already merged are not
-    merged again, so a rerun changes nothing.
+    merged again, so a rerun changes nothing. Nothing is merged when a rule in ``rules`` has violating rows
+    (``CheckFailed``), or when a stage has other columns than declared (``SchemaDrift``).
 
     Returns one row per date and history table: ``built_rows``, ``held_rows`` and ``merged_rows``.
     """
+    require_declared(item_stage, ITEM_STAGE)
+    require_declared(poll_stage, POLL_STAGE)
     chosen = None if run_dates is None else F.to_date("date").isin(list(run_dates))
     items, polls = (current_rows(s if chosen is None else s.where(chosen)) for s in (item_stage, poll_stage))
     days = {day.isoformat()[:10] for day in run_dates or ()}
@@ -67,7 +73,7 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
         days = {str(row["day"]) for row in staged.distinct().collect()}
     votes = _stored(spark, poll_votes(polls, keep=[LOAD]), f"{base}/daily/poll_votes", days, "date")
     models = DailyModels(
-        _stored(spark, item_snapshot(items, keep=[LOAD]), f"{base}/daily/item_snapshot", days, "date"),
+        _stored(spark, item_snapshot(items, keep=[LOAD]).distinct(), f"{base}/daily/item_snapshot", days, "date"),
         _stored(spark, bridges_long(items, keep=[LOAD]), f"{base}/daily/bridges", days, "kind", "date"),
         votes,
         _stored(spark, poll_recommendations(votes, keep=[LOAD]), f"{base}/daily/poll_recommendations", days, "date"),
@@ -75,6 +81,7 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     calendar_days(spark).write.mode("overwrite").parquet(f"{base}/daily/calendar")
     if chosen is not None:
         models = DailyModels(*(df.where(chosen) for df in (models.items, models.bridges, models.votes, models.recommendations)))
+    require(models.tables(), rules)
     failed = _stored(spark, failing_items(models), f"{base}/daily/held", days, "date")
     held = (failed if chosen is None else failed.where(chosen)).select(F.col("date").alias("_date"), F.col("game_id").alias("_game")).distinct()
 
@@ -108,18 +115,22 @@ def daily_transform_job(spark: SparkSession, root: str) -> DataFrame:
     return transform(spark, catalog.item_stage(spark, root), catalog.poll_stage(spark, root), scratch_path(spark, "daily"))
 
 
-def end_to_end(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, batches: DataFrame, base: str) -> DataFrame:
+def end_to_end(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, batches: DataFrame, base: str, accept: Callable[[DataFrame], None] = lambda failures: None) -> DataFrame:
     """Ingest new documents into a stage, then merge staged and ingested loads into one history.
 
     Ingested loads are stamped when written, so they apply after every staged load; a failed run
-    date writes no rows and leaves the history as it was. The declared checks run over all
-    loads' models first and their failures are kept beside the history.
+    date writes no rows and leaves the history as it was. Before each of the two merges the declared
+    checks run over the models of its loads; their failures are kept in ``check_failures``. ``accept`` gets
+    them and stops the merge by raising, as ``plans.checks.gate`` does on any failure.
     """
     store = ingest(spark, batches, f"{base}/stage")
-    loads = item_stage.unionByName(store.items.read())
-    models = DailyModels.from_stage(loads, poll_stage.unionByName(store.polls.read()))
-    suite_failures(models).write.mode("overwrite").parquet(f"{base}/check_failures")
-    return J.load_item_history(spark, loads, f"{base}/history").read()
+    for name, items, polls in (("staged", item_stage, poll_stage), ("ingested", store.items.read(), store.polls.read())):
+        models = DailyModels.from_stage(items, polls).stored(spark)
+        failures = suite_failures(models)
+        failures.write.mode("overwrite").parquet(f"{base}/check_failures/{name}")
+        accept(spark.read.schema(failures.schema).parquet(f"{base}/check_failures/{name}"))
+        history = J.load_item_history(spark, items, f"{base}/history")
+    return history.read()
 
 
 def end_to_end_item_history(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludoframe import catalog
 from ludoframe.plans import history as H
-from ludoframe.plans.audits import history_key_report
-from ludoframe.schemas import BRIDGE_HISTORY, ITEM_SNAPSHOT, POLL_RECOMMENDATIONS, POLL_VOTES
+from ludoframe.plans.audits import require_declared
+from ludoframe.schemas import BRIDGE_HISTORY, ITEM_SNAPSHOT, ITEM_STAGE, POLL_RECOMMENDATIONS, POLL_STAGE, POLL_VOTES
 from ludoframe.session import scratch_path
 from ludoframe.storage.tables import HistoryTable
 
@@ -38,7 +38,11 @@ def recommendation_history_table(spark: SparkSession, path: str) -> HistoryTable
 
 
 def load_item_history(spark: SparkSession, item_stage: DataFrame, path: str, **opts) -> HistoryTable:
-    """Merge every item stage load not yet applied into the item history at ``path``."""
+    """Merge every item stage load not yet applied into the item history at ``path``.
+
+    This and the other loads raise ``SchemaDrift`` before anything is read when the stage's columns are not the declared ones.
+    """
+    require_declared(item_stage, ITEM_STAGE)
     hook = opts.pop("hook", None)
     table = item_history_table(spark, path, hook)
     table.load(H.item_loads(item_stage), drop=[LOAD], **opts)
@@ -47,18 +51,21 @@ def load_item_history(spark: SparkSession, item_stage: DataFrame, path: str, **o
 
 def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str) -> HistoryTable:
     """Merge every load's bridges into six histories under ``path``, in one pass over the stage."""
+    require_declared(item_stage, ITEM_STAGE)
     table = bridge_history_table(spark, path)
     table.load(H.bridge_loads(item_stage), drop=[LOAD])
     return table
 
 
 def load_poll_vote_history(spark: SparkSession, poll_stage: DataFrame, path: str) -> HistoryTable:
+    require_declared(poll_stage, POLL_STAGE)
     table = poll_vote_history_table(spark, path)
     table.load(H.poll_vote_loads(poll_stage), drop=[LOAD])
     return table
 
 
 def load_recommendation_history(spark: SparkSession, poll_stage: DataFrame, path: str) -> HistoryTable:
+    require_declared(poll_stage, POLL_STAGE)
     table = recommendation_history_table(spark, path)
     table.load(H.recommendation_loads(poll_stage), drop=[LOAD])
     return table
@@ -88,18 +95,6 @@ def upsert_recommendation_history(spark: SparkSession, root: str) -> DataFrame:
     return load_recommendation_history(spark, catalog.poll_stage(spark, root), scratch_path(spark, "rec-history")).read()
 
 
-def history_key_check(spark: SparkSession, root: str) -> DataFrame:
-    """Key check of all nine history tables as they are stored: rows, distinct keys and repeated keys."""
-    base = scratch_path(spark, "checked-histories")
-    stage, polls = catalog.item_stage(spark, root), catalog.poll_stage(spark, root)
-    return history_key_report(
-        load_item_history(spark, stage, f"{base}/items").read(),
-        load_bridge_histories(spark, stage, f"{base}/bridges").read(),
-        load_poll_vote_history(spark, polls, f"{base}/poll_votes").read(),
-        load_recommendation_history(spark, polls, f"{base}/recommendations").read(),
-    )
-
-
 class Interrupted(RuntimeError):
     """A planned stop used to exercise restarts."""
 

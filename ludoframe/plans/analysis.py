@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludoframe.functions.dates import calendar_days
 from ludoframe.plans import daily
-from ludoframe.plans.history import BRIDGE_HISTORY_SQL, ITEM_COLUMNS, ITEM_HISTORY_SQL, POLL_VOTE_HISTORY_SQL, Histories, kind_rows, over_histories
+from ludoframe.plans.history import BRIDGE_HISTORY_SQL, ITEM_COLUMNS, ITEM_HISTORY_SQL, POLL_VOTE_HISTORY_SQL, Histories, over_histories
 from ludoframe.preset import CROWDFUNDING_PREFIX, LINK_KINDS, OPEN_ENDED_SUFFIX, POLL_QUORUM
 
 
@@ -39,7 +39,7 @@ def latest_item_snapshot(h: Histories) -> DataFrame:
 def crowdfunding_cohort(h: Histories, prefix: str = CROWDFUNDING_PREFIX) -> DataFrame:
     """Latest snapshot with a flag for items ever credited with a crowdfunding family."""
     columns = ["date", "year_published", "game_id", "avg_complexity_rating", "avg_rating", "type"]
-    crowdfunded = kind_rows(h.bridges, "family").where(F.col("label").startswith(prefix))
+    crowdfunded = h.links("family").where(F.col("label").startswith(prefix))
     flagged = membership_flag(latest_item_snapshot.of(h).select(columns), crowdfunded, "game_id", "crowdfunding_flag")
     return flagged.select(*columns, "crowdfunding_flag")
 
@@ -63,7 +63,7 @@ def mechanic_popularity(h: Histories) -> DataFrame:
     Both histories are keyed so that a (date, mechanic, item) occurs once after the join,
     which makes plain counts and means equal to their per-distinct-item forms.
     """
-    mech = kind_rows(h.bridges, "mechanic").select("date", "game_id", F.col("link_id").alias("mechanic_id"))
+    mech = h.links("mechanic").select("date", "game_id", F.col("link_id").alias("mechanic_id"))
     joined = mech.join(h.items.select("date", "game_id", "avg_rating"), ["date", "game_id"])
     return joined.groupBy("date", "mechanic_id").agg(
         F.count(F.lit(1)).alias("items"),
@@ -92,7 +92,7 @@ def designer_portfolio(h: Histories) -> DataFrame:
     """Per designer on the latest date: items, mean ratings and best rank."""
     last = F.lit(h.last_date)
     items = h.items.where(F.col("date") == last).select("game_id", "avg_rating", "geek_rating", "game_rank")
-    designers = kind_rows(h.bridges, "designer").where(F.col("date") == last)
+    designers = h.links("designer").where(F.col("date") == last)
     joined = designers.select(F.col("link_id").alias("designer_id"), "label", "game_id").join(items, "game_id")
     # one row per (designer, item) after the keyed join, so plain means are per-item means
     per_item = joined.groupBy("designer_id", "game_id").agg(
@@ -114,7 +114,7 @@ def designer_portfolio(h: Histories) -> DataFrame:
 def publisher_catalogue_growth(h: Histories) -> DataFrame:
     """Items credited per publisher on the first and last snapshot dates, and the change."""
     first, last = F.lit(h.first_date), F.lit(h.last_date)
-    pubs = kind_rows(h.bridges, "publisher").where((F.col("date") == first) | (F.col("date") == last))
+    pubs = h.links("publisher").where((F.col("date") == first) | (F.col("date") == last))
     counts = pubs.groupBy(F.col("link_id").alias("publisher_id")).agg(
         F.count_distinct(F.when(F.col("date") == first, F.col("game_id"))).alias("items_first"),
         F.count_distinct(F.when(F.col("date") == last, F.col("game_id"))).alias("items_last"),

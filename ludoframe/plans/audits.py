@@ -107,6 +107,17 @@ def schema_differences(found: T.StructType, declared: T.StructType = ITEM_STAGE)
     return out
 
 
+class SchemaDrift(RuntimeError):
+    """A stage whose columns are not the declared ones; nothing of it is merged."""
+
+
+def require_declared(stage: DataFrame, declared: T.StructType) -> None:
+    """Raise ``SchemaDrift`` with every difference between a stage's columns and the declared ones."""
+    found = schema_differences(stage.schema, declared)
+    if found:
+        raise SchemaDrift("; ".join(f"{name}: {issue}, declared {want}, found {got}" for name, issue, want, got in found))
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Differences between the item stage as read and its declared schema; none gives no rows."""
     found = catalog.item_stage(spark, root).schema
@@ -126,13 +137,18 @@ def key_counts(table: str | F.Column, df: DataFrame, key: list[str], group: list
     ).select(name.alias("table_name"), "row_count", "distinct_keys", "duplicate_keys")
 
 
-def history_key_report(items: DataFrame, bridges: DataFrame, votes: DataFrame, recs: DataFrame) -> DataFrame:
+@history.over_histories
+def history_key_check(h: history.Histories) -> DataFrame:
+    """Key check of all nine histories: rows, distinct keys and repeated keys.
+
+    ``history_key_check.of`` reads stored tables, of which it needs the key columns only.
+    """
     return union_all(
         [
-            key_counts("items", items, list(history.ITEM_KEY)),
-            key_counts(F.col("kind"), bridges, ["date", "game_id", "link_id"], ["kind"]),
-            key_counts("suggested_players_full", votes, list(history.POLL_VOTE_KEY)),
-            key_counts("suggested_players", recs, list(history.RECOMMENDATION_KEY)),
+            key_counts("items", h.items, list(history.ITEM_KEY)),
+            key_counts(F.col("kind"), h.bridges, ["date", "game_id", "link_id"], ["kind"]),
+            key_counts("suggested_players_full", h.votes, list(history.POLL_VOTE_KEY)),
+            key_counts("suggested_players", h.recommendations, list(history.RECOMMENDATION_KEY)),
         ]
     )
 

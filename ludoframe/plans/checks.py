@@ -18,6 +18,7 @@ from ludoframe.operators.quality import count_if_columns, one_label_per_id, unio
 from ludoframe.operators.snapshot import item_snapshot
 from ludoframe.plans import daily
 from ludoframe.preset import COMPLEXITY_LABELS, COMPLEXITY_RANGE, ITEM_TYPES, LINK_KINDS, POLL_OPTIONS, RATING_RANGE
+from ludoframe.session import WorkTables
 from ludoframe.sources.stage import current_rows
 
 ITEM_MODEL = "item_snapshot"
@@ -67,6 +68,18 @@ class DailyModels:
         votes = poll_votes(polls_cur)
         return cls(item_snapshot(items_cur), bridges_long(items_cur), votes, poll_recommendations(votes))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The models by name, each bridge with the columns of its kind."""
+        links = {
+            f"{k}_bridge": self.bridges.where(F.col("kind") == k).select("date", "game_id", F.col("link_id").alias(f"{k}_id"), F.col("label").alias(k)) for k in LINK_KINDS
+        }
+        return {ITEM_MODEL: self.items, **links, VOTES_MODEL: self.votes, RECS_MODEL: self.recommendations}
+
+    def stored(self, spark: SparkSession) -> "DailyModels":
+        """The same models, each written once, for checks that read them many times."""
+        work = WorkTables(spark, "daily-models")
+        return DailyModels(*(work.write(df, name) for df, name in ((self.items, "items"), (self.bridges, "bridges"), (self.votes, "votes"), (self.recommendations, "recommendations"))))
+
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "DailyModels":
         return cls.from_stage(catalog.item_stage(spark, root), catalog.poll_stage(spark, root))
@@ -356,7 +369,7 @@ def label_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def check_suite_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared daily check with its failures; a failing row would stop the history load."""
-    return suite_report(spark, DailyModels.read(spark, root))
+    return suite_report(spark, DailyModels.read(spark, root).stored(spark))
 
 
 # ---------------------------------------------------------------------------------------------

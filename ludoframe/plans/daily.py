@@ -17,24 +17,22 @@ from ludoframe.preset import DENIED_LABELS
 from ludoframe.sources.stage import current_rows
 
 
-def current_item_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The item stage as a truncate-and-reload keeps it: each date's latest load only."""
+def _current_items(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(catalog.item_stage(spark, root))
 
 
-def current_poll_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The poll stage as a truncate-and-reload keeps it: each date's latest load only."""
+def _current_polls(spark: SparkSession, root: str) -> DataFrame:
     return current_rows(catalog.poll_stage(spark, root))
 
 
 def item_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Typed item snapshot of each date's current load, one row per staged row."""
-    return _snapshot(current_item_stage(spark, root))
+    return _snapshot(_current_items(spark, root))
 
 
 def _bridge(kind: str):
     def build(spark: SparkSession, root: str) -> DataFrame:
-        return bridge(current_item_stage(spark, root), kind)
+        return bridge(_current_items(spark, root), kind)
 
     build.__name__ = f"{kind}_bridge"
     build.__doc__ = f"Distinct links from items to their {kind} ids and labels, per date."
@@ -51,7 +49,7 @@ designer_bridge = _bridge("designer")
 
 def poll_votes(spark: SparkSession, root: str) -> DataFrame:
     """Poll votes of each date's current load with totals, shares, rank and recommendation."""
-    return _votes(current_poll_stage(spark, root))
+    return _votes(_current_polls(spark, root))
 
 
 def poll_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """History tables as the upsert of every stage load, in load order, leaves them.
 
 These are the declarative forms: one distributed job computes the final history of any number
-of loads. ``ludoframe.storage.history`` writes the same rows incrementally to date-partitioned
+of loads. ``ludoframe.jobs.history_load`` writes the same rows incrementally to date-partitioned
 tables; the two agree by construction and the tests hold them to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, wraps
 
@@ -20,6 +20,7 @@ from ludoframe.operators.bridges import bridges_long
 from ludoframe.operators.merge import merge_loads
 from ludoframe.operators.polls import poll_recommendations, poll_votes
 from ludoframe.operators.snapshot import item_snapshot
+from ludoframe.preset import DENIED_LABELS, LINK_KINDS
 
 LOAD = "staged_at"
 
@@ -34,9 +35,9 @@ def item_loads(item_stage: DataFrame) -> DataFrame:
     return item_snapshot(item_stage, keep=[LOAD])
 
 
-def bridge_loads(item_stage: DataFrame) -> DataFrame:
+def bridge_loads(item_stage: DataFrame, kinds: Sequence[str] = LINK_KINDS) -> DataFrame:
     """Bridge rows of every load and kind: ``(staged_at, kind, date, game_id, link_id, label)``."""
-    return bridges_long(item_stage, keep=[LOAD])
+    return bridges_long(item_stage, kinds, keep=[LOAD])
 
 
 def poll_vote_loads(poll_stage: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def item_history_from(item_stage: DataFrame) -> DataFrame:
     return merge_loads(item_loads(item_stage), ITEM_KEY, ("date", LOAD), LOAD, drop=[LOAD])
 
 
-def bridge_history_from(item_stage: DataFrame) -> DataFrame:
-    return merge_loads(bridge_loads(item_stage), BRIDGE_KEY, ("kind", "date", LOAD), LOAD, drop=[LOAD])
+def bridge_history_from(item_stage: DataFrame, kinds: Sequence[str] = LINK_KINDS) -> DataFrame:
+    return merge_loads(bridge_loads(item_stage, kinds), BRIDGE_KEY, ("kind", "date", LOAD), LOAD, drop=[LOAD])
 
 
 def poll_vote_history_from(poll_stage: DataFrame) -> DataFrame:
@@ -84,10 +85,6 @@ def recommendation_history(spark: SparkSession, root: str) -> DataFrame:
     return recommendation_history_from(catalog.poll_stage(spark, root))
 
 
-def kind_rows(bridge_hist: DataFrame, kind: str) -> DataFrame:
-    return bridge_hist.where(F.col("kind") == F.lit(kind))
-
-
 # ---- histories as the input of analyses --------------------------------------------------------
 
 
@@ -114,6 +111,11 @@ class Histories:
     items: DataFrame
     bridges: DataFrame
     votes: DataFrame
+    recommendations: DataFrame | None = None
+
+    def links(self, *kinds: str) -> DataFrame:
+        """The rows of ``bridges`` of some kinds."""
+        return self.bridges.where(F.col("kind").isin(*kinds))
 
     @cached_property
     def first_date(self) -> dt.date | None:
@@ -141,10 +143,18 @@ class StageHistories(Histories):
     def bridges(self) -> DataFrame:
         return bridge_history(self.spark, self.root)
 
+    def links(self, *kinds: str) -> DataFrame:
+        """Other kinds are neither unpacked nor merged."""
+        return bridge_history_from(catalog.item_stage(self.spark, self.root), kinds)
+
     @cached_property
     def votes(self) -> DataFrame:
         return poll_vote_history(self.spark, self.root)
 
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        return recommendation_history(self.spark, self.root)
+
     @cached_property
     def first_date(self) -> dt.date | None:
         return _boundary_date(catalog.item_stage(self.spark, self.root), F.min, lambda day, date: day > date)
@@ -213,8 +223,6 @@ QUALIFY row_number() OVER (PARTITION BY date, game_id ORDER BY staged_at DESC) =
 
 
 def _bridge_union_sql() -> str:
-    from ludoframe.preset import DENIED_LABELS, LINK_KINDS
-
     parts = []
     for kind in LINK_KINDS:
         deny = ", ".join("'" + v.replace("'", "''") + "'" for v in DENIED_LABELS[kind])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludoframe.operators.components import connected_components
-from ludoframe.plans.history import Histories, kind_rows, over_histories
+from ludoframe.plans.history import Histories, over_histories
 from ludoframe.session import checkpoint_root
 
 
@@ -43,7 +43,7 @@ def approx_top_publishers(h: Histories, share: float = 0.01) -> DataFrame:
     Counts are exact: one aggregation of (date, publisher) rows with map-side partial counts;
     the per-date item totals are one row per date and broadcast.
     """
-    pubs = kind_rows(h.bridges, "publisher")
+    pubs = h.links("publisher")
     totals = pubs.groupBy("date").agg(F.count_distinct("game_id").alias("_n"))
     counts = pubs.groupBy("date", F.col("link_id").alias("publisher_id")).agg(F.count_distinct("game_id").alias("est_items"))
     heavy = counts.join(F.broadcast(totals), "date").where(F.col("est_items") >= F.lit(share) * F.col("_n"))
@@ -69,7 +69,7 @@ def group_components(memberships: DataFrame, node: str, group: str) -> DataFrame
 def designer_collaboration_components(h: Histories) -> DataFrame:
     """Clusters of designers connected through co-credited items on the latest date."""
     last = F.lit(h.last_date)
-    credits = kind_rows(h.bridges, "designer").where(F.col("date") == last)
+    credits = h.links("designer").where(F.col("date") == last)
     return group_components(credits.select(F.col("link_id").alias("designer_id"), "game_id"), "designer_id", "game_id")
 
 
@@ -197,5 +197,5 @@ def cooccurrence_rank(
 def mechanic_cooccurrence_rank(h: Histories) -> DataFrame:
     """Centrality of each mechanic in the graph of mechanics used together on the latest date."""
     last = F.lit(h.last_date)
-    mech = kind_rows(h.bridges, "mechanic").where(F.col("date") == last)
+    mech = h.links("mechanic").where(F.col("date") == last)
     return cooccurrence_rank(mech.select(F.col("link_id").alias("mechanic_id"), "game_id"), "mechanic_id", "game_id")

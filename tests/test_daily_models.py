@@ -1,11 +1,12 @@
 import pytest
 
+from ludoframe.jobs import stage_tables
 from ludoframe.plans import daily
 from tests.compare import assert_same
 
 CASES = [
-    (daily.current_item_stage, daily.CURRENT_ITEM_STAGE_SQL),
-    (daily.current_poll_stage, daily.CURRENT_POLL_STAGE_SQL),
+    (stage_tables.current_item_stage, daily.CURRENT_ITEM_STAGE_SQL),
+    (stage_tables.current_poll_stage, daily.CURRENT_POLL_STAGE_SQL),
     (daily.item_snapshot, daily.ITEM_SNAPSHOT_SQL),
     (daily.category_bridge, daily.CATEGORY_BRIDGE_SQL),
     (daily.mechanic_bridge, daily.MECHANIC_BRIDGE_SQL),
