@@ -14,9 +14,9 @@ from pyspark.sql.types import StructField, StructType
 from ludoframe.catalog import read
 from ludoframe.llm.words import ALPHANUMERIC, Words, text_blocks, word_blocks
 
-#: Benchmark characters that one automaton holds. Larger benchmarks are dealt into several, which
-#: pass over the documents one after another.
-AUTOMATON_CHARACTERS = 20_000_000
+#: Benchmark characters that one automaton holds, which takes some 300 MB in every worker. Larger benchmarks are
+#: dealt into several, which pass over the documents one after another.
+AUTOMATON_CHARACTERS = 2_000_000
 
 MATCH = "struct<n_words: bigint, hits: array<struct<start: bigint, end: bigint, words: bigint>>, items: array<string>>"
 

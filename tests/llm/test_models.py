@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from ludoframe.llm.boosting import fit_boosted_trees
 from ludoframe.llm.nearest_vectors import nearest_vectors
 from ludoframe.llm.quality import document_quality, fit_quality, score_quality
-from ludoframe.llm.toxicity import document_toxicity, fit_toxic_tagger, score_toxicity
+from ludoframe.llm.toxicity import chains, document_toxicity, fit_toxic_tagger, score_toxicity
+from ludoframe.llm.words import ALPHANUMERIC, Words
 
 
-@pytest.mark.parametrize("job, label, least", [(document_quality, "quality", 0.95), (document_toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, sf001, job, label, least):
+@pytest.mark.parametrize("job, label, recall, precision", [(document_quality, "quality", 0.9, 0.9), (document_toxicity, "toxic", 0.6, 0.8)])
+def test_held_out_documents_of_either_label_are_told_apart(spark, sf001, job, label, recall, precision):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = job(spark, sf001).where("held_out").join(labels, "doc_id")
-    assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0] >= least
+    right, found, there = held.agg(F.sum(F.col("predicted") * F.col(label)), F.sum("predicted"), F.sum(label)).first()
+    assert right >= recall * there > 0 and right >= precision * found
+
+
+def test_tags_carry_on_through_long_sentences():
+    # Made-up insult after a hundred neutral words without a full stop.
+    texts = [f"You {'zorgface' if i % 3 == 0 else 'friend'} there{i}." for i in range(300)]
+    tagger = fit_toxic_tagger(pa.array(texts), np.array([float(i % 3 == 0) for i in range(300)]))
+    data = np.frombuffer(("word " * 100 + "zorgface you").encode(), np.uint8)
+    words = Words(data, np.array([0, len(data)]), ALPHANUMERIC)
+    assert chains(words)[0].tolist() == [0, 102] and np.flatnonzero(tagger.tag(words)[0] > 0.5).tolist() == [100]
 
 
 def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
