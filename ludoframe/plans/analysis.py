@@ -264,6 +264,36 @@ def item_validity_history(h: Histories) -> DataFrame:
     return ends.where("_opens").select("game_id", F.col("date").alias("valid_from"), "valid_to", *values)
 
 
+@over_histories
+def rating_turning_points(h: Histories, least: int = 3) -> DataFrame:
+    """Per item, the date on which its average rating shifted most clearly to another level.
+
+    Each date from which at least ``least`` ratings remain on either side splits the item's series in two; the
+    best split leaves the least squared error around the means of its sides, and the earliest of equal ones
+    counts. ``strength`` is the share of the whole series' squared error that it explains. Items with fewer
+    than twice ``least`` ratings, or with equal ones only, have none. An item has one row per snapshot date.
+    """
+    item, by_date = Window.partitionBy("game_id"), Window.partitionBy("game_id").orderBy("date")
+    rated = h.items.select("game_id", "date", "avg_rating").where("avg_rating IS NOT NULL AND NOT isnan(avg_rating)")
+    n, mean = F.count(F.lit(1)).over(item), F.avg("avg_rating").over(item)
+    varied = F.max("avg_rating").over(item) > F.min("avg_rating").over(item)
+    series = rated.select("*", n.alias("n"), mean.alias("mean"), varied.alias("varied")).where((F.col("n") >= 2 * least) & F.col("varied"))
+    # Around the mean, what one side lies above the other lies below, so one running sum tells both.
+    gap = F.col("avg_rating") - F.col("mean")
+    sides = series.select("*", (F.row_number().over(by_date) - 1).alias("before"), (F.sum(gap).over(by_date) - gap).alias("above"), F.sum(gap * gap).over(item).alias("total"))
+    splits = sides.where(F.col("before").between(least, F.col("n") - least))
+    explained = F.col("above") ** 2 * (1 / F.col("before") + 1 / (F.col("n") - F.col("before")))
+    splits = splits.withColumn("explained", explained).withColumn("most", F.max("explained").over(item))
+    best = splits.where(F.col("most") - F.col("explained") < 1e-9 * F.col("total")).groupBy("game_id").agg(F.min_by(F.struct("date", "mean", "above", "before", "n", "explained", "total"), "date").alias("s"))
+    return best.select(
+        "game_id",
+        "s.date",
+        (F.col("s.mean") + F.col("s.above") / F.col("s.before")).alias("mean_before"),
+        (F.col("s.mean") - F.col("s.above") / (F.col("s.n") - F.col("s.before"))).alias("mean_after"),
+        F.round(F.col("s.explained") / F.col("s.total"), 4).alias("strength"),
+    )
+
+
 def best_player_count_distribution(spark: SparkSession, root: str) -> DataFrame:
     """On the latest poll date: items recommended at each player count, per recommendation."""
     recs = daily.poll_recommendations(spark, root)
@@ -455,3 +485,17 @@ SELECT date, game_id, name, type, year_published, avg_rating, geek_rating, game_
   coalesce((SELECT list(c ORDER BY length(c), c) FROM best b WHERE b.date = i.date AND b.game_id = i.game_id), []) AS best_player_counts
 FROM ih i WHERE date = (SELECT max(date) FROM ih)
 """
+
+#: Every split's error from the values themselves.
+RATING_TURNING_POINTS_SQL = f"""{_H},
+r AS (SELECT game_id, date, avg_rating AS x FROM ih WHERE avg_rating IS NOT NULL AND NOT isnan(avg_rating)),
+t AS (SELECT game_id, count(*) * var_pop(x) AS total FROM r GROUP BY game_id HAVING count(*) >= 6 AND max(x) > min(x)),
+s AS (SELECT a.game_id, a.date, avg(b.x) FILTER (b.date < a.date) AS mean_before, avg(b.x) FILTER (b.date >= a.date) AS mean_after,
+             count(*) FILTER (b.date < a.date) * var_pop(b.x) FILTER (b.date < a.date)
+             + count(*) FILTER (b.date >= a.date) * var_pop(b.x) FILTER (b.date >= a.date) AS error
+      FROM r a JOIN r b ON a.game_id = b.game_id GROUP BY a.game_id, a.date
+      HAVING count(*) FILTER (b.date < a.date) >= 3 AND count(*) FILTER (b.date >= a.date) >= 3),
+k AS (SELECT s.*, total FROM s JOIN t USING (game_id) QUALIFY error - min(error) OVER (PARTITION BY game_id) < 1e-9 * total)
+SELECT game_id, date, mean_before, mean_after, round(1 - error / total, 4) AS strength
+FROM k QUALIFY date = min(date) OVER (PARTITION BY game_id)
+"""
