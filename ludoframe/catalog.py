@@ -5,29 +5,25 @@ Each table is ``<root>/<name>.parquet`` (a file or a folder of files) or ``<root
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ludoframe.session import path_exists
+
 TABLES = ("item_stage", "poll_stage", "xml_batches", "dump_archives", "dump_pages")
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """The path of a table; one with the ending ``.parquet`` comes first, and is assumed on remote storage."""
     root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return candidate
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if os.path.exists(f"{local}/{name}.parquet"):
-        return candidate
-    if os.path.exists(f"{local}/{name}"):
-        return f"{root}/{name}"
-    return candidate
+    named = f"{root}/{name}.parquet"
+    if "://" in root or path_exists(spark, named) or not path_exists(spark, f"{root}/{name}"):
+        return named
+    return f"{root}/{name}"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the catalogue folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def item_stage(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ which input files were consumed.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +19,15 @@ from ludoframe.jobs.ingest_job import StageStore
 from ludoframe.plans import history as H
 from ludoframe.plans.ingest import ingest_frames
 from ludoframe.schemas import ITEM_STAGE, XML_BATCHES
-from ludoframe.session import path_exists, scratch_path
+from ludoframe.session import file_system, path_exists, scratch_path
 
 
 def _stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A file stream over a table that is a folder of Parquet files or a single file."""
     reader = spark.readStream.schema(schema)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
+    fs, p = file_system(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
 
@@ -109,12 +108,12 @@ def document_ingest_stream(spark: SparkSession, batches_path: str, stage_root: s
 def streaming_stage_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The item history built by the continuous stage upsert over the whole item stage."""
     base = scratch_path(spark, "stream-history")
-    table = stage_upsert_stream(spark, catalog.table_path(root, "item_stage"), f"{base}/history", f"{base}/_checkpoint", finished=True)
+    table = stage_upsert_stream(spark, catalog.table_path(spark, root, "item_stage"), f"{base}/history", f"{base}/_checkpoint", finished=True)
     return table.read()
 
 
 def streaming_document_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The item stage kept by the continuous document ingestion over all fetched documents."""
     base = scratch_path(spark, "stream-stage")
-    store = document_ingest_stream(spark, catalog.table_path(root, "xml_batches"), f"{base}/stage", f"{base}/_checkpoint")
+    store = document_ingest_stream(spark, catalog.table_path(spark, root, "xml_batches"), f"{base}/stage", f"{base}/_checkpoint")
     return store.items.read().drop("staged_at")

@@ -7,15 +7,14 @@ import math
 
 import duckdb
 
-from ludoframe.catalog import TABLES, table_path
+from ludoframe.catalog import TABLES
 
 
 def duck(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = table_path(root, name)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from ludoframe import catalog
-from ludoframe.jobs import analysis_tables, backfill, daily_models
+from ludoframe.jobs import analysis_tables, backfill, daily_models, history_load
 from ludoframe.plans import analysis, daily, history, ingest
 from ludoframe.plans.history import Histories, StageHistories
 from ludoframe.session import scratch_path
@@ -13,10 +13,18 @@ def content(df):
 
 
 def test_analyses_of_stored_histories_equal_those_of_the_stage(spark, sf0001):
-    counts = {r.analysis: r.row_count for r in analysis_tables.refresh_analysis_tables(spark, sf0001).collect()}
-    assert len(counts) == 14
-    for query in (analysis.crowdfunding_cohort, analysis.item_profiles, analysis.rank_movers):
-        assert counts[query.__name__] == query(spark, sf0001).count()
+    base = scratch_path(spark, "t-analyses")
+    stage, polls = catalog.item_stage(spark, sf0001), catalog.poll_stage(spark, sf0001)
+    stored = Histories(
+        history_load.load_item_history(spark, stage, f"{base}/items").read(),
+        history_load.load_bridge_histories(spark, stage, f"{base}/bridges").read(),
+        history_load.load_poll_vote_history(spark, polls, f"{base}/votes").read(),
+    )
+    counts = {r.analysis: r.row_count for r in analysis_tables.refresh(spark, stored, f"{base}/tables").collect()}
+    assert len(counts) == len(analysis_tables.ANALYSES)
+    for query in analysis_tables.ANALYSES[:8]:
+        rows = content(spark.read.parquet(f"{base}/tables/{query.__name__}"))
+        assert rows == content(query(spark, sf0001)) and len(rows) == counts[query.__name__]
 
 
 def test_refresh_replaces_tables_even_with_nothing(spark, sf0001):
