@@ -6,16 +6,19 @@ session's checkpoint area and return what was written, read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludoframe import catalog
+from ludoframe.operators.versions import FROM, TO
 from ludoframe.plans import history as H
 from ludoframe.plans.audits import require_declared
+from ludoframe.preset import LINK_KINDS
 from ludoframe.schemas import BRIDGE_HISTORY, ITEM_SNAPSHOT, ITEM_STAGE, POLL_RECOMMENDATIONS, POLL_STAGE, POLL_VOTES
 from ludoframe.session import scratch_path
 from ludoframe.storage.tables import HistoryTable
+from ludoframe.storage.versions import VersionTable
 
 LOAD = H.LOAD
 
@@ -24,6 +27,11 @@ def item_history_table(spark: SparkSession, path: str, hook: Callable[[str], Non
     return HistoryTable(spark, path, H.ITEM_KEY, ("date", LOAD), LOAD, ITEM_SNAPSHOT.names, hook=hook)
 
 
+def item_version_table(spark: SparkSession, path: str) -> VersionTable:
+    columns = [*H.ITEM_KEY, FROM, TO, *(c for c in ITEM_SNAPSHOT.names if c not in H.ITEM_KEY)]
+    return VersionTable(spark, path, H.ITEM_KEY, ("date", LOAD), LOAD, columns)
+
+
 def bridge_history_table(spark: SparkSession, path: str) -> HistoryTable:
     """The six bridge histories: one folder per kind under ``path``, each partitioned by date."""
     return HistoryTable(spark, path, H.BRIDGE_KEY, ("kind", "date", LOAD), LOAD, BRIDGE_HISTORY.names, ("kind", "date"))
@@ -49,11 +57,22 @@ def load_item_history(spark: SparkSession, item_stage: DataFrame, path: str, **o
     return table
 
 
-def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str) -> HistoryTable:
-    """Merge every load's bridges into six histories under ``path``, in one pass over the stage."""
+def load_item_versions(spark: SparkSession, item_stage: DataFrame, path: str) -> VersionTable:
+    """Extend the versions of the item history at ``path`` by every load not yet recorded.
+
+    ``ludoframe.operators.versions.as_recorded`` reads the history as it stood at an instant.
+    """
+    require_declared(item_stage, ITEM_STAGE)
+    table = item_version_table(spark, path)
+    table.load(H.item_loads(item_stage), drop=[LOAD])
+    return table
+
+
+def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str, kinds: Sequence[str] = LINK_KINDS) -> HistoryTable:
+    """Merge every load's bridges into a history per kind under ``path``, in one pass over the stage."""
     require_declared(item_stage, ITEM_STAGE)
     table = bridge_history_table(spark, path)
-    table.load(H.bridge_loads(item_stage), drop=[LOAD])
+    table.load(H.bridge_loads(item_stage, kinds), drop=[LOAD])
     return table
 
 
@@ -80,6 +99,11 @@ def upsert_item_history(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def item_history_as_recorded(spark: SparkSession, root: str) -> DataFrame:
+    """Every state the item history ever had, so that a report can be repeated as it stood before a rerun."""
+    return load_item_versions(spark, catalog.item_stage(spark, root), scratch_path(spark, "item-versions")).read()
+
+
 def upsert_bridge_histories(spark: SparkSession, root: str) -> DataFrame:
     """Merge every load's six bridges into their histories; returned as one frame with a kind column."""
     return load_bridge_histories(spark, catalog.item_stage(spark, root), scratch_path(spark, "bridge-history")).read()

@@ -210,17 +210,42 @@ ITEM_COLUMNS = (
     "num_wishlist, num_for_trade, num_want_in_trade, game_rank"
 )
 
-ITEM_HISTORY_SQL = f"""
+_ACCEPTED_ITEMS_SQL = f"""
 WITH s AS (SELECT DISTINCT staged_at, {_SNAPSHOT_EXPRS} FROM item_stage),
 bad AS (
   SELECT DISTINCT date, staged_at FROM (
     SELECT date, staged_at, game_id, count(*) AS n FROM s GROUP BY ALL)
   WHERE n > 1 OR game_id IS NULL OR date IS NULL),
 acc AS (SELECT s.* FROM s ANTI JOIN bad ON s.date IS NOT DISTINCT FROM bad.date AND s.staged_at = bad.staged_at)
+"""
+
+ITEM_HISTORY_SQL = f"""{_ACCEPTED_ITEMS_SQL}
 SELECT {ITEM_COLUMNS} FROM acc
 QUALIFY row_number() OVER (PARTITION BY date, game_id ORDER BY staged_at DESC) = 1
 """
 
+_ITEM_VALUES = ITEM_COLUMNS.removeprefix("date, game_id, ")
+
+ITEM_HISTORY_AS_RECORDED_SQL = f"""{_ACCEPTED_ITEMS_SQL},
+begun AS (
+  SELECT * FROM acc
+  WINDOW w AS (PARTITION BY date, game_id ORDER BY staged_at)
+  QUALIFY row_number() OVER w = 1 OR lag(row({_ITEM_VALUES})) OVER w IS DISTINCT FROM row({_ITEM_VALUES}))
+SELECT date, game_id, staged_at AS recorded_from,
+  lead(staged_at) OVER (PARTITION BY date, game_id ORDER BY staged_at) AS recorded_to, {_ITEM_VALUES}
+FROM begun
+"""
+
+LIVE_RANK_CHANGES_SQL = f"""{_ACCEPTED_ITEMS_SQL},
+counted AS (
+  SELECT game_id, date, staged_at, game_rank FROM acc
+  QUALIFY date >= max(date) OVER (PARTITION BY game_id ORDER BY staged_at, date)),
+known AS (
+  SELECT game_id, date, staged_at, lag(date) OVER w AS prev_date, lag(game_rank) OVER w AS prev_rank, game_rank AS rank
+  FROM counted WINDOW w AS (PARTITION BY game_id ORDER BY staged_at, date))
+SELECT * FROM known WHERE prev_date IS NOT NULL AND prev_rank IS DISTINCT FROM rank
+"""
+
 
 def _bridge_union_sql() -> str:
     parts = []
@@ -297,3 +322,23 @@ RECOMMENDATION_HISTORY_SQL = f"""
 SELECT DISTINCT date, game_id, suggested_player_count, player_count_recommendation
 FROM ({POLL_VOTE_LOADS_SQL}) WHERE player_count_recommendation IS NOT NULL
 """
+
+PERIOD_TRENDS_SQL = f"""
+WITH items AS ({ITEM_HISTORY_SQL}), links AS ({BRIDGE_HISTORY_SQL}),
+spans AS (
+  SELECT date, 'day' AS period, date AS period_start FROM items UNION
+  SELECT date, 'week', CAST(date_trunc('week', date) AS DATE) FROM items UNION
+  SELECT date, 'month', CAST(date_trunc('month', date) AS DATE) FROM items UNION
+  SELECT date, 'all', (SELECT min(date) FROM items) FROM items),
+figures AS (
+  SELECT period, period_start, type, count(DISTINCT date) AS snapshot_days, count(DISTINCT game_id) AS items,
+    avg(avg_rating) AS mean_rating, min(game_rank) AS best_rank
+  FROM items JOIN spans USING (date) GROUP BY GROUPING SETS ((period, period_start, type), (period, period_start))),
+credits AS (
+  SELECT period, period_start, type, count(DISTINCT link_id) AS designers
+  FROM items JOIN links USING (date, game_id) JOIN spans USING (date)
+  WHERE kind = 'designer' GROUP BY GROUPING SETS ((period, period_start, type), (period, period_start)))
+SELECT f.period, f.period_start, f.type, snapshot_days, items, coalesce(designers, 0) AS designers, mean_rating, best_rank
+FROM figures f LEFT JOIN credits c
+  ON f.period = c.period AND f.period_start = c.period_start AND f.type IS NOT DISTINCT FROM c.type
+"""

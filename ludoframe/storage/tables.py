@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,17 +221,26 @@ class HistoryTable(PartitionedTable):
             latest = latest_per_key(accepted.join(several, parts, "left_semi"), self.key, self.order_col, drop)
             winners = accepted.join(several, parts, "left_anti").select(*data_cols).unionByName(latest.select(*data_cols))
         if self.exists():
-            old = self.read()
-            # May take in a partition that no load touches, which is then written as it was.
-            for i, part in enumerate(parts):
-                old = old.where(F.col(part).isin(sorted({t[i] for t in merged_loads})))
-            kept = old.join(winners.select(*self.key), self.key, "left_anti")
+            kept = self._stored_rows(merged_loads).join(winners.select(*self.key), self.key, "left_anti")
             winners = kept.select(*data_cols).unionByName(winners)
+        self._write_checked(winners, self.key, staging)
+
+    def _stored_rows(self, touched: Iterable[tuple]) -> DataFrame:
+        """Stored rows of the touched partitions.
+
+        May take in a partition that no load touches, which is then written as it was.
+        """
+        touched, old = list(touched), self.read()
+        for i, part in enumerate(self.partition_cols):
+            old = old.where(F.col(part).isin(sorted({t[i] for t in touched})))
+        return old
+
+    def _write_checked(self, rows: DataFrame, key: Sequence[str], staging: str) -> None:
         self.hook("before_staging")
-        winners.hint("rebalance", *parts).write.partitionBy(*parts).parquet(staging)
+        rows.hint("rebalance", *self.partition_cols).write.partitionBy(*self.partition_cols).parquet(staging)
         self.hook("after_staging")
-        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.key])
-        bad = self.spark.read.parquet(staging).groupBy(*self.key).count().where((F.col("count") > 1) | null_key).first()
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        bad = self.spark.read.parquet(staging).groupBy(*key).count().where((F.col("count") > 1) | null_key).first()
         if bad:
             raise KeyViolation(f"{self.path}: merge would hold key {tuple(bad)[:-1]} {bad['count']} times")
 

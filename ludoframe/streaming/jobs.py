@@ -22,7 +22,7 @@ from ludoframe.schemas import ITEM_STAGE, XML_BATCHES
 from ludoframe.session import file_system, path_exists, scratch_path
 
 
-def _stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A file stream over a table that is a folder of Parquet files or a single file."""
     reader = spark.readStream.schema(schema)
     fs, p = file_system(spark, path)
@@ -62,7 +62,7 @@ def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str,
         merge_complete(final=False)
 
     query = (
-        _stream_files(spark, stage_path, ITEM_STAGE)
+        stream_files(spark, stage_path, ITEM_STAGE)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -95,7 +95,7 @@ def document_ingest_stream(spark: SparkSession, batches_path: str, stage_root: s
         store.write_dates(frames, dates, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
     query = (
-        _stream_files(spark, batches_path, XML_BATCHES)
+        stream_files(spark, batches_path, XML_BATCHES)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
