@@ -13,11 +13,11 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludoframe.operators.merge import judged_loads, latest_per_key, without_refused
+from ludoframe.operators.merge import judged_loads, latest_per_key, merge_loads, without_refused
 from ludoframe.schemas import same_columns
 from ludoframe.session import file_system, path_exists
 
@@ -106,8 +106,8 @@ class HistoryTable(PartitionedTable):
 
     The key holds every partition column. Layout under ``path``: the data partitions, ``_loads``
     (log of applied loads), ``_rows/<txn>`` (the rows of the loads being merged), ``_staging/<txn>``
-    (the merged copy of the touched partitions) and ``_pending/<txn>`` (the load ids a merge is about
-    to publish). A merge is published only after its staging copy is complete and key-checked, and
+    (the merged copy of the touched partitions), ``_pending/<txn>`` (the load ids a merge is about
+    to publish), ``_withdrawn`` (log of withdrawn loads) and ``_emptied/<txn>`` (partitions these leave empty). A merge is published only after its staging copy is complete and key-checked, and
     recorded in the log only after publishing; a restart republishes a checked staging copy whose
     loads are not yet logged, so an interrupted merge never leaves a half-written date behind.
     """
@@ -159,12 +159,23 @@ class HistoryTable(PartitionedTable):
 
     def _publish(self, txn: str) -> None:
         """Replace the partitions of the staging copy, whose files are already grouped by partition."""
-        staged = self.spark.read.parquet(f"{self.path}/_staging/{txn}")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_cols).parquet(self.path)
+        if list_dirs(self.spark, f"{self.path}/_staging/{txn}"):
+            staged = self.spark.read.parquet(f"{self.path}/_staging/{txn}")
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_cols).parquet(self.path)
+        if path_exists(self.spark, f"{self.path}/_emptied/{txn}"):
+            self._empty_partitions(self.spark.read.parquet(f"{self.path}/_emptied/{txn}"))
         self.hook("after_publish")
         self._record(txn, self.spark.read.parquet(f"{self.path}/_pending/{txn}"))
         self.hook("after_record")
 
+    def _empty_partitions(self, partitions: DataFrame) -> None:
+        """Leave partitions without rows; ``partitions`` holds one row for each."""
+        data = self.schema()
+        columns = T.StructType([f for f in data.fields if f.name not in self.partition_cols])
+        for row in partitions.select(*self.partition_cols).collect():
+            folder = "/".join(f"{c}={_partition_literal(row[c])}" for c in self.partition_cols)
+            self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def recover(self) -> int:
         """Republish checked staging copies whose loads are not logged; returns how many."""
         logged = set()
@@ -240,7 +251,7 @@ class HistoryTable(PartitionedTable):
         rows.hint("rebalance", *self.partition_cols).write.partitionBy(*self.partition_cols).parquet(staging)
         self.hook("after_staging")
         null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        bad = self.spark.read.parquet(staging).groupBy(*key).count().where((F.col("count") > 1) | null_key).first()
+        bad = self.spark.read.schema(rows.schema).parquet(staging).groupBy(*key).count().where((F.col("count") > 1) | null_key).first()
         if bad:
             raise KeyViolation(f"{self.path}: merge would hold key {tuple(bad)[:-1]} {bad['count']} times")
 
@@ -266,3 +277,52 @@ class HistoryTable(PartitionedTable):
                 cond = term if cond is None else cond & term
             results.append(self.merge(todo.where(cond), drop))
         return results
+
+    def withdraw(self, loads: DataFrame, withdrawn: DataFrame, drop: Sequence[str] = ()) -> list[Row]:
+        """Leave the partitions of withdrawn loads as if these had never been merged.
+
+        ``loads`` are the rows of all loads, from which these partitions are merged again. ``withdrawn`` has one
+        row per load, with some of the columns that identify loads. Withdrawn loads stay in the log, so they are
+        not merged again. Returns for each partition ``rows_before``, ``removed`` keys, ``restored`` keys, whose
+        rows differ now, and ``rows_after``.
+        """
+        self.recover()
+        applied = self.applied_loads()
+        if applied is None or not self.exists():
+            return []
+        spark, parts, log = self.spark, self.partition_cols, f"{self.path}/_withdrawn"
+        gone = applied.join(F.broadcast(withdrawn), withdrawn.columns, "left_semi").select(*self.load_cols)
+        # A load may have left no rows here; its partitions are counted all the same.
+        shared = [c for c in withdrawn.columns if c in parts]
+        partitions = [tuple(r) for r in applied.join(F.broadcast(withdrawn), shared, "left_semi").select(*parts).distinct().collect()]
+        if not partitions:
+            return []
+        txn = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+        gone.write.mode("append").parquet(log)
+        remaining = applied.join(spark.read.parquet(log), self.load_cols, "left_anti")
+        touched = F.broadcast(spark.createDataFrame(partitions, T.StructType([applied.schema[c] for c in parts])))
+        rows = loads.join(F.broadcast(remaining.join(touched, parts, "left_semi")), self.load_cols, "left_semi").select(*loads.columns)
+        staging = f"{self.path}/_staging/{txn}"
+        merged = merge_loads(rows, self.key, self.load_cols, self.order_col, drop)
+        self._write_checked(merged, self.key, staging)
+
+        before = self._stored_rows(partitions).join(touched, parts, "left_semi")
+        values = F.struct(*[F.col(c) for c in merged.columns if c not in self.key] or [F.lit(0)])
+        after = spark.read.schema(merged.schema).parquet(staging).select(*self.key, values.alias("_after"))
+        compared = before.select(*self.key, values.alias("_before")).join(after, self.key, "left")
+        left = F.col("_after").isNotNull()
+        changes = compared.groupBy(*parts).agg(
+            F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(~left).alias("removed"),
+            F.count_if(left & ~F.col("_before").eqNullSafe(F.col("_after"))).alias("restored"),
+            F.count_if(left).alias("rows_after"),
+        )
+        found = changes.collect()  # one row per partition
+        emptied = [tuple(r[c] for c in parts) for r in found if not r.rows_after]
+        if emptied:
+            spark.createDataFrame(emptied, T.StructType([applied.schema[c] for c in parts])).write.parquet(f"{self.path}/_emptied/{txn}")
+        applied.join(touched, parts, "left_semi").select(*self.load_cols).write.parquet(f"{self.path}/_pending/{txn}")
+        self.hook("before_publish")
+        self._publish(txn)
+        remove_own(spark, staging)
+        return found

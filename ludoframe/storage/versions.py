@@ -44,3 +44,6 @@ class VersionTable(HistoryTable):
         late = judged.join(newest, self.partition_cols).where(F.col(self.order_col) < F.col("_newest")).first()
         if late:
             raise LoadOutOfOrder(f"{self.path}: {late.asDict()}")
+
+    def withdraw(self, *args, **options) -> None:
+        raise NotImplementedError("what was on record stays on record")
