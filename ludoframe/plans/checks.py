@@ -241,9 +241,45 @@ def failing_items(m: DailyModels) -> DataFrame:
 # ---- the suite ------------------------------------------------------------------------------
 
 
+def row_rule_failures(m: DailyModels) -> DataFrame:
+    """Failures of the rules that judge a row by itself, each model being read once."""
+    items = {("not_null", c): F.col(c).isNull() for c in ITEM_NOT_NULL} | {("not_negative", c): F.col(c) < 0 for c in ITEM_NOT_NEGATIVE}
+    items |= {("accepted_range", c): ~F.col(c).between(lo, hi) for c, (lo, hi) in ACCEPTED_RANGES}
+    links = {("not_null", c): F.col(c).isNull() for c in ("date", "game_id", "link_id")}
+    votes = {("not_null", c): F.col(c).isNull() for c in VOTES_NOT_NULL} | {("not_negative", c): F.col(c) < 0 for c in VOTES_NOT_NEGATIVE}
+
+    def counted(df: DataFrame, group: list[str], tests: dict[tuple[str, str], F.Column], model: F.Column) -> DataFrame:
+        named = count_if_columns(df, group, {" ".join(name): test for name, test in tests.items()})
+        rule, column = (F.split_part("name", F.lit(" "), F.lit(i)) for i in (1, 2))
+        if "kind" in group:
+            column = F.when(column == "link_id", _bridge_id_column()).otherwise(column)
+        return named.select(model.alias("model"), rule.alias("rule"), column.alias("column_name"), "date", "failures")
+
+    return union_all(
+        [
+            counted(m.items, ["date"], items, F.lit(ITEM_MODEL)),
+            counted(m.bridges, ["kind", "date"], links, _bridge_model()),
+            counted(m.votes, ["date"], votes, F.lit(VOTES_MODEL)),
+        ]
+    )
+
+
+def value_failures(m: DailyModels) -> DataFrame:
+    """How many values of a column are not accepted, each value counting once a date."""
+    frames = []
+    for name, df in ((ITEM_MODEL, m.items), (VOTES_MODEL, m.votes)):
+        refused = [
+            F.when(~F.col(c).isin(list(values)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+            for model, c, values in ACCEPTED_VALUES
+            if model == name
+        ]
+        found = df.select(F.lit(name).alias("model"), "date", F.inline(F.array_compact(F.array(*refused)))).distinct()
+        frames.append(found.groupBy("model", "column_name", "date").agg(F.count(F.lit(1)).alias("failures")))
+    return union_all(frames).select("model", F.lit("accepted_values").alias("rule"), "column_name", "date", "failures")
+
+
 def suite_failures(m: DailyModels) -> DataFrame:
     """Every failing declared check as ``(model, rule, column_name, date, failures)``."""
-    nn = not_null_report(m).select("model", F.lit("not_null").alias("rule"), "column_name", "date", "failures")
     uid = unique_id_report(m).groupBy("date").agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(ITEM_MODEL).alias("model"), F.lit("unique").alias("rule"), F.lit("game_id").alias("column_name"), "date", "failures"
     )
@@ -254,20 +290,13 @@ def suite_failures(m: DailyModels) -> DataFrame:
     keys = model_key_report(m).select("model", "date").unionByName(item_keys).groupBy("model", "date").agg(F.count(F.lit(1)).alias("failures")).select(
         "model", F.lit("unique_combination_of_columns").alias("rule"), F.lit("key").alias("column_name"), "date", "failures"
     )
-    nneg = not_negative_report(m).select("model", F.lit("not_negative").alias("rule"), "column_name", "date", "failures")
-    av = accepted_values_report(m).groupBy("model", "column_name", "date").agg(F.count(F.lit(1)).alias("failures")).select(
-        "model", F.lit("accepted_values").alias("rule"), "column_name", "date", "failures"
-    )
-    ar = accepted_range_report(m).select(
-        F.lit(ITEM_MODEL).alias("model"), F.lit("accepted_range").alias("rule"), "column_name", "date", "failures"
-    )
     rel = orphan_report(m).groupBy("model", "date").agg(F.sum("row_count").alias("failures")).select(
         "model", F.lit("relationships").alias("rule"), F.lit("game_id").alias("column_name"), "date", "failures"
     )
     lab = label_consistency_report(m).groupBy("model", "date").agg(F.count(F.lit(1)).alias("failures")).select(
         "model", F.lit("unique_id_pair").alias("rule"), F.lit("label").alias("column_name"), "date", "failures"
     )
-    return union_all([nn, uid, urk, keys, nneg, av, ar, rel, lab]).withColumn("failures", F.col("failures").cast("long"))
+    return union_all([row_rule_failures(m), value_failures(m), uid, urk, keys, rel, lab]).withColumn("failures", F.col("failures").cast("long"))
 
 
 def declared_checks() -> list[tuple[str, str, str]]:

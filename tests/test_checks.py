@@ -32,3 +32,18 @@ def test_suite_covers_every_declared_check(spark, sf001):
     assert ("item_snapshot", "unique", "game_id") in failing
     with pytest.raises(checks.CheckFailed):
         checks.gate(checks.suite_failures(checks.DailyModels.read(spark, sf001)))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_suite_counts_what_the_single_reports_count(spark, request, folder):
+    m = checks.DailyModels.read(spark, request.getfixturevalue(folder)).stored(spark)
+    values = checks.accepted_values_report(m).groupBy("model", "column_name", "date").count()
+    singles = {
+        "not_null": checks.not_null_report(m).select("model", "column_name", "date", "failures"),
+        "not_negative": checks.not_negative_report(m).select("model", "column_name", "date", "failures"),
+        "accepted_range": checks.accepted_range_report(m).selectExpr("'item_snapshot'", "column_name", "date", "failures"),
+        "accepted_values": values,
+    }
+    rows = checks.suite_failures(m).collect()
+    for rule, single in singles.items():
+        assert {tuple(r)[:1] + tuple(r)[2:] for r in rows if r.rule == rule} == {tuple(r) for r in single.collect()}
