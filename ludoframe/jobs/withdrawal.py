@@ -29,6 +29,8 @@ def reruns(loads: DataFrame) -> DataFrame:
 def withdraw(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame, base: str, loads: DataFrame | None = None) -> DataFrame:
     """Merge the stages' new loads into the histories under ``base``, then take back ``loads``.
 
+    The histories are those that ``ludoframe.jobs.history_load`` keeps, with whole loads and no items held back.
+
     ``loads`` has the columns ``date`` and ``staged_at``; by default all loads but the first of each date go. Loads
     that neither stage holds are ignored. The stages must still hold the other loads of the same dates, since
     these dates are merged again from them. Withdrawn loads stay out of later history loads.
