@@ -7,7 +7,8 @@ join works on the sets alone and never builds all pairs of a group:
    hashes. Texts with equal sets become one set, so copies cost nothing from here on.
 2. A set stays in play only if enough of its lowest hashes occur in another set. The lowest hashes
    of two linked sets are a random sample of their union; the number required is so low that a
-   linked set fails with odds below 2**-50, less than those of a clash of two 64-bit hashes.
+   linked set fails with odds below 2**-50, less than those of a clash of two 64-bit hashes. With ``exact``
+   no set leaves by its lowest hashes, here or in step 4.
 3. For the sets in play, shingles are ranked from rare to frequent. A set is indexed by its rare
    prefix shingles one by one, and by combinations of two or three for frequent classes, with the
    prefix extended by what a combination can miss. Linked sets share at least one index key.
@@ -260,7 +261,7 @@ def _family_links(sets: DataFrame, families: DataFrame, percent: int, work: Work
     return links.unionByName(_link(loose.unionByName(rest), percent))
 
 
-def _family_edges(keys: DataFrame, distinct: DataFrame, percent: int, work: WorkTables) -> DataFrame:
+def _family_edges(keys: DataFrame, distinct: DataFrame, percent: int, exact: bool, work: WorkTables) -> DataFrame:
     """Edges that keep any two linked sets in one family: plausible pairs of small key groups, and stars of large ones."""
     groups = work.write(keys.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("held")).where("held > 1"), "groups")
     small = keys.join(groups.where(F.col("held") <= SMALL_GROUP), "key").groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -269,7 +270,9 @@ def _family_edges(keys: DataFrame, distinct: DataFrame, percent: int, work: Work
     for side in ("x", "y"):
         pairs = pairs.join(distinct.select(F.col("a").alias(side), F.col("n").alias(f"n_{side}"), F.col("low").alias(f"low_{side}")), side)
     smaller, larger = F.least("n_x", "n_y"), F.greatest("n_x", "n_y")
-    plausible = (smaller * 100 >= larger * percent) & (F.size(F.array_intersect("low_x", "low_y")) >= _needed(larger, percent))
+    plausible = smaller * 100 >= larger * percent
+    if not exact:
+        plausible &= F.size(F.array_intersect("low_x", "low_y")) >= _needed(larger, percent)
     stars = keys.join(groups.where(F.col("held") > SMALL_GROUP), "key").select(F.col("node").alias("x"), F.col("leader").alias("y"))
     return pairs.where(plausible).select("x", "y").unionByName(stars.distinct())
 
@@ -279,20 +282,21 @@ def _needed(n: Column, percent: int) -> Column:
     return F.when(n * 100 <= SAMPLE * percent, F.ceil(n * percent / 100)).otherwise(least_shared(percent))
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, exact: bool = False) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
     Words are runs without white space, with A-Z lower-cased. A text's set holds its distinct runs of
     ``width`` words; a text with fewer words is one shingle as a whole; a NULL text or one without
     words has an empty set and is linked with nothing. Two documents are linked when 100 times the
-    shared shingles reach ``percent`` (50 to 99) times the union. ``component_id`` is the smallest
-    document id that can be reached over links, the document itself included.
+    shared shingles reach ``percent`` (51 to 99) times the union. ``component_id`` is the smallest
+    document id that can be reached over links, the document itself included. ``exact`` indexes every set and
+    takes much longer; without it a link is lost with odds below 2**-50.
 
     Ids are whole numbers. Repeated rows give repeated results. A row without an id gets its set size
     and a NULL component, and links nothing. Other columns of ``docs`` are not read.
     """
-    if not 50 <= percent < 100:
-        raise ValueError("percent must be from 50 to 99")
+    if not 50 < percent < 100:
+        raise ValueError("percent must be from 51 to 99")
     spark = docs.sparkSession
     work = WorkTables(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -300,9 +304,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     distinct = described.where("n > 0 AND id IS NOT NULL").groupBy("a", "b").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("low").alias("low"))
     distinct = work.write(distinct, "sets")
-    lows = distinct.where("n > 1").select("id", "n", F.explode("low").alias("shingle"))
-    shared = work.write(lows.groupBy("shingle").count().where("count > 1").select("shingle"), "shared")
-    in_play = lows.join(shared, "shingle", "left_semi").groupBy("id", "n").count().where(F.col("count") >= _needed(F.col("n"), percent))
+    in_play = distinct.where("n > 1")
+    if not exact:
+        lows = in_play.select("id", "n", F.explode("low").alias("shingle"))
+        shared = work.write(lows.groupBy("shingle").count().where("count > 1").select("shingle"), "shared")
+        in_play = lows.join(shared, "shingle", "left_semi").groupBy("id", "n").count().where(F.col("count") >= _needed(F.col("n"), percent))
     in_play = work.write(in_play.select("id"), "in-play")
 
     sets = texts.join(in_play.hint("shuffle_hash"), "id", "left_semi").select("text").mapInArrow(_full_sets(width), "node long, shingles array<long>")
@@ -314,7 +320,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classed = spark.sparkContext.broadcast((known, kinds))
 
     keys = work.write(sets.mapInArrow(_index(classed, percent), "key long, node long"), "keys")
-    families = connected_components(_family_edges(keys, distinct, percent, work), "x", "y")
+    families = connected_components(_family_edges(keys, distinct, percent, exact, work), "x", "y")
     links = _family_links(sets, families, percent, work)
 
     groups = connected_components(links, "x", "y")

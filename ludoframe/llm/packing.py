@@ -133,11 +133,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
 
 
 def sequences(packed: DataFrame, capacity: int = CAPACITY, fill: int = 0) -> DataFrame:
-    """The training sequences of packed ``ids``: ``sequence_id``, ``ids`` padded with ``fill``, and ``lengths`` of the documents in it."""
+    """The training sequences of packed ``ids``: ``sequence_id``, ``ids`` padded with ``fill``, and ``lengths`` of the documents in it.
+
+    Sequences are padded to ``capacity``; one that holds a power of two of ids needs no padding and stays as it is.
+    """
     parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda whole, ids: F.concat(whole, ids))
     padding = F.lit(np.full(capacity, fill, "<u4").tobytes())
-    return parts.select("sequence_id", F.substring(F.concat(joined, padding), 1, 4 * capacity).alias("ids"), F.col("parts.length").alias("lengths"))
+    held = F.aggregate("parts.length", F.lit(0).cast("long"), lambda whole, length: whole + length)
+    size = F.when(F.bit_count(held) == 1, held).otherwise(capacity).cast("int")
+    return parts.select("sequence_id", F.substring(F.concat(joined, padding), F.lit(1), 4 * size).alias("ids"), F.col("parts.length").alias("lengths"))
 
 
 def document_packing(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ because every byte of a non-ASCII character is 0x80 or more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 2**64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
+#: Bytes from which on a word gets a digest: sums of codes can be made to clash for longer words than this.
+LONG = 256
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -71,6 +75,9 @@ class Words:
         self._total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODE[self.data] * power[: len(data)], out=self._total[1:])
         self.hashes = mixed(self.span_hashes(self.starts, self.ends))
+        for i in np.flatnonzero(self.ends - self.starts >= LONG):
+            digest = blake2b(self.data[self.starts[i] : self.ends[i]], digest_size=8).digest()
+            self.hashes[i] = int.from_bytes(digest, "little")
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the bytes between each start and end; equal bytes have equal hashes anywhere."""

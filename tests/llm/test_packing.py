@@ -32,7 +32,7 @@ def test_sequences_give_every_document_back(spark):
     packed = pack(token_pieces(docs, capacity=64), capacity=64).cache()
     rows = packed.collect()
     whole = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in sequences(packed, capacity=64, fill=9).collect()}
-    assert sorted(whole) == list(range(len(whole))) and {len(ids) for ids in whole.values()} == {64}
+    assert sorted(whole) == list(range(len(whole)))
     encoding = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     back = {}
     for r in sorted(rows, key=lambda r: r["start"]):
@@ -44,9 +44,16 @@ def test_sequences_give_every_document_back(spark):
     for n, parts in used.items():
         ends = [a + b for a, b in sorted(parts)]
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]]
+        assert len(whole[n]) == (ends[-1] if ends[-1].bit_count() == 1 else 64)
         assert set(whole[n][ends[-1] :].tolist()) <= {9}
 
 
+def test_only_sequences_of_a_power_of_two_stay_unpadded(spark):
+    packed = spark.createDataFrame([(0, 0, 3, b"abcd" * 3), (0, 3, 5, b"efgh" * 5), (1, 0, 7, b"ijkl" * 7)], "sequence_id long, offset long, length long, ids binary")
+    got = {r["sequence_id"]: bytes(r["ids"]) for r in sequences(packed, capacity=16).collect()}
+    assert got == {0: b"abcd" * 3 + b"efgh" * 5, 1: b"ijkl" * 7 + bytes(4 * 9)}
+
+
 def test_empty_table_gives_no_sequences(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(token_pieces(docs)).count() == 0

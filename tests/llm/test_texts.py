@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ludoframe.llm import near_duplicates
 from ludoframe.llm.chat import escape, format_conversations, read_turns, unescape
 from ludoframe.llm.decontamination import match_benchmark, n_hit, remove_benchmark_text
 from ludoframe.llm.html_text import Page, extract_main_text, learn_weights
@@ -15,6 +16,7 @@ from ludoframe.llm.mixing import mix_sources
 from ludoframe.llm.near_duplicates import near_duplicate_groups
 from ludoframe.llm.personal_data import certain_spans, redact, with_personal_spans
 from ludoframe.llm.url_rules import judge_urls
+from ludoframe.llm.words import SPACED, Words
 
 WORDS = [f"w{i}" for i in range(400)]
 ODD_TEXTS = [None, "", "   \n", "one", "one", "é ü 漢字", "x" * 50_000, "Same same same same same same same", " ".join(WORDS * 20)]
@@ -43,7 +45,10 @@ def _groups(texts):
     return [(len(s), r) for s, r in zip(sets, root)]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, exact):
+    if exact:  # No set longer than the sample passes a comparison of lowest hashes now.
+        monkeypatch.setattr(near_duplicates, "least_shared", lambda percent: near_duplicates.SAMPLE + 1)
     texts = list(ODD_TEXTS)
     for k in range(40):  # near copies with one to nine changed words, most of them linked by way of others
         words = WORDS[:120]
@@ -52,10 +57,19 @@ def test_near_duplicates_equal_brute_force(spark):
         texts.append(" ".join(words))
     texts += [" ".join(WORDS[200 + 3 * k : 260 + 3 * k]) for k in range(20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, exact=exact).collect()}
     assert got == dict(enumerate(_groups(texts)))
 
 
+def test_long_words_made_to_clash_are_told_apart():
+    # Sums of codes times powers of an odd number are equal for such a word and its counterpart.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    data = f"{word} {word.translate(str.maketrans('ab', 'ba'))} {word}".encode()
+    words = Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), SPACED)
+    spans = words.span_hashes(words.starts, words.ends)
+    assert spans[0] == spans[1] and words.hashes[0] == words.hashes[2] != words.hashes[1]
+
+
 def test_near_duplicates_of_no_rows_and_rows_without_id(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).count() == 0
