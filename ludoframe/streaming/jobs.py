@@ -17,7 +17,7 @@ from ludoframe import catalog
 from ludoframe.jobs.history_load import item_history_table
 from ludoframe.jobs.ingest_job import StageStore
 from ludoframe.plans import history as H
-from ludoframe.plans.ingest import ingest_frames
+from ludoframe.plans.ingest import counted_documents, judged, lookup_rows
 from ludoframe.schemas import ITEM_STAGE, XML_BATCHES
 from ludoframe.session import file_system, path_exists, scratch_path
 
@@ -77,22 +77,23 @@ def stage_upsert_stream(spark: SparkSession, stage_path: str, history_path: str,
 def document_ingest_stream(spark: SparkSession, batches_path: str, stage_root: str, checkpoint: str) -> StageStore:
     """Ingest documents as they are fetched, keeping the stage equal to a batch ingestion.
 
-    Each micro-batch is archived by batch id; the run dates it touches are then ingested again
-    from every archived document of those dates, and their stage partitions replaced whole. A
-    later fetch of a path therefore replaces the earlier one's rows, and a date that any counted
-    document fails holds no rows.
+    Each micro-batch is parsed once and kept by batch id. The stage partitions of the run dates it
+    touches are then replaced whole from what was kept of these dates. A later fetch of a path therefore
+    replaces the earlier one's rows, under another run date too, and a date that any counted document
+    fails holds no rows.
     """
     store = StageStore(spark, stage_root)
-    archive = f"{stage_root}/_raw"
+    parsed = f"{stage_root}/_parsed"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{archive}/batch={epoch}")
-        dates = sorted(r[0] for r in batch.select("run_date").distinct().collect())
-        if not dates:
-            return
-        docs = spark.read.schema(XML_BATCHES).parquet(archive).where(F.col("run_date").isin(dates))
-        frames = ingest_frames(spark, docs)
-        store.write_dates(frames, dates, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        looked = lookup_rows(batch)
+        looked.write.mode("overwrite").parquet(f"{parsed}/batch={epoch}")
+        kept = spark.read.schema(looked.schema).parquet(parsed)
+        fetched = kept.join(batch.select("path").distinct(), "path", "left_semi")
+        dates = sorted(r[0] for r in fetched.select("run_date").distinct().collect())
+        if dates:
+            frames = judged(counted_documents(kept).where(F.col("run_date").isin(dates)))
+            store.write_dates(frames, dates, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
     query = (
         stream_files(spark, batches_path, XML_BATCHES)

@@ -1,4 +1,7 @@
-from ludoframe.jobs import ingest_job
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from ludoframe.plans import history, ingest
 from ludoframe.session import scratch_path
 from ludoframe.streaming import jobs as S
@@ -29,6 +32,22 @@ def test_stream_over_load_files_and_restart(spark, sf0001):
     assert _sorted(table.read()) == _sorted(history.item_history(spark, sf0001))
 
 
+def test_documents_that_arrive_in_parts_are_parsed_once_and_replace_earlier_fetches(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/xml_batches.parquet")
+    days = [r[0] for r in documents.select("run_date").distinct().orderBy("run_date").collect()]
+    first = documents.where(documents.run_date < days[-1])
+    # Made up for the test: the last day fetches one path of the first day once more.
+    again = first.where(first.run_date == days[0]).limit(1).select("batch_id", F.lit(days[-1]).alias("run_date"), "path", F.lit(dt.datetime(2100, 1, 1)).alias("fetched_at"), "payload")
+    second = documents.where(documents.run_date == days[-1]).unionByName(again)
+    landing, base = scratch_path(spark, "t-landing"), scratch_path(spark, "t-documents")
+    for i, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(f"{landing}/part{i}")
+        store = S.document_ingest_stream(spark, f"{landing}/*", f"{base}/stage", f"{base}/checkpoint")
+    whole = ingest.ingest_frames(spark, first.unionByName(second))
+    assert _sorted(store.items.read().drop("staged_at")) == _sorted(whole.items())
+    assert _sorted(store.polls.read().drop("staged_at")) == _sorted(whole.polls())
+
+
 def test_document_stream_equals_batch_ingest(spark, sf0001):
     got = S.streaming_document_ingest(spark, sf0001)
     assert _sorted(got) == _sorted(ingest.ingest_item_rows(spark, sf0001))
