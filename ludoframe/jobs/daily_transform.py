@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ludoframe import catalog
@@ -32,23 +32,28 @@ from ludoframe.storage.tables import list_dirs
 LOAD = "staged_at"
 
 
-def _empty(df: DataFrame, path: str, days: set[str], parts: Sequence[str]) -> None:
-    """Leave no rows of ``days`` in the table of ``df`` at ``path``, whose last partition column is the date."""
-    for folder in list_dirs(df.sparkSession, path):
+def _empty(df: DataFrame, path: str, days: set[str], parts: Sequence[str], filled: set[str], place: str = "") -> None:
+    """Leave no rows of ``days`` in the table of ``df`` at ``path``, whose last partition column is the date, but in ``filled``."""
+    for folder in list_dirs(df.sparkSession, f"{path}{place}"):
         column, _, value = folder.partition("=")
         if column == parts[0] and len(parts) > 1:
-            _empty(df.drop(column), f"{path}/{folder}", days, parts[1:])
-        elif column == parts[0] and value[:10] in days:
-            df.sparkSession.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+            _empty(df.drop(column), path, days, parts[1:], filled, f"{place}/{folder}")
+        elif column == parts[0] and value[:10] in days and f"{place}/{folder}" not in filled:
+            df.sparkSession.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(f"{path}{place}/{folder}")
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str, days: set[str], *parts: str) -> DataFrame:
     """Make the partitions of ``days`` hold exactly the rows of ``df``, and read the table.
 
-    A date without rows in ``df`` ends up empty, so nothing of an earlier run of that date remains.
+    A date without rows in ``df`` ends up empty, so nothing of an earlier run of that date remains. The write
+    itself notes the partitions that it fills.
     """
-    _empty(df, path, days, parts)
-    df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    written = Observation()
+    place = F.concat(*(F.concat(F.lit(f"/{part}="), F.col(part).cast("string")) for part in parts))
+    noted = df.observe(written, F.array_join(F.collect_set(place), "\n").alias("places"))
+    noted.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    if days:
+        _empty(df, path, days, parts, set((written.get.get("places") or "").split("\n")))
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
