@@ -29,6 +29,22 @@ def test_tags_carry_on_through_long_sentences():
     assert chains(words)[0].tolist() == [0, 102] and np.flatnonzero(tagger.tag(words)[0] > 0.5).tolist() == [100]
 
 
+def test_a_few_toxic_texts_are_enough_to_rank_new_ones():
+    # Made-up insults among made-up words, each insult in a few of the ten toxic texts only.
+    rng = np.random.default_rng(5)
+    insults = ["zorgface", "quibbler", "mufflehead", "drabwit", "snozzle"]
+
+    def text(i: int, toxic: bool) -> str:
+        words = ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(60)]
+        return " ".join(words + [insults[i % 5], insults[(i + 1) % 5]] * toxic)
+
+    tagger = fit_toxic_tagger(pa.array([text(i, i < 10) for i in range(70)]), np.array([float(i < 10) for i in range(70)]))
+    data = [text(i, i < 5).encode() for i in range(20)]
+    words = Words(np.frombuffer(b"".join(data), np.uint8), np.r_[0, np.cumsum([len(t) for t in data])], ALPHANUMERIC)
+    scores = tagger.tag(words)[1] @ tagger.document
+    assert scores[:5].min() > scores[5:].max()
+
+
 def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 3))
