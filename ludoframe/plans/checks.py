@@ -19,7 +19,7 @@ from ludoframe.operators.snapshot import item_snapshot
 from ludoframe.plans import daily
 from ludoframe.preset import COMPLEXITY_LABELS, COMPLEXITY_RANGE, ITEM_TYPES, LINK_KINDS, POLL_OPTIONS, RATING_RANGE
 from ludoframe.session import WorkTables
-from ludoframe.sources.stage import current_rows
+from ludoframe.sources.stage import by_item, current_rows
 
 ITEM_MODEL = "item_snapshot"
 VOTES_MODEL = "poll_votes"
@@ -76,9 +76,13 @@ class DailyModels:
         return {ITEM_MODEL: self.items, **links, VOTES_MODEL: self.votes, RECS_MODEL: self.recommendations}
 
     def stored(self, spark: SparkSession) -> "DailyModels":
-        """The same models, each written once, for checks that read them many times."""
+        """The same models, each written once, for checks that read them many times.
+
+        Recommendations are rows of the votes, so they are read from these.
+        """
         work = WorkTables(spark, "daily-models")
-        return DailyModels(*(work.write(df, name) for df, name in ((self.items, "items"), (self.bridges, "bridges"), (self.votes, "votes"), (self.recommendations, "recommendations"))))
+        items, bridges, votes = (work.write(df, name) for df, name in ((self.items, "items"), (self.bridges, "bridges"), (self.votes, "votes")))
+        return DailyModels(items, bridges, votes, poll_recommendations(votes))
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "DailyModels":
@@ -141,7 +145,8 @@ def model_key_report(m: DailyModels) -> DataFrame:
 
     def dupes(df: DataFrame, model, rest: list[str]) -> DataFrame:
         model_col = F.lit(model) if isinstance(model, str) else model
-        grouped = df.groupBy(model_col.alias("model"), "date", "game_id", *rest).agg(F.count(F.lit(1)).alias("row_count"))
+        keys = by_item(df.select(model_col.alias("model"), "date", "game_id", *rest))
+        grouped = keys.groupBy("model", "date", "game_id", *rest).agg(F.count(F.lit(1)).alias("row_count"))
         key_rest = F.concat_ws("|", *[F.col(c).cast("string") for c in rest])
         return grouped.where(F.col("row_count") > 1).select("model", "date", "game_id", key_rest.alias("key_rest"), "row_count")
 
@@ -187,7 +192,7 @@ def orphan_report(m: DailyModels) -> DataFrame:
             m.votes.select(F.lit(VOTES_MODEL).alias("model"), "date", "game_id"),
         ]
     )
-    parents = m.items.select("date", "game_id").distinct()
+    parents = by_item(m.items.select("date", "game_id")).distinct()
     orphans = children.where(F.col("game_id").isNotNull()).join(parents, ["date", "game_id"], "left_anti")
     return orphans.groupBy("model", "date", "game_id").agg(F.count(F.lit(1)).alias("row_count"))
 
