@@ -12,7 +12,7 @@ from ludoframe.operators.polls import poll_votes
     (lambda stage: bridges_long(stage, ["category"]), ["boardgame_category_id", "boardgame_category"], 0),
 ])
 def test_rows_by_item_are_shuffled_once(spark, capsys, build, columns, sorts):
-    stage = spark.range(9).select(F.lit("2024-03-01").cast("timestamp").alias("date"), F.col("id").alias("game_id"), *(F.col("id").cast("string").alias(c) for c in columns))
+    stage = spark.range(9).select(F.timestamp_seconds("id").alias("date"), F.col("id").alias("game_id"), *(F.col("id").cast("string").alias(c) for c in columns))
     build(stage).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan and plan.count("Sort [") == sorts
