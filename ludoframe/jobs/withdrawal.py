@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ludoframe import catalog
 from ludoframe.jobs import history_load as J
+from ludoframe.operators.polls import poll_recommendations
 from ludoframe.plans import history as H
+from ludoframe.plans.audits import require_declared
 from ludoframe.preset import LINK_KINDS
+from ludoframe.schemas import ITEM_STAGE, POLL_STAGE
 from ludoframe.session import WorkTables, scratch_path
 
 TABLES = ("items", *LINK_KINDS, "suggested_players_full", "suggested_players")
@@ -38,19 +41,25 @@ def withdraw(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     Returns one row per date and history table: its rows before and after, the keys ``removed``, and the keys
     ``restored`` to the row of another load.
     """
+    require_declared(item_stage, ITEM_STAGE)
+    require_declared(poll_stage, POLL_STAGE)
     work = WorkTables(spark, "withdrawal")
     staged = staged_loads(item_stage, poll_stage)
     chosen = reruns(staged) if loads is None else staged.join(loads, ["date", H.LOAD], "left_semi")
     chosen = work.write(chosen, "loads")
+    # Each model is built once; the merge and the withdrawal both read its rows.
+    votes = work.write(H.poll_vote_loads(poll_stage), "votes")
     histories = {
-        "items": (J.load_item_history(spark, item_stage, f"{base}/items"), H.item_loads(item_stage)),
-        "bridges": (J.load_bridge_histories(spark, item_stage, f"{base}/bridges"), H.bridge_loads(item_stage)),
-        "suggested_players_full": (J.load_poll_vote_history(spark, poll_stage, f"{base}/suggested_players_full"), H.poll_vote_loads(poll_stage)),
-        "suggested_players": (J.load_recommendation_history(spark, poll_stage, f"{base}/suggested_players"), H.recommendation_loads(poll_stage)),
+        "items": (J.item_history_table, work.write(H.item_loads(item_stage).distinct(), "items")),
+        "bridges": (J.bridge_history_table, work.write(H.bridge_loads(item_stage), "bridges")),
+        "suggested_players_full": (J.poll_vote_history_table, votes),
+        "suggested_players": (J.recommendation_history_table, poll_recommendations(votes, keep=[H.LOAD])),
     }
     changes = []
-    for name, (table, rows) in histories.items():
-        for found in table.withdraw(rows, chosen, drop=[H.LOAD]):
+    for name, (history, rows) in histories.items():
+        table = history(spark, f"{base}/{name}")
+        table.load(rows, drop=[H.LOAD], stored=True)
+        for found in table.withdraw(rows, chosen, drop=[H.LOAD], stored=True):
             row = found.asDict()
             changes.append((row["date"], row.get("kind", name), *(row[c] for c in ("rows_before", "removed", "restored", "rows_after"))))
     counts = spark.createDataFrame(changes, "date date, table_name string, rows_before long, removed long, restored long, rows_after long")

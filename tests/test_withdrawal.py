@@ -51,3 +51,10 @@ def test_a_withdrawal_cut_short_is_finished_by_the_next_load(spark, sf0001):
         pass
     kept = stage.join(gone.select("staged_at", F.col("date").cast("timestamp_ntz").alias("date")), ["date", "staged_at"], "left_anti").select(*stage.columns)
     assert _sorted(J.load_item_history(spark, stage, path).read()) == _sorted(H.item_history_from(kept))
+
+
+def test_withdrawal_scores_the_polls_once(spark, sf0001, monkeypatch):
+    scored, build = [], H.poll_vote_loads
+    monkeypatch.setattr(H, "poll_vote_loads", lambda stage: scored.append(stage) or build(stage))
+    W.withdraw_stage_loads(spark, sf0001)
+    assert len(scored) == 1
