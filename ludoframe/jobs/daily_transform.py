@@ -100,10 +100,11 @@ def transform(spark: SparkSession, item_stage: DataFrame, poll_stage: DataFrame,
     history = f"{base}/history"
     snapshot, bridges, scored, best = map(marked, (models.items, models.bridges, models.votes, models.recommendations))
     free = [df.where("NOT _held").drop("_held") for df in (snapshot, bridges, scored, best)]
-    J.item_history_table(spark, f"{history}/items").load(free[0], drop=[LOAD])
-    J.bridge_history_table(spark, f"{history}/bridges").load(free[1], drop=[LOAD])
-    J.poll_vote_history_table(spark, f"{history}/suggested_players_full").load(free[2], drop=[LOAD])
-    J.recommendation_history_table(spark, f"{history}/suggested_players").load(free[3], drop=[LOAD])
+    # The stored models repeat no row, so the merges need no copy of their own.
+    J.item_history_table(spark, f"{history}/items").load(free[0], drop=[LOAD], stored=True)
+    J.bridge_history_table(spark, f"{history}/bridges").load(free[1], drop=[LOAD], stored=True)
+    J.poll_vote_history_table(spark, f"{history}/suggested_players_full").load(free[2], drop=[LOAD], stored=True)
+    J.recommendation_history_table(spark, f"{history}/suggested_players").load(free[3], drop=[LOAD], stored=True)
 
     names = ["items", *LINK_KINDS, "suggested_players_full", "suggested_players"]
     dates = items.select(F.to_date("date").alias("date")).union(polls.select(F.to_date("date").alias("date"))).distinct()

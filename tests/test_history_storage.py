@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,7 @@ from ludoframe import catalog
 from ludoframe.jobs import history_load as J
 from ludoframe.plans import history as H
 from ludoframe.session import scratch_path
-from ludoframe.storage.tables import HistoryTable, SchemaMismatch
+from ludoframe.storage.tables import HistoryTable, SchemaMismatch, list_dirs
 from tests.compare import rows_of
 
 
@@ -80,3 +82,12 @@ def test_conflicting_load_is_refused_whole(spark):
     assert info["refused"] == [("2024-03-01", "b")]
     got = sorted((r.game_id, r.v) for r in t.read().collect())
     assert got == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_stored_loads_are_merged_without_another_copy(spark):
+    rows = spark.createDataFrame([(dt.date(2024, 3, 1), 1, dt.datetime(2024, 3, 1), 5)], "date date, game_id long, staged_at timestamp, votes long")
+    path, copied = scratch_path(spark, "t-stored"), []
+    hook = lambda step: step == "before_publish" and copied.extend(d for txn in list_dirs(spark, f"{path}/_rows") for d in list_dirs(spark, f"{path}/_rows/{txn}"))
+    table = HistoryTable(spark, path, ("date", "game_id"), ("date", "staged_at"), "staged_at", hook=hook)
+    table.load(rows, drop=["staged_at"], stored=True)
+    assert copied == ["loads"] and table.read().count() == 1
