@@ -72,14 +72,14 @@ def load_bridge_histories(spark: SparkSession, item_stage: DataFrame, path: str,
     """Merge every load's bridges into a history per kind under ``path``, in one pass over the stage."""
     require_declared(item_stage, ITEM_STAGE)
     table = bridge_history_table(spark, path)
-    table.load(H.bridge_loads(item_stage, kinds), drop=[LOAD])
+    table.load(H.bridge_loads(item_stage, kinds), drop=[LOAD], unique=True)
     return table
 
 
 def load_poll_vote_history(spark: SparkSession, poll_stage: DataFrame, path: str) -> HistoryTable:
     require_declared(poll_stage, POLL_STAGE)
     table = poll_vote_history_table(spark, path)
-    table.load(H.poll_vote_loads(poll_stage), drop=[LOAD])
+    table.load(H.poll_vote_loads(poll_stage), drop=[LOAD], unique=True)
     return table
 
 

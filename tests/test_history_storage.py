@@ -91,3 +91,26 @@ def test_stored_loads_are_merged_without_another_copy(spark):
     table = HistoryTable(spark, path, ("date", "game_id"), ("date", "staged_at"), "staged_at", hook=hook)
     table.load(rows, drop=["staged_at"], stored=True)
     assert copied == ["loads"] and table.read().count() == 1
+
+
+def test_latest_rows_are_found_while_the_loads_are_written(spark):
+    # made-up rows: two loads of one date, and a later date
+    rows = [("a", "2024-03-01", 1, "x"), ("a", "2024-03-01", 2, "y"), ("b", "2024-03-01", 1, "X"), ("b", "2024-03-01", 1, "X"), ("c", "2024-03-02", 1, "z")]
+    df = spark.createDataFrame(rows, "staged_at string, date string, game_id long, v string").withColumn("date", F.to_date("date"))
+    path, staged = scratch_path(spark, "t-newest"), []
+
+    def look(step):
+        if step in ("before_publish", "after_publish"):
+            staged.append([d for txn in list_dirs(spark, f"{path}/_staging") for d in list_dirs(spark, f"{path}/_staging/{txn}")])
+
+    table = HistoryTable(spark, path, ("date", "game_id"), ("date", "staged_at"), "staged_at", hook=look)
+    copy, judged = table._judged_copy(df, f"{path}/_rows/t", stored=False)
+    assert {(r.staged_at, str(r.date), r.game_id): r._newest for r in copy.collect()} == {
+        ("a", "2024-03-01", 1): False, ("a", "2024-03-01", 2): True, ("b", "2024-03-01", 1): True, ("c", "2024-03-02", 1): True
+    }
+    assert judged.where("refused").isEmpty()
+    table.load(df.where("date = '2024-03-01'"), drop=["staged_at"])
+    table.load(df, drop=["staged_at"])
+    assert sorted((str(r.date), r.game_id, r.v) for r in table.read().collect()) == [("2024-03-01", 1, "X"), ("2024-03-01", 2, "y"), ("2024-03-02", 1, "z")]
+    # The files of new dates have moved into the table.
+    assert staged == [["date=2024-03-01"], [], ["date=2024-03-02"], []]
