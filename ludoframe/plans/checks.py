@@ -18,7 +18,7 @@ from ludoframe.operators.quality import count_if_columns, one_label_per_id, unio
 from ludoframe.operators.snapshot import item_snapshot
 from ludoframe.plans import daily
 from ludoframe.preset import COMPLEXITY_LABELS, COMPLEXITY_RANGE, ITEM_TYPES, LINK_KINDS, POLL_OPTIONS, RATING_RANGE
-from ludoframe.session import WorkTables
+from ludoframe.session import WorkTables, by_key
 from ludoframe.sources.stage import by_item, current_rows
 
 ITEM_MODEL = "item_snapshot"
@@ -145,7 +145,7 @@ def model_key_report(m: DailyModels) -> DataFrame:
 
     def dupes(df: DataFrame, model, rest: list[str]) -> DataFrame:
         model_col = F.lit(model) if isinstance(model, str) else model
-        keys = by_item(df.select(model_col.alias("model"), "date", "game_id", *rest))
+        keys = by_key(df.select(model_col.alias("model"), "date", "game_id", *rest), "date", "game_id")
         grouped = keys.groupBy("model", "date", "game_id", *rest).agg(F.count(F.lit(1)).alias("row_count"))
         key_rest = F.concat_ws("|", *[F.col(c).cast("string") for c in rest])
         return grouped.where(F.col("row_count") > 1).select("model", "date", "game_id", key_rest.alias("key_rest"), "row_count")
